@@ -70,10 +70,21 @@ def fragment_heads(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     )
 
 
+def prepare_entry_xml(c: Column | str) -> Column:
+    """Raw fragment text made ready for the full parse.
+
+    Drops a byte-order mark, removes inline ``span`` tags (their text stays in
+    place) and trims Unicode white space at both ends of every ``<text>``
+    element, so every text leaf of the parsed entry follows the shared rules.
+    """
+    body = strip_inline_markup(drop_bom(c))
+    body = F.regexp_replace(body, r"(?U)(<text(?:\s[^>]*)?>)\s+", "$1")
+    return F.regexp_replace(body, r"(?U)\s+(</text\s*>)", "$1")
+
+
 def parse_entries(df: DataFrame, xml_col: str = "xml", name: str = "entry") -> DataFrame:
     """Add ``name``, the whole entry parsed from ``xml_col`` with the fixed schema."""
-    body = strip_inline_markup(drop_bom(xml_col))
-    return _parse_once(df, F.from_xml(body, ENTRY_DDL, XML_OPTIONS), name)
+    return _parse_once(df, F.from_xml(prepare_entry_xml(xml_col), ENTRY_DDL, XML_OPTIONS), name)
 
 
 def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
