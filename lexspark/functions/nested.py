@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lexspark.functions.schema import REL_DDL
 
-EMPTY_STR_ARRAY = F.array().cast("array<string>")
+
+def empty_str_array() -> Column:
+    return F.array().cast("array<string>")
 
 
 def form_text(form: Column) -> Column:
@@ -138,7 +140,7 @@ def note_keys(notes: Column) -> Column:
         free = F.get(F.filter(candidates, lambda k: ~F.array_contains(acc, k)), 0)
         return F.concat(acc, F.array(F.when(F.array_contains(acc, b), free).otherwise(b)))
 
-    return F.aggregate(bases, EMPTY_STR_ARRAY, step)
+    return F.aggregate(bases, empty_str_array(), step)
 
 
 def note_map(notes: Column) -> Column:

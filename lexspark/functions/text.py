@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading and trailing Unicode white space (Java's \s with UNICODE_CHARACTER_CLASS).
 _TRIM = r"(?U)^\s+|\s+$"
@@ -57,7 +58,7 @@ def decode_entities(c: Column) -> Column:
     return F.regexp_replace(out, "&amp;", "&")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _decode_numeric(s: pd.Series) -> pd.Series:
     import re
 
@@ -113,13 +114,13 @@ def null_if_empty_collection(c: Column | str) -> Column:
     return F.when(F.size(col) > 0, col)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normal form of each value."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_casefold(s: pd.Series) -> pd.Series:
     """NFC then full Unicode case folding, for case-blind matching."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", unicodedata.normalize("NFC", v).casefold()))
