@@ -30,6 +30,12 @@ ENTRY_FIELDS = (
     f"`lexical-unit` {MULTI}, trait {TRAITS}, citation {MULTI}, note {TYPED}, field {TYPED}, "
     f"variant {VARIANTS}, relation {RELS}, pronunciation {PRONUNCIATIONS}, sense array<{SENSE}>"
 )
+# The same fields as one struct type, for building entries from flat rows.
+ENTRY_STRUCT = (
+    f"struct<_id:string,_guid:string,_dateCreated:string,_dateModified:string,`lexical-unit`:{MULTI},"
+    f"trait:{TRAITS},citation:{MULTI},note:{TYPED},field:{TYPED},variant:{VARIANTS},relation:{RELS},"
+    f"pronunciation:{PRONUNCIATIONS},sense:array<{SENSE}>>"
+)
 # Full entry, as parsed from one fragment.
 ENTRY_DDL = ENTRY_FIELDS + ", _corrupt_record string"
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lexspark.operators import current as C
 from lexspark.operators import extract as X
 from lexspark.operators import links as L
+from lexspark.operators import quality as Q
+from lexspark.operators import stats as S
 from lexspark.sources import tables as T
 
 
@@ -163,3 +165,127 @@ def variants_of(spark: SparkSession, folder: str, lexicon_id: str | None = None,
             return L.variants_of(lex, "", "")
         lexicon_id, target_id = top[0]["lexicon_id"], top[0]["key"]
     return L.variants_of(lex, lexicon_id, target_id)
+
+
+def _heads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw fragment with its status, id and dates (see ``fragment_heads``)."""
+    from lexspark.sources.lift import fragment_heads
+
+    return fragment_heads(T.lift_records(spark, folder))
+
+
+def lexicon_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return S.lexicon_stats(T.lift_files(spark, folder), ingest_status(spark, folder), current_lex(spark, folder))
+
+
+def gloss_language_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    lex = current_lex(spark, folder)
+    return S.gloss_language_coverage(X.senses(lex), X.glosses(lex))
+
+
+def pos_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return S.pos_distribution(X.parts_of_speech(current_lex(spark, folder)))
+
+
+def semantic_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.semantic_domain_counts(X.sense_traits(current_lex(spark, folder)))
+
+
+def relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lex = current_lex(spark, folder)
+    return S.relation_type_counts(X.relations(lex), lex)
+
+
+def duplicate_fragments(spark: SparkSession, folder: str) -> DataFrame:
+    return S.duplicate_fragments(_heads(spark, folder))
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return S.file_inventory(T.lift_files(spark, folder), _heads(spark, folder))
+
+
+def homograph_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return S.homograph_groups(headwords(spark, folder))
+
+
+def nfc_headword_report(spark: SparkSession, folder: str) -> DataFrame:
+    return S.nfc_headword_report(headwords(spark, folder))
+
+
+def reversal_index(spark: SparkSession, folder: str) -> DataFrame:
+    lex = current_lex(spark, folder)
+    return S.reversal_index(X.reversals(lex), X.headwords(lex))
+
+
+def gloss_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    return S.gloss_concordance(glosses(spark, folder))
+
+
+def modification_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return S.modification_activity_by_month(current_entries(spark, folder))
+
+
+def date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return S.date_anomalies(current_entries(spark, folder))
+
+
+def unused_range_values(spark: SparkSession, folder: str) -> DataFrame:
+    return S.unused_range_values(T.range_values(spark, folder), current_lex(spark, folder))
+
+
+def header_range_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return S.header_range_catalog(T.lift_files(spark, folder))
+
+
+def entry_search_by_gloss(spark: SparkSession, folder: str, word: str = "water") -> DataFrame:
+    lex = current_lex(spark, folder)
+    return S.entry_search_by_gloss(X.glosses(lex), X.headwords(lex), word)
+
+
+def approx_fragment_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_fragment_size_quantiles(T.lift_records(spark, folder))
+
+
+def approx_distinct_headwords(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_distinct_headwords(headwords(spark, folder))
+
+
+def approx_gloss_word_counts(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return S.approx_gloss_word_counts(glosses(spark, folder), k)
+
+
+def check_structure(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_structure(_heads(spark, folder))
+
+
+def check_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_cardinality(current_lex(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str, check_refs: bool = False) -> DataFrame:
+    return Q.check_unique_keys(current_lex(spark, folder), _heads(spark, folder), check_refs)
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.check_domains(current_lex(spark, folder), T.lift_files(spark, folder), T.range_values(spark, folder))
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    from lexspark.plans import sheets as SH
+
+    lex = current_lex(spark, folder)
+    entries, senses = SH.chosen_sheet_tables(spark, folder)
+    from lexspark.operators.sheets import listed_senses
+
+    listed = listed_senses(entries).where(F.col("sense_id").isNotNull()).select("lexicon_id", "entry_id", "sense_id")
+    return Q.check_references(lex, X.relations(lex), listed, senses)
+
+
+def corpus_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every structural, cardinality, key, domain and reference finding in one report."""
+    parts = [check_structure, check_cardinality, check_unique_keys, check_domains, check_references]
+    out = None
+    for p in parts:
+        df = p(spark, folder).select(*Q.AUDIT_COLUMNS)
+        out = df if out is None else out.unionByName(df)
+    return out
