@@ -289,3 +289,27 @@ def corpus_audit(spark: SparkSession, folder: str) -> DataFrame:
         df = p(spark, folder).select(*Q.AUDIT_COLUMNS)
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def component_closure(spark: SparkSession, folder: str) -> DataFrame:
+    """All direct and indirect components of each complex form, with the shortest depth."""
+    from lexspark.operators import graph as G
+
+    lex = current_lex(spark, folder)
+    return G.closure(G.resolved_edges(lex, X.relations(lex), ["_component-lexeme"]))
+
+
+def relation_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of entries connected by any resolved entry-level relation, ignoring direction."""
+    from lexspark.operators import graph as G
+
+    lex = current_lex(spark, folder)
+    return G.connected_components(lex, G.resolved_edges(lex, X.relations(lex)))
+
+
+def relation_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries on a directed cycle of resolved entry-level relations."""
+    from lexspark.operators import graph as G
+
+    lex = current_lex(spark, folder)
+    return G.strongly_connected(G.resolved_edges(lex, X.relations(lex)))
