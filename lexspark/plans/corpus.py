@@ -313,3 +313,17 @@ def relation_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
     lex = current_lex(spark, folder)
     return G.strongly_connected(G.resolved_edges(lex, X.relations(lex)))
+
+
+def pos_suggestion(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Suggested part of speech for senses without one; held-out predictions and accuracy are written to ``out``."""
+    from lexspark.operators import pos_model as PM
+    from lexspark.plans.workspace import job_dir
+
+    out = job_dir(spark, "pos_suggestion", out)
+    lex = current_lex(spark, folder)
+    feats = PM.sense_features(X.senses_table(lex), X.entries_table(lex)).cache()
+    suggestions, held, report = PM.train_and_suggest(feats)
+    held.write.mode("overwrite").parquet(f"{out}/held_out")
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return suggestions
