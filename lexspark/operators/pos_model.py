@@ -1,10 +1,9 @@
 """Suggesting a part of speech for senses that have none.
 
-A multinomial logistic regression (Spark ML) over hashed word features of the
-sense's glosses, definitions and reversals and its entry's headword and morph
-type. Training, held-out scoring and prediction are Spark ML stages, so the
-work is distributed like any other aggregation; the label itself is never a
-feature.
+A multinomial logistic regression (Spark ML) over hashed phrase features of
+the sense's glosses, definitions and reversals and its entry's morph type.
+Training, held-out scoring and prediction are Spark ML stages, so the work is
+distributed like any other aggregation; the label itself is never a feature.
 """
 
 from __future__ import annotations
@@ -19,30 +18,36 @@ from pyspark.sql import functions as F
 KEYS = ["lexicon_id", "entry_id", "sense_ord"]
 
 
+def _phrase(c):
+    """Lower-cased text with parenthesised asides and surrounding space removed."""
+    return F.lower(F.trim(F.regexp_replace(c, r"\([^)]*\)", "")))
+
+
 def sense_features(senses: DataFrame, entries: DataFrame) -> DataFrame:
     """``lexicon_id, entry_id, sense_ord, pos, tokens`` for every sense.
 
-    Tokens are lower-cased words of the glosses, definitions and reversals
-    (prefixed by their source), the headword and the morph type.
+    Tokens are whole phrases, not bags of words: each gloss per language, the
+    head phrase of each definition (the text before its first comma, which is
+    where a definition names what the sense is), each reversal term and the
+    entry's morph type. Free definition prose and headwords are left out: they
+    vary from lexicon to lexicon and mostly add noise.
     """
-    def words(prefix: str, m):
-        text = F.array_join(F.map_values(m), " ")
-        ws = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-        return F.transform(ws, lambda w: F.concat(F.lit(prefix), w))
+    empty = F.array().cast("array<struct<key:string,value:string>>")
+
+    def phrases(prefix: str, m, head_only: bool = False):
+        def one(kv):
+            text = F.split(kv["value"], ",").getItem(0) if head_only else kv["value"]
+            return F.concat(F.lit(prefix), kv["key"], F.lit(":"), _phrase(text))
 
-    e = entries.select("lexicon_id", "entry_id", "headword", "morph_type")
+        return F.transform(F.coalesce(F.map_entries(m), empty), one)
+
+    e = entries.select("lexicon_id", "entry_id", "morph_type")
     s = senses.join(e, ["lexicon_id", "entry_id"], "left")
-    phrases = F.transform(
-        F.coalesce(F.map_entries(F.col("gloss")), F.array().cast("array<struct<key:string,value:string>>")),
-        lambda kv: F.concat(F.lit("p:"), kv["key"], F.lit(":"), F.lower(F.trim(kv["value"]))),
-    )
     tokens = F.concat(
-        phrases,
-        words("g:", F.col("gloss")),
-        words("d:", F.col("def")),
-        words("r:", F.col("reverse")),
+        phrases("g:", F.col("gloss")),
+        phrases("d:", F.col("def"), head_only=True),
+        phrases("r:", F.col("reverse")),
         F.array(F.concat(F.lit("m:"), F.coalesce(F.col("morph_type"), F.lit("")))),
-        F.array(F.concat(F.lit("h:"), F.lower(F.coalesce(F.col("headword"), F.lit(""))))),
     )
     return s.select(*KEYS, "pos", tokens.alias("tokens"))
 
@@ -59,8 +64,8 @@ def train_and_suggest(features: DataFrame, holdout: float = 0.1, seed: int = 7)
     train = split.where(F.col("_u") >= holdout).drop("_u")
     test = split.where(F.col("_u") < holdout).drop("_u")
     indexer = StringIndexer(inputCol="pos", outputCol="label", handleInvalid="keep")
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18)
-    nb = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=60, regParam=0.01)
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 16)
+    nb = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=40, regParam=0.02)
     model = Pipeline(stages=[indexer, tf, nb]).fit(train)
     labels = model.stages[0].labels
     to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
