@@ -145,7 +145,8 @@ def headword_variant_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def most_cited_entries(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return L.most_cited_entries(headword_variant_summary(spark, folder), k)
+    lex = current_lex(spark, folder)
+    return L.most_cited_entries(lex, X.headwords(lex), k)
 
 
 def variants_of(spark: SparkSession, folder: str, lexicon_id: str | None = None, target_id: str | None = None) -> DataFrame:

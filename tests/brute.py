@@ -274,3 +274,170 @@ def glosses(cur):
             for j, g in enumerate(s.findall("gloss")):
                 out.add((lex, eid, i, s.get("id"), j, g.get("lang"), "; ".join(text(t) for t in g.findall("text"))))
     return out
+
+
+def citation_forms(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        c = e.find("citation")
+        if c is None:
+            continue
+        f = c.find("form")
+        out.add((lex, eid, form_text(f), f.get("lang") if f is not None else None))
+    return out
+
+
+def pronunciations(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, p in enumerate(e.findall("pronunciation")):
+            f = p.find("form")
+            fields = {}
+            for fl in p.findall("field"):
+                if fl.get("type") is not None:
+                    fields[fl.get("type")] = form_text(fl.find("form"))
+            out.add((lex, eid, i, f.get("lang") if f is not None else None, form_text(f), freeze(fields or None)))
+    return out
+
+
+def allomorphs(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, v in enumerate(e.findall("variant")):
+            f = v.find("form")
+            out.add((lex, eid, i, f.get("lang") if f is not None else None, form_text(f)))
+    return out
+
+
+def custom_fields(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for so, sid, o in owners(e):
+            for i, fl in enumerate(o.findall("field")):
+                forms = fl.findall("form")
+                if not forms:
+                    out.add((lex, eid, so, sid, i, None, fl.get("type"), None, None))
+                for j, f in enumerate(forms):
+                    out.add((lex, eid, so, sid, i, j, fl.get("type"), f.get("lang"), form_text(f)))
+    return out
+
+
+def parts_of_speech(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            g = s.find("grammatical-info")
+            traits = tuple((t.get("name"), t.get("value")) for t in g.findall("trait")) if g is not None else ()
+            out.add((lex, eid, i, s.get("id"), g.get("value") if g is not None else None, traits))
+    return out
+
+
+def definitions(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            for d, de in enumerate(s.findall("definition")):
+                for j, f in enumerate(de.findall("form")):
+                    out.add((lex, eid, i, s.get("id"), d, j, f.get("lang"), form_text(f)))
+    return out
+
+
+def reversals(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            for r, rv in enumerate(s.findall("reversal")):
+                for j, f in enumerate(rv.findall("form")):
+                    out.add((lex, eid, i, s.get("id"), r, j, rv.get("type"), f.get("lang"), form_text(f)))
+    return out
+
+
+def examples(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            for x, ex in enumerate(s.findall("example")):
+                f = ex.find("form")
+                tr = tuple(
+                    (t.get("type"), tf.get("lang"), form_text(tf)) for t in ex.findall("translation") for tf in t.findall("form")
+                )
+                notes = tuple((n.get("type"), note_text(n)) for n in ex.findall("note"))
+                out.add((lex, eid, i, s.get("id"), x, ex.get("source"), f.get("lang") if f is not None else None, form_text(f), tr, notes))
+    return out
+
+
+def sense_traits(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            for j, t in enumerate(s.findall("trait")):
+                out.add((lex, eid, i, s.get("id"), j, t.get("name"), t.get("value")))
+    return out
+
+
+def relation_traits(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for so, _, o in owners(e):
+            for i, r in enumerate(o.findall("relation")):
+                vals = {}
+                for t in r.findall("trait"):
+                    vals.setdefault(t.get("name"), []).append(t.get("value"))
+                for name, vs in vals.items():
+                    out.add((lex, eid, so, i, name, tuple(vs)))
+    return out
+
+
+def number_notes(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for so, _, o in owners(e):
+            notes = o.findall("note")
+            for i, (n, k) in enumerate(zip(notes, note_keys(notes))):
+                out.add((lex, eid, so, i, n.get("type") or "Note", k))
+    return out
+
+
+def number_empty_refs(cur):
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        rels = e.findall("relation")
+        for i, (r, k) in enumerate(zip(rels, rel_keys(rels))):
+            out.add((lex, eid, i, r.get("ref") or None, k))
+    return out
+
+
+def fold_punctuation(cur):
+    fold = str.maketrans({",": ";", '"': "'"})
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for so, _, o in owners(e):
+            for i, n in enumerate(o.findall("note")):
+                txt = ", ".join((form_text(f) or "").translate(fold) for f in n.findall("form"))
+                out.add((lex, eid, so, i, txt))
+    return out
+
+
+def sense_backlinks(cur):
+    back = {}
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for k, v in (variant_map(e) or {}).items():
+            back.setdefault((lex, k), {})[eid] = v
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            out.add((lex, eid, i, s.get("id"), freeze(back.get((lex, s.get("id"))))))
+    return out
+
+
+def most_cited_entries(cur, k=5):
+    summary = headword_variant_summary(cur)
+    by_lex = {}
+    for lex, eid, hw, n, _ in summary:
+        if n > 0:
+            by_lex.setdefault(lex, []).append((-n, eid.encode("utf-8"), eid, hw, n))
+    out = set()
+    for lex, rows in by_lex.items():
+        for rank, (_, _, eid, hw, n) in enumerate(sorted(rows)[:k], start=1):
+            out.add((lex, rank, eid, hw, n))
+    return out
