@@ -441,3 +441,185 @@ def most_cited_entries(cur, k=5):
         for rank, (_, _, eid, hw, n) in enumerate(sorted(rows)[:k], start=1):
             out.add((lex, rank, eid, hw, n))
     return out
+
+
+def _senses(cur):
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for i, s in enumerate(e.findall("sense")):
+            yield lex, eid, i, s
+
+
+def lexicon_stats(folder, cur):
+    import collections
+
+    files = load(folder, "lift_files")
+    n_files = collections.Counter(f["lexicon_id"] for f in files)
+    recs, bad = collections.Counter(), collections.Counter()
+    for r in load(folder, "lift_records"):
+        recs[r["lexicon_id"]] += 1
+        if parse(r["xml"]) is None:
+            bad[r["lexicon_id"]] += 1
+    ents, sens, rels, gls = collections.Counter(), collections.Counter(), collections.Counter(), collections.Counter()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        ents[lex] += 1
+        for _, _, o in owners(e):
+            rels[lex] += len(o.findall("relation"))
+        for s in e.findall("sense"):
+            sens[lex] += 1
+            gls[lex] += len(s.findall("gloss"))
+    return {(lx, n_files[lx], recs[lx], bad[lx], ents[lx], sens[lx], rels[lx], gls[lx]) for lx in n_files}
+
+
+def pos_distribution(cur):
+    n, ents = {}, {}
+    for lex, eid, _, s in _senses(cur):
+        g = s.find("grammatical-info")
+        k = (lex, g.get("value") if g is not None else None)
+        n[k] = n.get(k, 0) + 1
+        ents.setdefault(k, set()).add(eid)
+    return {(k[0], k[1], n[k], len(ents[k])) for k in n}
+
+
+def semantic_domain_counts(cur):
+    sens, ents = {}, {}
+    for lex, eid, i, s in _senses(cur):
+        for t in s.findall("trait"):
+            if t.get("name") == "semantic-domain-ddp4":
+                k = (lex, t.get("value"))
+                sens.setdefault(k, set()).add((eid, i))
+                ents.setdefault(k, set()).add(eid)
+    return {(k[0], k[1], len(sens[k]), len(ents[k])) for k in sens}
+
+
+def relation_type_counts(cur):
+    ids, sids = {}, {}
+    for (lex, eid), (_, e, _, _) in cur.items():
+        ids.setdefault(lex, set()).add(eid)
+        for s in e.findall("sense"):
+            sids.setdefault(lex, set()).add(s.get("id"))
+    c = {}
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for so, _, o in owners(e):
+            for r in o.findall("relation"):
+                ref = r.get("ref") or None
+                k = (lex, "entry" if so is None else "sense", r.get("type"))
+                v = c.setdefault(k, [0, 0, 0, 0, 0])
+                v[0] += 1
+                if ref is None:
+                    v[3] += 1
+                elif ref in ids[lex]:
+                    v[1] += 1
+                elif ref in sids.get(lex, ()):
+                    v[2] += 1
+                else:
+                    v[4] += 1
+    return {(*k, *v) for k, v in c.items()}
+
+
+def duplicate_fragments(folder):
+    groups = {}
+    for r in load(folder, "lift_records"):
+        groups.setdefault((r["lexicon_id"], r["xml"]), []).append(r["record_id"])
+    out = set()
+    for (lex, xml), ids in groups.items():
+        if len(ids) > 1:
+            e = parse(xml)
+            out.add((lex, e.get("id") if e is not None else None, len(ids), tuple(sorted(ids))))
+    return out
+
+
+def file_inventory(folder):
+    by = {}
+    for r in load(folder, "lift_records"):
+        by.setdefault(r["file_id"], []).append(r)
+    out = set()
+    for f in load(folder, "lift_files"):
+        rows = by.get(f["file_id"], [])
+        ok = [parse(r["xml"]) for r in rows]
+        ids = {e.get("id") for e in ok if e is not None and e.get("id") is not None}
+        first = min(rows, key=lambda r: r["byte_offset"]) if rows else None
+        out.add((
+            f["file_id"], f["lexicon_id"], len(rows), sum(e is None for e in ok), len(ids),
+            sum(len(r["xml"].encode("utf-8")) for r in rows), bool(first and first["xml"].startswith("﻿")),
+        ))
+    return out
+
+
+def homograph_groups(cur):
+    import unicodedata
+
+    g = {}
+    for lex, eid, hw, _ in headwords(cur):
+        if hw is not None:
+            g.setdefault((lex, unicodedata.normalize("NFC", hw)), []).append(eid)
+    return {
+        (k[0], k[1], len(v), tuple(sorted(v, key=lambda s: s.encode("utf-8")))) for k, v in g.items() if len(v) > 1
+    }
+
+
+def nfc_headword_report(cur):
+    import unicodedata
+
+    return {
+        (lex, eid, hw, unicodedata.normalize("NFC", hw))
+        for lex, eid, hw, _ in headwords(cur)
+        if hw is not None and hw != unicodedata.normalize("NFC", hw)
+    }
+
+
+def _collapse_lower(t):
+    import re
+
+    return re.sub(r"\s+", " ", t.lower()).strip()
+
+
+def reversal_index(cur):
+    import unicodedata
+
+    hw = {(r[0], r[1]): r[2] for r in headwords(cur)}
+    sens, hws = {}, {}
+    for lex, eid, i, s in _senses(cur):
+        for rv in s.findall("reversal"):
+            for f in rv.findall("form"):
+                t = form_text(f)
+                if f.get("lang") == "en" and t:
+                    k = (lex, _collapse_lower(t))
+                    sens.setdefault(k, set()).add((eid, i))
+                    h = hw[(lex, eid)]
+                    hws.setdefault(k, set())
+                    if h is not None:
+                        hws[k].add(unicodedata.normalize("NFC", h))
+    return {(k[0], k[1], len(v), tuple(sorted(hws[k], key=lambda s: s.encode("utf-8")))) for k, v in sens.items()}
+
+
+def gloss_concordance(cur):
+    lexs, sens = {}, {}
+    for lex, eid, i, s in _senses(cur):
+        for g in s.findall("gloss"):
+            t = "; ".join(text(x) for x in g.findall("text"))
+            if g.get("lang") == "en" and t:
+                k = _collapse_lower(t)
+                lexs.setdefault(k, set()).add(lex)
+                sens.setdefault(k, set()).add((lex, eid, i))
+    return {(k, len(lexs[k]), len(sens[k])) for k in lexs}
+
+
+def gloss_language_coverage(cur):
+    total, have = {}, {}
+    for lex, eid, i, s in _senses(cur):
+        total[lex] = total.get(lex, 0) + 1
+        for g in s.findall("gloss"):
+            lang = g.get("lang")
+            have.setdefault((lex, lang), set())
+            if "; ".join(text(x) for x in g.findall("text")):
+                have[(lex, lang)].add((eid, i))
+    return {(k[0], k[1], len(v), total[k[0]], round(len(v) / total[k[0]], 9)) for k, v in have.items() if k[1] is not None}
+
+
+def modification_activity_by_month(cur):
+    c = {}
+    for (lex, eid), (_, e, _, _) in cur.items():
+        t = iso(e.get("dateModified"))
+        m = t.astimezone(dt.timezone.utc).strftime("%Y-%m") if t is not None else None
+        c[(lex, m)] = c.get((lex, m), 0) + 1
+    return {(k[0], k[1], v) for k, v in c.items()}
