@@ -282,14 +282,34 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_references(lex, X.relations(lex), listed, senses)
 
 
-def corpus_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every structural, cardinality, key, domain and reference finding in one report."""
+class AuditFailed(Exception):
+    """Raised by a strict audit that found faults; the report is written first."""
+
+
+def corpus_audit(spark: SparkSession, folder: str, out: str | None = None, strict: bool = False) -> DataFrame:
+    """Every structural, cardinality, key, domain and reference finding in one report.
+
+    Writes the report to ``<out>/report`` and the number of findings per rule
+    to ``<out>/rule_counts``, then returns the written report. With
+    ``strict=True`` it raises ``AuditFailed`` when the report has any row.
+    """
+    from lexspark.plans.workspace import job_dir
+
+    out = job_dir(spark, "corpus_audit", out)
     parts = [check_structure, check_cardinality, check_unique_keys, check_domains, check_references]
-    out = None
+    report = None
     for p in parts:
         df = p(spark, folder).select(*Q.AUDIT_COLUMNS)
-        out = df if out is None else out.unionByName(df)
-    return out
+        report = df if report is None else report.unionByName(df)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    written = spark.read.parquet(f"{out}/report")
+    counts = written.groupBy("rule").agg(F.count(F.lit(1)).alias("n_findings"))
+    counts.write.mode("overwrite").parquet(f"{out}/rule_counts")
+    if strict:
+        n = spark.read.parquet(f"{out}/rule_counts").agg(F.sum("n_findings")).first()[0] or 0
+        if n > 0:
+            raise AuditFailed(f"{n} findings; report at {out}/report")
+    return written
 
 
 def component_closure(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,23 @@ from lexspark.operators import nest as NE
 from lexspark.operators import sheets as OS
 from lexspark.sources import sheets as SS
 from lexspark.sources import tables as T
+from lexspark.plans.workspace import job_dir
 
 
-def read_sheet_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed entries table of the entry sheets (legacy cells converted, guard undone)."""
-    return SS.read_entry_sheet(T.entry_sheet(spark, folder))
+def read_sheet_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The typed entries table of the entry sheets (legacy cells converted, guard undone).
+
+    Writes, under ``out``, the typed entry and sense tables (``entries``,
+    ``senses``) and ``quarantine``: one row per cell that did not parse, with
+    the column name and the whole raw row. Returns the written entries table.
+    """
+    out = job_dir(spark, "read_sheet_tables", out)
+    es, ss = T.entry_sheet(spark, folder), T.sense_sheet(spark, folder)
+    SS.typed_entry_rows(es).write.mode("overwrite").parquet(f"{out}/entries")
+    SS.typed_sense_rows(ss).write.mode("overwrite").parquet(f"{out}/senses")
+    typed_e, typed_s = spark.read.parquet(f"{out}/entries"), spark.read.parquet(f"{out}/senses")
+    SS.quarantine(typed_e, es).unionByName(SS.quarantine(typed_s, ss)).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return typed_e.select(*SS.ENTRY_TABLE_COLUMNS)
 
 
 def read_sense_sheet(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +39,17 @@ def sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return SS.quarantine(SS.typed_entry_rows(es), es).unionByName(SS.quarantine(SS.typed_sense_rows(ss), ss))
 
 
-def migrate_legacy_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Legacy entry sheet rows with nested cells rewritten as JSON."""
-    return SS.migrate_legacy_entries(T.entry_sheet(spark, folder))
+def migrate_legacy_sheets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Legacy entry and sense sheet rows with nested cells rewritten as JSON.
+
+    Writes the migrated sheets under ``out`` (``entries`` and ``senses``: every
+    column of the legacy rows, nested cells now JSON) and returns the entry
+    rows' converted cells.
+    """
+    out = job_dir(spark, "migrate_legacy_sheets", out)
+    SS.migrate_legacy(T.entry_sheet(spark, folder), list(SS.ENTRY_NESTED)).write.mode("overwrite").parquet(f"{out}/entries")
+    SS.migrate_legacy(T.sense_sheet(spark, folder), list(SS.SENSE_NESTED)).write.mode("overwrite").parquet(f"{out}/senses")
+    return spark.read.parquet(f"{out}/entries").select("sheet_row_id", "lexicon_id", "entry_id", *SS.ENTRY_NESTED)
 
 
 def migrate_legacy_sense_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +123,17 @@ def sheet_vs_xml_diff(spark: SparkSession, folder: str) -> DataFrame:
     return OS.sheet_vs_xml_diff(entries, entries_table(spark, folder))
 
 
-def merge_sheet_edits(spark: SparkSession, folder: str) -> DataFrame:
+def merge_sheet_edits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Sheet edits upserted into the current entries; the merged table is kept under ``out``.
+
+    The merged rows are upserted on ``(lexicon_id, entry_id)`` into the table
+    ``<out>/merged`` (an upsert log, see ``lexspark.sources.upsert_log``), so
+    running again with newer sheets replaces only the keys they touch. Returns
+    the current merged table.
+    """
     from lexspark.plans.corpus import entries_table
+    from lexspark.sources.upsert_log import upsert
 
-    return OS.merge_sheet_edits(T.entry_sheet(spark, folder), entries_table(spark, folder))
+    out = job_dir(spark, "merge_sheet_edits", out)
+    merged = OS.merge_sheet_edits(T.entry_sheet(spark, folder), entries_table(spark, folder))
+    return upsert(merged, f"{out}/merged", ["lexicon_id", "entry_id"])

@@ -169,12 +169,15 @@ def typed_entry_rows(entry_sheet: DataFrame) -> DataFrame:
     )
 
 
+ENTRY_TABLE_COLUMNS = [
+    "sheet_row_id", "lexicon_id", "headword", "entry_id", "morph_type", "pronunciation", "variant_of",
+    "other_forms", "note", "sense", "date", "date_modified",
+]
+
+
 def read_entry_sheet(entry_sheet: DataFrame) -> DataFrame:
     """The typed entries table: one row per sheet row, columns of the flat entries table."""
-    return typed_entry_rows(entry_sheet).select(
-        "sheet_row_id", "lexicon_id", "headword", "entry_id", "morph_type", "pronunciation", "variant_of",
-        "other_forms", "note", "sense", "date", "date_modified",
-    )
+    return typed_entry_rows(entry_sheet).select(*ENTRY_TABLE_COLUMNS)
 
 
 def typed_sense_rows(sense_sheet: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Keyed results that change over time (hourly counts, entry states) are
 written as an upsert log: each micro-batch writes the rows it updated into
 its own ``batch_id=<n>`` folder (overwritten if the batch is replayed after a
 failure, so writes are idempotent). The current table is the last written
-row per key, see ``read_upserts``.
+row per key, see ``lexspark.sources.upsert_log``.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexspark.operators.revisions import hour_start, late_revisions, normalized_op
+from lexspark.sources.upsert_log import read_current, write_batch
 
 # Edits can reach the feed this late; state is kept a little longer than that.
 MAX_LATENESS = "72 hours"
@@ -34,20 +35,13 @@ def revision_stream(spark: SparkSession, folder: str, table: str = "entry_revisi
     return raw.withWatermark("revised_at", WATERMARK_DELAY).dropDuplicates(["revision_id", "revised_at"])
 
 
-def _upsert_writer(out: str, keys: list[str]):
+def _upsert_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_written", F.current_timestamp()).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_batch(batch, table, batch_id)
 
     return write
 
 
-def read_upserts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current table of an upsert log: per key, the row of the latest batch."""
-    log = spark.read.parquet(out)
-    cols = [c for c in log.columns if c not in keys and c not in ("batch_id", "_written")]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")).select(*keys, "r.*")
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -73,12 +67,12 @@ def hourly_revision_counts(spark: SparkSession, folder: str, out: str) -> DataFr
     q = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(_upsert_writer(f"{out}/table", ["lexicon_id", "window_start"]))
+        .foreachBatch(_upsert_writer(f"{out}/table"))
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    t = read_upserts(spark, f"{out}/table", ["lexicon_id", "window_start"])
+    t = read_current(spark, f"{out}/table", ["lexicon_id", "window_start"])
     return t.select("lexicon_id", hour_start("window_start").alias("window_start"), "n_upserts", "n_deletes", "n_entries")
 
 
@@ -124,9 +118,9 @@ def entry_winners(spark: SparkSession, folder: str, out: str) -> DataFrame:
     q = (
         w.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(_upsert_writer(f"{out}/table", ["lexicon_id", "entry_id"]))
+        .foreachBatch(_upsert_writer(f"{out}/table"))
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return read_upserts(spark, f"{out}/table", ["lexicon_id", "entry_id"])
+    return read_current(spark, f"{out}/table", ["lexicon_id", "entry_id"])
