@@ -623,3 +623,182 @@ def modification_activity_by_month(cur):
         m = t.astimezone(dt.timezone.utc).strftime("%Y-%m") if t is not None else None
         c[(lex, m)] = c.get((lex, m), 0) + 1
     return {(k[0], k[1], v) for k, v in c.items()}
+
+
+def _cell(v, legacy, relation=False):
+    """A nested sheet cell as Python values; None for empty, ``None`` or unparsable cells."""
+    import ast
+    import json
+
+    if v is None or v.strip() == "":
+        return None
+    try:
+        x = ast.literal_eval(v.strip()) if legacy else json.loads(v)
+    except (ValueError, SyntaxError):
+        return None
+    if x is None:
+        return None
+    if isinstance(x, tuple):
+        x = list(x)
+    if relation and isinstance(x, dict):
+        out = {}
+        for k, r in x.items():
+            if legacy:
+                traits = {
+                    n: [str(y) for y in val] if isinstance(val, (tuple, list)) else [str(val)]
+                    for n, val in r.items()
+                    if n not in ("type", "summary")
+                }
+            else:
+                traits = r.get("traits") or {}
+            out[k] = (r.get("type"), tuple(sorted((n, tuple(vs)) for n, vs in traits.items())) or None, r.get("summary"))
+        return out
+    return x
+
+
+def _unguard(v):
+    return v[1:] if v is not None and v.startswith(" =") else v
+
+
+def sheet_entries(folder):
+    """Typed entry sheet rows keyed by sheet_row_id."""
+    out = {}
+    for r in load(folder, "entry_sheet"):
+        leg = "legacy" in r["sheet_file"]
+        out[r["sheet_row_id"]] = dict(
+            sheet_row_id=r["sheet_row_id"], lexicon_id=r["lexicon_id"], sheet_file=r["sheet_file"],
+            headword=_unguard(r["headword"]), entry_id=_unguard(r["entry_id"]), morph_type=r["morph_type"],
+            pronunciation=r["pronunciation"], variant_of=_cell(r["variant_of"], leg, True),
+            other_forms=_cell(r["other_forms"], leg), note=_cell(r["note"], leg), sense=_cell(r["sense"], leg),
+            date=r["date"], date_modified=r["date_modified"],
+        )
+    return out
+
+
+def sheet_senses(folder):
+    out = {}
+    for r in load(folder, "sense_sheet"):
+        leg = "legacy" in r["sheet_file"]
+        out[r["sheet_row_id"]] = dict(
+            sheet_row_id=r["sheet_row_id"], lexicon_id=r["lexicon_id"], sheet_file=r["sheet_file"], sense_id=r["sense_id"],
+            pos=r["pos"], gloss=_cell(r["gloss"], leg), **{"def": _cell(r["def"], leg)}, reverse=_cell(r["reverse"], leg),
+            note=_cell(r["note"], leg),
+        )
+    return out
+
+
+def chosen_sheet_entries(folder):
+    best = {}
+    for r in sheet_entries(folder).values():
+        if r["entry_id"] is None:
+            continue
+        t = iso(r["date_modified"])
+        rank = ((t is not None, t.timestamp() if t else 0), r["sheet_row_id"])
+        k = (r["lexicon_id"], r["entry_id"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, r)
+    return {k: v[1] for k, v in best.items()}
+
+
+def chosen_sheet_senses(folder):
+    best = {}
+    for r in sheet_senses(folder).values():
+        if r["sense_id"] is None:
+            continue
+        k = (r["lexicon_id"], r["sense_id"])
+        if k not in best or r["sheet_row_id"] > best[k]["sheet_row_id"]:
+            best[k] = r
+    return best
+
+
+def attach_senses(folder):
+    senses = chosen_sheet_senses(folder)
+    out = {}
+    for (lex, eid), e in chosen_sheet_entries(folder).items():
+        recs = [senses[(lex, s)] for s in (e["sense"] or []) if (lex, s) in senses]
+        out[(lex, eid)] = recs or None
+    return out
+
+
+def orphan_sense_rows(folder):
+    listed = {(lex, s) for (lex, _), e in chosen_sheet_entries(folder).items() for s in (e["sense"] or [])}
+    return {
+        (r["sheet_row_id"], lex, sid, r["sheet_file"]) for (lex, sid), r in chosen_sheet_senses(folder).items() if (lex, sid) not in listed
+    }
+
+
+def analysis_langs(folder):
+    best = {}
+    for f in load(folder, "lift_files"):
+        k = f["lexicon_id"]
+        rank = (f["exported_at"], f["file_id"])
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, f)
+    return {k: (v[1]["analysis_langs"] or [None])[0] for k, v in best.items()}
+
+
+def _note_type(key, keys):
+    import re
+
+    if key.startswith("Note"):
+        return None
+    m = re.match(r"^(.*)_\d+$", key, re.S)
+    if m and m.group(1) != "" and m.group(1) in keys:
+        return m.group(1)
+    return key
+
+
+def nest_notes(folder):
+    langs = analysis_langs(folder)
+    out = set()
+    for (lex, eid), e in chosen_sheet_entries(folder).items():
+        for k, v in (e["note"] or {}).items():
+            out.add((lex, eid, k, _note_type(k, e["note"]), langs.get(lex) or "en", v))
+    return out
+
+
+def nest_relations(folder):
+    import re
+
+    out = set()
+    for (lex, eid), e in chosen_sheet_entries(folder).items():
+        for k, (typ, traits, summ) in (e["variant_of"] or {}).items():
+            ref = "" if re.fullmatch(r"null(_\d+)?", k) else k
+            pairs = tuple((n, v) for n, vs in (traits or ()) for v in vs)
+            out.add((lex, eid, k, typ, ref, pairs, summ))
+    return out
+
+
+def nest_custom_fields(folder):
+    langs = analysis_langs(folder)
+    return {
+        (lex, eid, k, langs.get(lex) or "en", v)
+        for (lex, eid), e in chosen_sheet_entries(folder).items()
+        for k, v in (e["other_forms"] or {}).items()
+        if k != ""
+    }
+
+
+def merge_sheet_edits(folder, cur):
+    xml = {(r[0], r[1]): r for r in entries_table(cur)}
+    sheet = {}
+    for r in load(folder, "entry_sheet"):
+        if r["entry_id"] is None:
+            continue
+        eid = _unguard(r["entry_id"])
+        t = iso(r["date_modified"])
+        rank = ((t is not None, t.timestamp() if t else 0), r["sheet_row_id"])
+        k = (r["lexicon_id"], eid)
+        if k not in sheet or rank > sheet[k][0]:
+            sheet[k] = (rank, r)
+    out = set()
+    for k in set(xml) | set(sheet):
+        s = sheet.get(k, (None, None))[1]
+        x = xml.get(k)
+        st = iso(s["date_modified"] if s["date_modified"] is not None else s["date"]) if s else None
+        xt = iso(x[10] if x[10] is not None else x[9]) if x else None
+        if s is not None and (x is None or (st is not None and (xt is None or st > xt))):
+            out.add((k[0], k[1], "sheet", _unguard(s["headword"]), s["morph_type"], s["date_modified"]))
+        else:
+            out.add((k[0], k[1], "xml", x[2], x[3], x[10]))
+    return out
