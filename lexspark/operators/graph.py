@@ -36,8 +36,9 @@ def closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Breadth-first: each round extends only the pairs found in the previous
     round and keeps those not seen before, so each pair is produced once.
     """
+    edges = _cut(edges.select("lexicon_id", "src", "dst").distinct())
     e = edges.select("lexicon_id", F.col("src").alias("mid"), F.col("dst").alias("ancestor_id"))
-    frontier = _cut(edges.select("lexicon_id", F.col("src").alias("entry_id"), F.col("dst").alias("ancestor_id"), F.lit(1).alias("depth")))
+    frontier = edges.select("lexicon_id", F.col("src").alias("entry_id"), F.col("dst").alias("ancestor_id"), F.lit(1).alias("depth"))
     found = frontier
     for _ in range(max_rounds):
         step = (

@@ -14,8 +14,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` when it was read as fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by one task, and parsing
+    its XML would then run on one core. Hash partitioning (deterministic, so a
+    retried task sees the same rows) spreads the work; a table that already
+    arrives in enough splits, as any large table does, is left untouched.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want, key)
+
+
 def lift_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "lift_records")
+    return spread(read_table(spark, folder, "lift_records"), "record_id")
 
 
 def lift_files(spark: SparkSession, folder: str) -> DataFrame:
