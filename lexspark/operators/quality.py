@@ -180,13 +180,20 @@ def latest_files(files: DataFrame) -> DataFrame:
     ).select("lexicon_id", "f.*")
 
 
-def _allowed(range_values: DataFrame, range_ids: list[str]) -> DataFrame:
-    return range_values.where(F.col("range_id").isin(range_ids)).select(F.col("value_id").alias("value")).distinct()
+def flat_map(elements: Column, fn, element_type: str) -> Column:
+    """``fn`` applied to each element and the resulting arrays concatenated in order.
+
+    Never NULL: an absent array gives an empty one, so that concatenating the
+    results of several element kinds does not turn NULL when one kind is
+    missing from an entry.
+    """
+    empty = F.array().cast(element_type)
+    return F.coalesce(F.flatten(F.transform(elements, lambda x: F.coalesce(fn(x), empty))), empty)
 
 
 def forms_of(elements: Column) -> Column:
-    """All forms of an array of elements, flattened in order."""
-    return F.flatten(F.transform(elements, lambda x: F.coalesce(x["form"], F.array().cast(FORMS))))
+    """All forms of an array of elements, flattened in order; empty when there are none."""
+    return flat_map(elements, lambda x: x["form"], FORMS)
 
 
 def lang(forms: Column) -> Column:
@@ -197,73 +204,119 @@ def _fields(items: Column) -> Column:
     return F.coalesce(items, F.array().cast(TYPED))
 
 
-def check_domains(lex: DataFrame, files: DataFrame, range_values: DataFrame) -> DataFrame:
-    """Languages, trait names and field types outside the allowed lists.
+ITEM = "struct<sense_id:string,rule:string,tag:string,value:string>"
+
+# Which allowed list each range feeds: form languages may be analysis or
+# vernacular writing systems; gloss and reversal languages only analysis ones.
+RANGE_TAGS = {
+    "analysis-writing-system": ["analysis", "writing"],
+    "vernacular-writing-system": ["writing"],
+    "relation-trait": ["relation-trait"],
+    "entry-trait": ["entry-trait"],
+    "relation-field": ["relation-field"],
+}
+
+
+def _items(values: Column, sense_id: Column, rule: str, tag: Column | str) -> Column:
+    """``(sense_id, rule, tag, value)`` for each of ``values``; an empty array when there are none."""
+    t = F.lit(tag) if isinstance(tag, str) else tag
+    return F.coalesce(
+        F.transform(values, lambda v: F.struct(sense_id.alias("sense_id"), F.lit(rule).alias("rule"), t.alias("tag"), v.alias("value"))),
+        F.array().cast(f"array<{ITEM}>"),
+    )
+
+
+def _names(items: Column, attr: str) -> Column:
+    return F.transform(items, lambda t: t[attr])
+
+
+def _rel_attrs(rels: Column, field: str, attr: str) -> Column:
+    """``attr`` of every ``field`` child of every relation, flattened."""
+    return flat_map(rels, lambda r: _names(r[field], attr), "array<string>")
+
+
+def _untyped(fields: Column) -> Column:
+    return F.transform(F.filter(fields, lambda f: f["_type"].isNull() | (f["_type"] == "")), lambda f: f["_type"])
 
-    Allowed lists come from ``range_values``; the vernacular language of a
-    lexicon is the ``doc_lang`` of its latest export file. The checks are
-    anti-joins against the small lists, so Spark may broadcast them when their
-    measured size is under its threshold.
-    """
-    e = F.col("entry")
-    s = senses(lex)
 
-    def vals(df, sid, items, rule, kind):
-        return df.select(*KEYS, sid.alias("sense_id"), F.lit(rule).alias("rule"), F.lit(kind).alias("kind"), F.explode(items).alias("value"))
+def domain_items(lex: DataFrame) -> DataFrame:
+    """``lexicon_id, entry_id, sense_id, rule, tag, value``: every value that ``check_domains`` checks.
 
+    All rules are gathered into one array per entry and exploded once, so the
+    parsed entry is read by a single generator whatever the number of rules.
+    ``tag`` names the allowed list; headword languages are checked against
+    ``doc:<lexicon_id>`` and field types against ``empty``, which allows nothing.
+    """
+    e = F.col("entry")
     none = F.lit(None).cast("string")
     other_entry_forms = F.concat(
         forms_of(e["citation"]), forms_of(e["note"]), forms_of(e["field"]), forms_of(e["variant"]),
         forms_of(e["pronunciation"]),
-        F.flatten(F.transform(e["pronunciation"], lambda p: forms_of(p["field"]))),
-        F.flatten(F.transform(e["relation"], lambda r: forms_of(r["field"]))),
+        flat_map(e["pronunciation"], lambda p: forms_of(p["field"]), FORMS),
+        flat_map(e["relation"], lambda r: forms_of(r["field"]), FORMS),
     )
-    sn = F.col("s")
-    other_sense_forms = F.concat(
-        forms_of(sn["definition"]), forms_of(sn["note"]), forms_of(sn["field"]), forms_of(sn["example"]),
-        F.flatten(F.transform(sn["example"], lambda x: F.concat(forms_of(x["translation"]), forms_of(x["note"])))),
-        F.flatten(F.transform(sn["relation"], lambda r: forms_of(r["field"]))),
+    entry_fields = F.concat(
+        _fields(e["field"]),
+        flat_map(e["pronunciation"], lambda p: p["field"], TYPED),
+        flat_map(e["relation"], lambda r: r["field"], TYPED),
     )
-    all_rels = lex.select(*KEYS, none.alias("sense_id"), F.explode(e["relation"]).alias("r")).unionByName(
-        s.select(*KEYS, "sense_id", F.explode("s.relation").alias("r"))
+
+    def sense_items(sn):
+        sid = sn["_id"]
+        other = F.concat(
+            forms_of(sn["definition"]), forms_of(sn["note"]), forms_of(sn["field"]), forms_of(sn["example"]),
+            flat_map(sn["example"], lambda x: F.concat(forms_of(x["translation"]), forms_of(x["note"])), FORMS),
+            flat_map(sn["relation"], lambda r: forms_of(r["field"]), FORMS),
+        )
+        fields = F.concat(_fields(sn["field"]), flat_map(sn["relation"], lambda r: r["field"], TYPED))
+        return F.concat(
+            _items(_names(sn["gloss"], "_lang"), sid, "gloss_lang", "analysis"),
+            _items(lang(forms_of(sn["reversal"])), sid, "reversal_lang", "analysis"),
+            _items(lang(other), sid, "form_lang", "writing"),
+            _items(_rel_attrs(sn["relation"], "trait", "_name"), sid, "relation_trait", "relation-trait"),
+            _items(_rel_attrs(sn["relation"], "field", "_type"), sid, "relation_field", "relation-field"),
+            _items(_untyped(fields), sid, "empty_field_type", "empty"),
+        )
+
+    all_items = F.concat(
+        _items(lang(forms_of(e["lexical-unit"])), none, "headword_lang", F.concat(F.lit("doc:"), F.col("lexicon_id"))),
+        _items(lang(other_entry_forms), none, "form_lang", "writing"),
+        _items(_rel_attrs(e["relation"], "trait", "_name"), none, "relation_trait", "relation-trait"),
+        _items(_names(e["trait"], "_name"), none, "entry_trait", "entry-trait"),
+        _items(_rel_attrs(e["relation"], "field", "_type"), none, "relation_field", "relation-field"),
+        _items(_untyped(entry_fields), none, "empty_field_type", "empty"),
+        flat_map(e["sense"], sense_items, f"array<{ITEM}>"),
     )
-    candidates = [
-        (vals(lex, none, lang(forms_of(e["lexical-unit"])), "headword_lang", "doc"), None),
-        (vals(s, F.col("sense_id"), F.transform("s.gloss", lambda g: g["_lang"]), "gloss_lang", "list"), ["analysis-writing-system"]),
-        (vals(s, F.col("sense_id"), lang(forms_of(sn["reversal"])), "reversal_lang", "list"), ["analysis-writing-system"]),
-        (vals(lex, none, lang(other_entry_forms), "form_lang", "list"), ["analysis-writing-system", "vernacular-writing-system"]),
-        (vals(s, F.col("sense_id"), lang(other_sense_forms), "form_lang", "list"), ["analysis-writing-system", "vernacular-writing-system"]),
-        (vals(all_rels, F.col("sense_id"), F.transform("r.trait", lambda t: t["_name"]), "relation_trait", "list"), ["relation-trait"]),
-        (vals(lex, none, F.transform(e["trait"], lambda t: t["_name"]), "entry_trait", "list"), ["entry-trait"]),
-        (vals(all_rels, F.col("sense_id"), F.transform("r.field", lambda f: f["_type"]), "relation_field", "list"), ["relation-field"]),
-    ]
-    out = None
-    for df, ranges in candidates:
-        if ranges is None:
-            doc = latest_files(files).select("lexicon_id", "doc_lang")
-            bad = df.join(doc, "lexicon_id", "left").where(F.col("value").isNull() | F.col("doc_lang").isNull() | (F.col("value") != F.col("doc_lang")))
-            bad = bad.select(*KEYS, "sense_id", "rule", F.concat(F.lit("lang "), F.coalesce(F.col("value"), F.lit("(none)")), F.lit(" is not "), F.coalesce(F.col("doc_lang"), F.lit("(unknown)"))).alias("detail"))
-        else:
-            bad = df.join(_allowed(range_values, ranges), "value", "left_anti").select(
-                *KEYS, "sense_id", "rule", F.concat(F.lit("value "), F.coalesce(F.col("value"), F.lit("(none)"))).alias("detail")
-            )
-        out = bad if out is None else out.unionByName(bad)
-    all_fields = F.concat(
-        F.coalesce(e["field"], F.array().cast(TYPED)),
-        F.flatten(F.transform(e["pronunciation"], lambda p: F.coalesce(p["field"], F.array().cast(TYPED)))),
+    return lex.select(*KEYS, F.inline(all_items))
+
+
+def allowed_values(files: DataFrame, range_values: DataFrame) -> DataFrame:
+    """``tag, value`` pairs that pass: range values under their lists' tags, and each lexicon's ``doc_lang``."""
+    tag_of = F.create_map(*[x for rid, tags in RANGE_TAGS.items() for x in (F.lit(rid), F.array(*[F.lit(t) for t in tags]))])
+    ranges = range_values.where(F.col("range_id").isin(list(RANGE_TAGS))).select(
+        F.explode(tag_of[F.col("range_id")]).alias("tag"), F.col("value_id").alias("value")
     )
-    empty_type = lex.select(*KEYS, none.alias("sense_id"), F.explode(F.concat(
-        F.coalesce(all_fields, F.array().cast(TYPED)),
-        F.flatten(F.transform(e["relation"], lambda r: F.coalesce(r["field"], F.array().cast(TYPED)))),
-    )).alias("f")).unionByName(
-        s.select(*KEYS, "sense_id", F.explode(F.concat(
-            F.coalesce(F.col("s.field"), F.array().cast(TYPED)),
-            F.flatten(F.transform("s.relation", lambda r: F.coalesce(r["field"], F.array().cast(TYPED)))),
-        )).alias("f"))
-    ).where(F.col("f._type").isNull() | (F.col("f._type") == "")).select(
-        *KEYS, "sense_id", F.lit("empty_field_type").alias("rule"), F.lit("field without type").alias("detail")
+    docs = latest_files(files).select(F.concat(F.lit("doc:"), F.col("lexicon_id")).alias("tag"), F.col("doc_lang").alias("value"))
+    return ranges.unionByName(docs).where(F.col("value").isNotNull()).distinct()
+
+
+def check_domains(lex: DataFrame, files: DataFrame, range_values: DataFrame) -> DataFrame:
+    """Languages, trait names and field types outside the allowed lists.
+
+    Allowed lists come from ``range_values``; the vernacular language of a
+    lexicon is the ``doc_lang`` of its latest export file. Every checked value
+    is looked up in one left join on ``(tag, value)`` against the allowed
+    pairs, a table of the range values plus one row per lexicon, which the
+    planner broadcasts while it is small. A value with no match is a finding.
+    """
+    ok = allowed_values(files, range_values).withColumn("_ok", F.lit(True))
+    found = domain_items(lex).join(ok, ["tag", "value"], "left").where(F.col("_ok").isNull())
+    detail = (
+        F.when(F.col("rule") == "empty_field_type", F.lit("field without type"))
+        .when(F.col("rule") == "headword_lang", F.concat(F.lit("lang "), F.coalesce(F.col("value"), F.lit("(none)")), F.lit(" is not the lexicon's language")))
+        .otherwise(F.concat(F.lit("value "), F.coalesce(F.col("value"), F.lit("(none)"))))
     )
-    return out.unionByName(empty_type)
+    return found.select(*AUDIT_COLUMNS[:2], "sense_id", "rule", detail.alias("detail"))
 
 
 def check_references(lex: DataFrame, relations: DataFrame, listed_senses: DataFrame | None = None, sense_rows: DataFrame | None = None) -> DataFrame:

@@ -271,17 +271,19 @@ def check_domains(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_domains(current_lex(spark, folder), T.lift_files(spark, folder), T.range_values(spark, folder))
 
 
-def check_references(spark: SparkSession, folder: str) -> DataFrame:
+def _check_references(spark: SparkSession, folder: str, lex: DataFrame) -> DataFrame:
+    from lexspark.operators.sheets import listed_senses
     from lexspark.plans import sheets as SH
 
-    lex = current_lex(spark, folder)
     entries, senses = SH.chosen_sheet_tables(spark, folder)
-    from lexspark.operators.sheets import listed_senses
-
     listed = listed_senses(entries).where(F.col("sense_id").isNotNull()).select("lexicon_id", "entry_id", "sense_id")
     return Q.check_references(lex, X.relations(lex), listed, senses)
 
 
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    return _check_references(spark, folder, current_lex(spark, folder))
+
+
 class AuditFailed(Exception):
     """Raised by a strict audit that found faults; the report is written first."""
 
@@ -290,16 +292,28 @@ def corpus_audit(spark: SparkSession, folder: str, out: str | None = None, stric
     """Every structural, cardinality, key, domain and reference finding in one report.
 
     Writes the report to ``<out>/report`` and the number of findings per rule
-    to ``<out>/rule_counts``, then returns the written report. With
+    to ``<out>/rule_counts``, then returns the written report. The parsed
+    current entries are kept in ``<out>/current_entries`` for the checks. With
     ``strict=True`` it raises ``AuditFailed`` when the report has any row.
     """
     from lexspark.plans.workspace import job_dir
 
     out = job_dir(spark, "corpus_audit", out)
-    parts = [check_structure, check_cardinality, check_unique_keys, check_domains, check_references]
+    # Parse the current entries once; every check reads the written table,
+    # each pruning it to the columns it needs.
+    current_lex(spark, folder).drop("xml").write.mode("overwrite").parquet(f"{out}/current_entries")
+    lex = spark.read.parquet(f"{out}/current_entries")
+    heads = _heads(spark, folder)
+    parts = [
+        Q.check_structure(heads),
+        Q.check_cardinality(lex),
+        Q.check_unique_keys(lex, heads, False),
+        Q.check_domains(lex, T.lift_files(spark, folder), T.range_values(spark, folder)),
+        _check_references(spark, folder, lex),
+    ]
     report = None
-    for p in parts:
-        df = p(spark, folder).select(*Q.AUDIT_COLUMNS)
+    for df in parts:
+        df = df.select(*Q.AUDIT_COLUMNS)
         report = df if report is None else report.unionByName(df)
     report.write.mode("overwrite").parquet(f"{out}/report")
     written = spark.read.parquet(f"{out}/report")
