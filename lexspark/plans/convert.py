@@ -42,10 +42,12 @@ def lift_to_csv_tables(spark: SparkSession, folder: str, out: str | None = None)
     """Write the flat entries and senses tables, with backlinks, as two CSV folders; return the entry rows.
 
     Nested cells are JSON. In the files only, ids and headwords starting with
-    '=' carry the spreadsheet guard; returned rows keep the raw value.
+    '=' carry the spreadsheet guard; returned rows keep the raw value. The
+    returned rows are the written entries file read back with the guard
+    undone, so they are exactly what a reader of the files gets.
     """
     out = job_dir(spark, "lift_to_csv_tables", out)
-    lex = corpus.current_lex(spark, folder)
+    lex = corpus.written_current_lex(spark, folder, f"{out}/_current_entries")
     entries = X.entries_table(lex).join(L.entry_backlinks(lex), ["lexicon_id", "entry_id"], "left")
     entry_rows = E.json_cells(entries.select(*ENTRY_CSV_COLUMNS), ENTRY_CSV_NESTED)
     senses = X.senses_table(lex).join(
@@ -54,7 +56,7 @@ def lift_to_csv_tables(spark: SparkSession, folder: str, out: str | None = None)
     sense_rows = E.json_cells(senses.select(*SENSE_CSV_COLUMNS), SENSE_CSV_NESTED)
     E.write_csv(entry_rows, f"{out}/entries")
     E.write_csv(sense_rows, f"{out}/senses", guarded=())
-    return entry_rows
+    return E.read_csv(spark, f"{out}/entries", ENTRY_CSV_DDL)
 
 
 def read_csv_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +130,11 @@ def export_lexicon_files(spark: SparkSession, folder: str, out: str | None = Non
     """
     out = job_dir(spark, "export_lexicon_files", out)
     lex = corpus.current_lex(spark, folder)
-    entries = _shards(lex.select("lexicon_id", "entry_id", E.entry_xml(F.col("entry").dropFields("_corrupt_record")).alias("xml")), entries_per_file)
+    # The rendered entries are read three times (file sizes, file rows,
+    # summary), so they are rendered once into a table beside the files.
+    rendered = lex.select("lexicon_id", "entry_id", E.entry_xml(F.col("entry").dropFields("_corrupt_record")).alias("xml"))
+    rendered.write.mode("overwrite").parquet(f"{out}_rendered")
+    entries = _shards(spark.read.parquet(f"{out}_rendered"), entries_per_file)
     lexicons = latest_files(T.lift_files(spark, folder)).select("lexicon_id", "producer", "lift_version", "header_xml")
     E.write_lift_files(E.lift_file_rows(entries, lexicons), out)
     return entries.groupBy("lexicon_id").agg(

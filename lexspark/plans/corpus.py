@@ -24,6 +24,17 @@ def current_lex(spark: SparkSession, folder: str) -> DataFrame:
     return C.current_lex(T.lift_records(spark, folder), T.lift_files(spark, folder))
 
 
+def written_current_lex(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Parse the current entries once into the Parquet table ``path`` and return that table.
+
+    For jobs that read the parsed entries several times: parsing XML is the
+    costly step, while every later read of the table prunes it to the columns
+    it needs. The table also cuts the plan's lineage.
+    """
+    current_lex(spark, folder).drop("xml").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw fragment: ``record_id, lexicon_id, entry_id, status`` ('ok' or 'corrupt')."""
     return C.ingest_status(T.lift_records(spark, folder))
@@ -299,10 +310,7 @@ def corpus_audit(spark: SparkSession, folder: str, out: str | None = None, stric
     from lexspark.plans.workspace import job_dir
 
     out = job_dir(spark, "corpus_audit", out)
-    # Parse the current entries once; every check reads the written table,
-    # each pruning it to the columns it needs.
-    current_lex(spark, folder).drop("xml").write.mode("overwrite").parquet(f"{out}/current_entries")
-    lex = spark.read.parquet(f"{out}/current_entries")
+    lex = written_current_lex(spark, folder, f"{out}/current_entries")
     heads = _heads(spark, folder)
     parts = [
         Q.check_structure(heads),

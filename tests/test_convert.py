@@ -96,3 +96,28 @@ def test_ingest_writes_entries_and_quarantine_and_resumes(spark, small, scratch)
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == n_bad
     convert.ingest_lift_corpus(spark, small, out)
     assert spark.read.parquet(os.path.join(out, "entries")).count() == n_ok
+
+
+def test_csv_rows_carry_the_entries_table_values(spark, odd, scratch):
+    written = convert.lift_to_csv_tables(spark, odd, os.path.join(scratch, "csv2"))
+    parsed = written.select(
+        "lexicon_id", "entry_id", "headword", "morph_type", "pronunciation", "date", "date_modified",
+        F.from_json("note", "map<string,string>").alias("note"), F.from_json("other_forms", "map<string,string>").alias("other_forms"),
+        F.from_json("sense", "array<string>").alias("sense"), F.from_json("variant_of", "map<string,struct<type:string>>").alias("variant_of"),
+    )
+    want = corpus.entries_table(spark, odd).select(
+        "lexicon_id", "entry_id", "headword", "morph_type", "pronunciation", "date", "date_modified", "note", "other_forms", "sense",
+        F.transform_values("variant_of", lambda k, v: F.struct(v["type"].alias("type"))).alias("variant_of"),
+    )
+
+    def freeze(v):
+        if isinstance(v, dict):
+            return tuple(sorted(((k, freeze(x)) for k, x in v.items()), key=repr))
+        if isinstance(v, list):
+            return tuple(freeze(x) for x in v)
+        return v
+
+    def frozen(df):
+        return {tuple(freeze(v) for v in r.asDict(recursive=True).values()) for r in df.collect()}
+
+    assert frozen(parsed) == frozen(want)
