@@ -346,3 +346,49 @@ def approx_gloss_word_counts(glosses: DataFrame, k: int = 20) -> DataFrame:
     ).where(F.col("word") != "")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("approx_count"))
     return counts.orderBy(F.col("approx_count").desc(), F.col("word")).limit(k)
+
+
+def range_ancestors(range_values: DataFrame, range_id: str) -> DataFrame:
+    """``value, ancestor`` for every value of one range and each value above it in the range's tree.
+
+    A value's ``parent_id`` names its parent by ``value_id`` or, failing that,
+    by ``abbrev``; both are resolved with equi-joins. The tree is walked with
+    the graph closure, so any depth works.
+    """
+    from lexspark.operators.graph import closure
+
+    v = range_values.where(F.col("range_id") == range_id).select("value_id", "abbrev", "parent_id").distinct()
+    by_id = v.select(F.col("value_id").alias("p_key"), F.col("value_id").alias("parent"))
+    by_abbrev = v.where(F.col("abbrev").isNotNull()).select(F.col("abbrev").alias("p_key"), F.col("value_id").alias("parent"))
+    keys = by_id.unionByName(by_abbrev.join(by_id.select("p_key"), "p_key", "left_anti"))
+    edges = v.where(F.col("parent_id").isNotNull()).join(keys, F.col("parent_id") == F.col("p_key")).select(
+        F.lit(range_id).alias("lexicon_id"), F.col("value_id").alias("src"), F.col("parent").alias("dst")
+    )
+    return closure(edges).select(F.col("entry_id").alias("value"), F.col("ancestor_id").alias("ancestor"))
+
+
+def domain_rollup(sense_traits: DataFrame, range_values: DataFrame, range_id: str = "semantic-domain-ddp4") -> DataFrame:
+    """Senses and entries per lexicon under each semantic domain, sub-domains included.
+
+    A sense filed under ``1.1`` also counts under ``1``; a sense counts once
+    per domain however many of its traits fall under it. The ancestor table
+    has one row per (domain, ancestor) pair of the range, a size fixed by the
+    curated range list, so the planner can broadcast it into the join.
+    """
+    st = sense_traits.where(F.col("name") == range_id).select(
+        *KEYS, "sense_ord", F.col("value").alias("domain")
+    ).where(F.col("domain").isNotNull()).distinct()
+    up = range_ancestors(range_values, range_id)
+    up = st.select(F.col("domain").alias("value"), F.col("domain").alias("ancestor")).distinct().unionByName(up)
+    placed = st.join(up, st["domain"] == up["value"]).select(*KEYS, "sense_ord", F.col("ancestor").alias("domain")).distinct()
+    total = placed.groupBy("lexicon_id", "domain").agg(
+        F.count(F.lit(1)).alias("n_senses_total"), F.count_distinct("entry_id").alias("n_entries_total")
+    )
+    direct = st.groupBy("lexicon_id", "domain").agg(F.count(F.lit(1)).alias("n_senses_direct"))
+    labels = range_values.where(F.col("range_id") == range_id).groupBy(F.col("value_id").alias("domain")).agg(F.max("label_en").alias("label_en"))
+    return total.join(direct, ["lexicon_id", "domain"], "left").join(labels, "domain", "left").select(
+        "lexicon_id", "domain", "label_en",
+        F.coalesce(F.col("n_senses_direct"), F.lit(0)).cast("bigint").alias("n_senses_direct"),
+        F.col("n_senses_total").cast("bigint").alias("n_senses_total"),
+        F.col("n_entries_total").cast("bigint").alias("n_entries_total"),
+    )

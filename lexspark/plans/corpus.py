@@ -203,6 +203,11 @@ def semantic_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.semantic_domain_counts(X.sense_traits(current_lex(spark, folder)))
 
 
+def semantic_domain_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Senses and entries per lexicon under each semantic domain, counting sub-domains into their parents."""
+    return S.domain_rollup(X.sense_traits(current_lex(spark, folder)), T.range_values(spark, folder))
+
+
 def relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     lex = current_lex(spark, folder)
     return S.relation_type_counts(X.relations(lex), lex)

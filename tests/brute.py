@@ -802,3 +802,40 @@ def merge_sheet_edits(folder, cur):
         else:
             out.add((k[0], k[1], "xml", x[2], x[3], x[10]))
     return out
+
+
+def semantic_domain_rollup(folder, cur, range_id="semantic-domain-ddp4"):
+    values = [r for r in load(folder, "range_values") if r["range_id"] == range_id]
+    ids = {r["value_id"] for r in values}
+    by_abbrev = {}
+    for r in values:
+        if r["abbrev"] is not None and r["abbrev"] not in ids:
+            by_abbrev.setdefault(r["abbrev"], set()).add(r["value_id"])
+    parents = {}
+    for r in values:
+        p = r["parent_id"]
+        if p is not None:
+            parents.setdefault(r["value_id"], set()).update({p} if p in ids else by_abbrev.get(p, set()))
+    labels = {}
+    for r in values:
+        if r["label_en"] is not None:
+            labels[r["value_id"]] = max(labels.get(r["value_id"], r["label_en"]), r["label_en"])
+
+    def up(v):
+        seen, todo = {v}, [v]
+        while todo:
+            for p in parents.get(todo.pop(), ()):
+                if p not in seen:
+                    seen.add(p)
+                    todo.append(p)
+        return seen
+
+    direct, total, ents = {}, {}, {}
+    for lex, eid, i, s in _senses(cur):
+        doms = {t.get("value") for t in s.findall("trait") if t.get("name") == range_id and t.get("value") is not None}
+        for d in doms:
+            direct[(lex, d)] = direct.get((lex, d), 0) + 1
+        for a in set().union(*[up(d) for d in doms]) if doms else ():
+            total[(lex, a)] = total.get((lex, a), 0) + 1
+            ents.setdefault((lex, a), set()).add(eid)
+    return {(k[0], k[1], labels.get(k[1]), direct.get(k, 0), n, len(ents[k])) for k, n in total.items()}

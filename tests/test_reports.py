@@ -38,3 +38,8 @@ def test_lexicon_stats(spark, case):
 def test_report_over_raw_fragments(spark, case, job):
     folder, _ = case
     assert _rows(getattr(corpus, job)(spark, folder)) == getattr(brute, job)(folder)
+
+
+def test_semantic_domain_rollup(spark, case):
+    folder, cur = case
+    assert _rows(corpus.semantic_domain_rollup(spark, folder)) == brute.semantic_domain_rollup(folder, cur)
