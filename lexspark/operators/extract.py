@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexspark.functions import nested as N
 from lexspark.functions.schema import FORMS, TYPED
@@ -73,18 +74,39 @@ def allomorphs(lex: DataFrame) -> DataFrame:
     return v.select(*KEYS, F.col("ord").cast("int").alias("ord"), f["_lang"].alias("lang"), N.form_text(f).alias("text"))
 
 
+def _each(items: Column, fn, element_type) -> Column:
+    """``fn(item, index)`` for each item; an empty array (of ``element_type``) when ``items`` is NULL."""
+    return F.coalesce(F.transform(items, fn), F.array().cast(T.ArrayType(element_type) if isinstance(element_type, T.DataType) else f"array<{element_type}>"))
+
+
+def _flat_each(items: Column, fn, element_type) -> Column:
+    """The arrays ``fn(item, index)`` concatenated in order; never NULL."""
+    empty = F.array().cast(T.ArrayType(element_type) if isinstance(element_type, T.DataType) else f"array<{element_type}>")
+    return F.coalesce(F.flatten(F.transform(items, lambda x, i: F.coalesce(fn(x, i), empty))), empty)
+
+
 def _owner_items(lex: DataFrame, field: str, alias: str) -> DataFrame:
-    """Direct children named ``field`` of entries and of their senses, with owner keys and ``ord``."""
-    ent = lex.select(
-        *KEYS,
-        F.lit(None).cast("int").alias("sense_ord"),
-        F.lit(None).cast("string").alias("sense_id"),
-        F.posexplode(_e(field)).alias("ord", alias),
-    )
-    sen = senses(lex).select(
-        *KEYS, "sense_ord", "sense_id", F.posexplode(F.col("s")[field]).alias("ord", alias)
-    )
-    return ent.unionByName(sen).withColumn("ord", F.col("ord").cast("int"))
+    """Direct children named ``field`` of entries and of their senses, with owner keys and ``ord``.
+
+    Entry-level and sense-level children are gathered into one array per entry
+    and exploded by a single generator, so the parsed entry is read once.
+    """
+    child = lex.schema["entry"].dataType[field].dataType.elementType
+    item = T.StructType([
+        T.StructField("sense_ord", T.IntegerType()), T.StructField("sense_id", T.StringType()),
+        T.StructField("ord", T.IntegerType()), T.StructField(alias, child),
+    ])
+
+    def owned(sense_ord: Column, sense_id: Column, children: Column) -> Column:
+        return _each(
+            children,
+            lambda x, i: F.struct(sense_ord.alias("sense_ord"), sense_id.alias("sense_id"), i.alias("ord"), x.alias(alias)),
+            item,
+        )
+
+    ent = owned(F.lit(None).cast("int"), F.lit(None).cast("string"), _e(field))
+    sen = _flat_each(_e("sense"), lambda sn, j: owned(j, sn["_id"], sn[field]), item)
+    return lex.select(*KEYS, F.inline(F.concat(ent, sen)))
 
 
 def custom_fields(lex: DataFrame) -> DataFrame:
@@ -291,58 +313,47 @@ def forms_long(lex: DataFrame, element: str | None = None) -> DataFrame:
     """Every text of every form directly inside elements of the chosen kind (all kinds when None).
 
     ``path`` names the elements from the entry down to the matching one, for
-    example ``sense/example/translation``.
+    example ``sense/example/translation``. All element kinds are gathered into
+    one array per entry and exploded by one generator, so the parsed entry is
+    read once whatever the number of kinds.
     """
-    parts = []
+    item = f"struct<element:string,sense_ord:int,path:string,elem_ord:int,forms:{FORMS}>"
+    no_sense = F.lit(None).cast("int")
 
-    def add(df, name, path, items, sense_ord):
-        parts.append(
-            df.select(
-                *KEYS, F.lit(name).alias("element"), sense_ord.alias("sense_ord"), F.lit(path).alias("path"),
-                F.posexplode(items).alias("elem_ord", "el"),
-            ).select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.col("el.form").cast(FORMS).alias("forms"))
+    def kind(name: str, path: str, children: Column, sense_ord: Column) -> Column:
+        return _each(
+            children,
+            lambda x, i: F.struct(
+                F.lit(name).alias("element"), sense_ord.alias("sense_ord"), F.lit(path).alias("path"),
+                i.alias("elem_ord"), x["form"].cast(FORMS).alias("forms"),
+            ),
+            item,
         )
 
-    no_sense = F.lit(None).cast("int")
-    e = lex
-    # Elements directly under the entry.
+    def nested(name: str, path: str, parents: Column, sense_ord: Column) -> Column:
+        return _flat_each(parents, lambda p, _: kind(name, path, p[name], sense_ord), item)
+
+    parts = []
+    # Elements directly under the entry, and fields inside its relations and pronunciations.
     for name in ["lexical-unit", "citation", "note", "field", "variant", "pronunciation"]:
-        add(e, name, name, _e(name), no_sense)
-    rel = lex.select(*KEYS, F.posexplode(_e("relation")).alias("rel_ord", "r"))
-    # Fields inside relations and pronunciations.
-    parts.append(
-        rel.select(*KEYS, F.lit("field").alias("element"), no_sense.alias("sense_ord"), F.lit("relation/field").alias("path"),
-                   F.posexplode("r.field").alias("elem_ord", "el"), "rel_ord")
-        .select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.col("el.form").cast(FORMS).alias("forms"), "rel_ord")
-    )
-    pron = lex.select(*KEYS, F.posexplode(_e("pronunciation")).alias("p_ord", "p"))
-    parts.append(
-        pron.select(*KEYS, F.lit("field").alias("element"), no_sense.alias("sense_ord"), F.lit("pronunciation/field").alias("path"),
-                    F.posexplode("p.field").alias("elem_ord", "el"), "p_ord")
-        .select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.col("el.form").cast(FORMS).alias("forms"), "p_ord")
-    )
-    s = senses(lex)
-    for name in ["definition", "reversal", "note", "field", "example"]:
-        add(s, name, f"sense/{name}", F.col("s")[name], F.col("sense_ord"))
-    ex = s.select(*KEYS, "sense_ord", F.posexplode("s.example").alias("x_ord", "x"))
-    for name in ["translation", "note"]:
-        parts.append(
-            ex.select(*KEYS, F.lit(name).alias("element"), "sense_ord", F.lit(f"sense/example/{name}").alias("path"),
-                      F.posexplode(F.col("x")[name]).alias("elem_ord", "el"), "x_ord")
-            .select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.col("el.form").cast(FORMS).alias("forms"), "x_ord")
-        )
-    srel = s.select(*KEYS, "sense_ord", F.posexplode("s.relation").alias("rel_ord", "r"))
-    parts.append(
-        srel.select(*KEYS, F.lit("field").alias("element"), "sense_ord", F.lit("sense/relation/field").alias("path"),
-                    F.posexplode("r.field").alias("elem_ord", "el"), "rel_ord")
-        .select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.col("el.form").cast(FORMS).alias("forms"), "rel_ord")
-    )
-    out = None
-    for p in parts:
-        if element is not None:
-            p = p.where(F.col("element") == element)
-        p = p.select(*KEYS, "element", "sense_ord", "path", "elem_ord", "forms")
-        out = p if out is None else out.unionByName(p)
+        parts.append((name, kind(name, name, _e(name), no_sense)))
+    parts.append(("field", nested("field", "relation/field", _e("relation"), no_sense)))
+    parts.append(("field", nested("field", "pronunciation/field", _e("pronunciation"), no_sense)))
+
+    # Elements under each sense, and inside its examples and relations.
+    def sense_parts(sn: Column, j: Column) -> Column:
+        wanted = []
+        for name in ["definition", "reversal", "note", "field", "example"]:
+            wanted.append((name, kind(name, f"sense/{name}", sn[name], j)))
+        for name in ["translation", "note"]:
+            wanted.append((name, nested(name, f"sense/example/{name}", sn["example"], j)))
+        wanted.append(("field", nested("field", "sense/relation/field", sn["relation"], j)))
+        chosen = [c for n, c in wanted if element is None or n == element]
+        return F.concat(*chosen) if chosen else F.array().cast(f"array<{item}>")
+
+    chosen = [c for n, c in parts if element is None or n == element]
+    chosen.append(_flat_each(_e("sense"), sense_parts, item))
+    out = lex.select(*KEYS, F.inline(F.concat(*chosen)))
     f = out.select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.posexplode("forms").alias("form_ord", "f"))
     t = f.select(*KEYS, "element", "sense_ord", "path", "elem_ord", "form_ord", F.col("f._lang").alias("lang"),
                  F.posexplode("f.text").alias("text_ord", "text"))
