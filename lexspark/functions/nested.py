@@ -9,10 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexspark.functions.schema import REL_DDL
 
 
+def _array_of(element_type) -> T.DataType | str:
+    return T.ArrayType(element_type) if isinstance(element_type, T.DataType) else f"array<{element_type}>"
+
+
+def each(items: Column, fn, element_type) -> Column:
+    """``fn(item, index)`` for each item; an empty array of ``element_type`` when ``items`` is NULL."""
+    return F.coalesce(F.transform(items, fn), F.array().cast(_array_of(element_type)))
+
+
+def flat_each(items: Column, fn, element_type) -> Column:
+    """The arrays ``fn(item, index)`` concatenated in order; never NULL, so it can go into ``concat``."""
+    empty = F.array().cast(_array_of(element_type))
+    return F.coalesce(F.flatten(F.transform(items, lambda x, i: F.coalesce(fn(x, i), empty))), empty)
+
+
 def empty_str_array() -> Column:
     return F.array().cast("array<string>")
 

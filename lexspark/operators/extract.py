@@ -74,17 +74,6 @@ def allomorphs(lex: DataFrame) -> DataFrame:
     return v.select(*KEYS, F.col("ord").cast("int").alias("ord"), f["_lang"].alias("lang"), N.form_text(f).alias("text"))
 
 
-def _each(items: Column, fn, element_type) -> Column:
-    """``fn(item, index)`` for each item; an empty array (of ``element_type``) when ``items`` is NULL."""
-    return F.coalesce(F.transform(items, fn), F.array().cast(T.ArrayType(element_type) if isinstance(element_type, T.DataType) else f"array<{element_type}>"))
-
-
-def _flat_each(items: Column, fn, element_type) -> Column:
-    """The arrays ``fn(item, index)`` concatenated in order; never NULL."""
-    empty = F.array().cast(T.ArrayType(element_type) if isinstance(element_type, T.DataType) else f"array<{element_type}>")
-    return F.coalesce(F.flatten(F.transform(items, lambda x, i: F.coalesce(fn(x, i), empty))), empty)
-
-
 def _owner_items(lex: DataFrame, field: str, alias: str) -> DataFrame:
     """Direct children named ``field`` of entries and of their senses, with owner keys and ``ord``.
 
@@ -98,14 +87,14 @@ def _owner_items(lex: DataFrame, field: str, alias: str) -> DataFrame:
     ])
 
     def owned(sense_ord: Column, sense_id: Column, children: Column) -> Column:
-        return _each(
+        return N.each(
             children,
             lambda x, i: F.struct(sense_ord.alias("sense_ord"), sense_id.alias("sense_id"), i.alias("ord"), x.alias(alias)),
             item,
         )
 
     ent = owned(F.lit(None).cast("int"), F.lit(None).cast("string"), _e(field))
-    sen = _flat_each(_e("sense"), lambda sn, j: owned(j, sn["_id"], sn[field]), item)
+    sen = N.flat_each(_e("sense"), lambda sn, j: owned(j, sn["_id"], sn[field]), item)
     return lex.select(*KEYS, F.inline(F.concat(ent, sen)))
 
 
@@ -321,7 +310,7 @@ def forms_long(lex: DataFrame, element: str | None = None) -> DataFrame:
     no_sense = F.lit(None).cast("int")
 
     def kind(name: str, path: str, children: Column, sense_ord: Column) -> Column:
-        return _each(
+        return N.each(
             children,
             lambda x, i: F.struct(
                 F.lit(name).alias("element"), sense_ord.alias("sense_ord"), F.lit(path).alias("path"),
@@ -331,7 +320,7 @@ def forms_long(lex: DataFrame, element: str | None = None) -> DataFrame:
         )
 
     def nested(name: str, path: str, parents: Column, sense_ord: Column) -> Column:
-        return _flat_each(parents, lambda p, _: kind(name, path, p[name], sense_ord), item)
+        return N.flat_each(parents, lambda p, _: kind(name, path, p[name], sense_ord), item)
 
     parts = []
     # Elements directly under the entry, and fields inside its relations and pronunciations.
@@ -352,7 +341,7 @@ def forms_long(lex: DataFrame, element: str | None = None) -> DataFrame:
         return F.concat(*chosen) if chosen else F.array().cast(f"array<{item}>")
 
     chosen = [c for n, c in parts if element is None or n == element]
-    chosen.append(_flat_each(_e("sense"), sense_parts, item))
+    chosen.append(N.flat_each(_e("sense"), sense_parts, item))
     out = lex.select(*KEYS, F.inline(F.concat(*chosen)))
     f = out.select(*KEYS, "element", "sense_ord", "path", "elem_ord", F.posexplode("forms").alias("form_ord", "f"))
     t = f.select(*KEYS, "element", "sense_ord", "path", "elem_ord", "form_ord", F.col("f._lang").alias("lang"),

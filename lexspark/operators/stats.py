@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.functions import nested as N
+
 from lexspark.functions.dates import has_time_part, iso_instant
 from lexspark.functions.text import collapse_lower, nfc, nfc_casefold
 from lexspark.operators.extract import KEYS
@@ -243,28 +245,34 @@ USAGE_RANGES = [
 
 
 def used_range_values(lex: DataFrame) -> DataFrame:
-    """``range_id, value_id`` pairs used anywhere by current entries."""
+    """``range_id, value_id`` pairs used anywhere by current entries.
+
+    Every use is gathered into one array per entry and exploded once; the
+    distinct pairs come from one aggregation combined map-side, so a value
+    used by a large share of the corpus costs one row per task.
+    """
+    pair = "struct<range_id:string,value_id:string>"
     e = F.col("entry")
-    sense_items = lex.select(F.explode(e["sense"]).alias("s"))
-    parts = [
-        lex.select(F.lit("morph-type").alias("range_id"), F.explode(F.filter(e["trait"], lambda t: t["_name"] == "morph-type")).alias("t"))
-        .select("range_id", F.col("t._value").alias("value_id")),
-        sense_items.select(F.lit("grammatical-info").alias("range_id"), F.col("s")["grammatical-info"].alias("g"))
-        .select("range_id", F.get(F.col("g"), 0)["_value"].alias("value_id")),
-        sense_items.select(F.explode("s.trait").alias("t")).where(F.col("t._name").isin("semantic-domain-ddp4", "usage-type"))
-        .select(F.col("t._name").alias("range_id"), F.col("t._value").alias("value_id")),
-        lex.select(F.explode(e["note"]).alias("n")).select(F.lit("note-type").alias("range_id"), F.col("n._type").alias("value_id")),
-        sense_items.select(F.explode("s.note").alias("n")).select(F.lit("note-type").alias("range_id"), F.col("n._type").alias("value_id")),
-    ]
-    rels = lex.select(F.explode(e["relation"]).alias("r")).unionByName(sense_items.select(F.explode("s.relation").alias("r")))
-    parts.append(
-        rels.select(F.explode("r.trait").alias("t")).where(F.col("t._name").isin("variant-type", "complex-form-type"))
-        .select(F.col("t._name").alias("range_id"), F.col("t._value").alias("value_id"))
-    )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value_id").isNotNull()).distinct()
+
+    def traits(ts: Column, names: list[str]) -> Column:
+        kept = F.filter(ts, lambda t: t["_name"].isin(names))
+        return N.each(kept, lambda t, _: F.struct(t["_name"].alias("range_id"), t["_value"].alias("value_id")), pair)
+
+    def notes(ns: Column) -> Column:
+        return N.each(ns, lambda n, _: F.struct(F.lit("note-type").alias("range_id"), n["_type"].alias("value_id")), pair)
+
+    def relation_traits(rels: Column) -> Column:
+        return N.flat_each(rels, lambda r, _: traits(r["trait"], ["variant-type", "complex-form-type"]), pair)
+
+    def sense_uses(s: Column, _) -> Column:
+        pos = F.array(F.struct(F.lit("grammatical-info").alias("range_id"), F.get(s["grammatical-info"], 0)["_value"].alias("value_id")))
+        return F.concat(pos, traits(s["trait"], ["semantic-domain-ddp4", "usage-type"]), notes(s["note"]), relation_traits(s["relation"]))
+
+    uses = F.concat(
+        traits(e["trait"], ["morph-type"]), notes(e["note"]), relation_traits(e["relation"]),
+        N.flat_each(e["sense"], sense_uses, pair),
+    )
+    return lex.select(F.inline(uses)).where(F.col("value_id").isNotNull()).distinct()
 
 
 def unused_range_values(range_values: DataFrame, lex: DataFrame) -> DataFrame:

@@ -839,3 +839,32 @@ def semantic_domain_rollup(folder, cur, range_id="semantic-domain-ddp4"):
             total[(lex, a)] = total.get((lex, a), 0) + 1
             ents.setdefault((lex, a), set()).add(eid)
     return {(k[0], k[1], labels.get(k[1]), direct.get(k, 0), n, len(ents[k])) for k, n in total.items()}
+
+
+def unused_range_values(folder, cur):
+    used = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for t in e.findall("trait"):
+            if t.get("name") == "morph-type":
+                used.add(("morph-type", t.get("value")))
+        owners_ = [e] + e.findall("sense")
+        for o in owners_:
+            for n in o.findall("note"):
+                used.add(("note-type", n.get("type")))
+            for r in o.findall("relation"):
+                for t in r.findall("trait"):
+                    if t.get("name") in ("variant-type", "complex-form-type"):
+                        used.add((t.get("name"), t.get("value")))
+        for s in e.findall("sense"):
+            g = s.find("grammatical-info")
+            if g is not None:
+                used.add(("grammatical-info", g.get("value")))
+            for t in s.findall("trait"):
+                if t.get("name") in ("semantic-domain-ddp4", "usage-type"):
+                    used.add((t.get("name"), t.get("value")))
+    ranges = {"morph-type", "grammatical-info", "variant-type", "complex-form-type", "semantic-domain-ddp4", "usage-type", "note-type"}
+    return {
+        (r["range_id"], r["value_id"], r["label_en"])
+        for r in load(folder, "range_values")
+        if r["range_id"] in ranges and (r["range_id"], r["value_id"]) not in used
+    }

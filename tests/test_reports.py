@@ -43,3 +43,8 @@ def test_report_over_raw_fragments(spark, case, job):
 def test_semantic_domain_rollup(spark, case):
     folder, cur = case
     assert _rows(corpus.semantic_domain_rollup(spark, folder)) == brute.semantic_domain_rollup(folder, cur)
+
+
+def test_unused_range_values(spark, case):
+    folder, cur = case
+    assert _rows(corpus.unused_range_values(spark, folder)) == brute.unused_range_values(folder, cur)
