@@ -319,29 +319,39 @@ def check_domains(lex: DataFrame, files: DataFrame, range_values: DataFrame) ->
     return found.select(*AUDIT_COLUMNS[:2], "sense_id", "rule", detail.alias("detail"))
 
 
+def known_ids(lex: DataFrame) -> DataFrame:
+    """``lexicon_id, ref``: every current entry id and sense id, from one generator over each entry."""
+    ids = F.concat(F.array(F.col("entry_id")), N.each(F.col("entry.sense"), lambda s, _: s["_id"], "string"))
+    return lex.select("lexicon_id", F.explode(ids).alias("ref")).where(F.col("ref").isNotNull()).distinct()
+
+
 def check_references(lex: DataFrame, relations: DataFrame, listed_senses: DataFrame | None = None, sense_rows: DataFrame | None = None) -> DataFrame:
     """Self references, refs with no target, empty refs and listed senses with no sense row.
 
-    ``listed_senses`` (``lexicon_id, entry_id, sense_id``) and ``sense_rows``
-    (``lexicon_id, sense_id``) come from the spreadsheet tables, when given.
+    Each relation is classified in one left join against the known ids. An
+    empty ref joins on a key of its own (a NUL character and the relation's
+    position, which no id contains), so empty refs spread over the partitions
+    and never match. ``listed_senses`` (``lexicon_id, entry_id, sense_id``)
+    and ``sense_rows`` (``lexicon_id, sense_id``) come from the spreadsheet
+    tables, when given.
     """
-    rel = relations.select(*KEYS, "sense_id", "sense_ord", "ref")
-    self_ref = rel.where(F.col("sense_ord").isNull() & (F.col("ref") == F.col("entry_id"))).select(
-        *KEYS, "sense_id", F.lit("self_reference").alias("rule"), F.concat(F.lit("ref "), F.col("ref")).alias("detail")
-    )
-    empty = rel.where(F.col("ref").isNull()).select(
-        *KEYS, "sense_id", F.lit("empty_ref").alias("rule"), F.lit("ref empty or absent").alias("detail")
+    rel = relations.select(*KEYS, "sense_id", "sense_ord", "ord", "ref")
+    own_key = F.concat_ws("\u0000", F.lit(""), F.col("entry_id"), F.coalesce(F.col("sense_ord").cast("string"), F.lit("")), F.col("ord").cast("string"))
+    keyed = rel.withColumn("_key", F.coalesce(F.col("ref"), own_key))
+    ids = known_ids(lex).select("lexicon_id", F.col("ref").alias("_key"), F.lit(True).alias("_hit"))
+    j = keyed.join(ids, ["lexicon_id", "_key"], "left")
+    rule = (
+        F.when(F.col("ref").isNull(), F.lit("empty_ref"))
+        .when(F.col("sense_ord").isNull() & (F.col("ref") == F.col("entry_id")), F.lit("self_reference"))
+        .when(F.col("_hit").isNull(), F.lit("missing_target"))
     )
-    ids = lex.select("lexicon_id", F.col("entry_id").alias("ref")).unionByName(
-        lex.select("lexicon_id", F.explode(F.transform(F.col("entry.sense"), lambda s: s["_id"])).alias("ref"))
-    ).where(F.col("ref").isNotNull()).distinct()
-    missing = rel.where(F.col("ref").isNotNull()).join(ids, ["lexicon_id", "ref"], "left_anti").select(
-        *KEYS, "sense_id", F.lit("missing_target").alias("rule"), F.concat(F.lit("ref "), F.col("ref")).alias("detail")
-    )
-    out = self_ref.unionByName(empty).unionByName(missing)
+    detail = F.when(F.col("ref").isNull(), F.lit("ref empty or absent")).otherwise(F.concat(F.lit("ref "), F.col("ref")))
+    out = j.select(*KEYS, "sense_id", rule.alias("rule"), detail.alias("detail")).where(F.col("rule").isNotNull())
     if listed_senses is not None and sense_rows is not None:
         gone = listed_senses.join(sense_rows.select("lexicon_id", "sense_id").distinct(), ["lexicon_id", "sense_id"], "left_anti").select(
             *KEYS, "sense_id", F.lit("missing_sense").alias("rule"), F.concat(F.lit("listed sense "), F.col("sense_id"), F.lit(" has no row")).alias("detail")
         )
         out = out.unionByName(gone)
     return out
+
+
