@@ -151,13 +151,11 @@ def sense_backlinks(spark: SparkSession, folder: str) -> DataFrame:
 
 def headword_variant_summary(spark: SparkSession, folder: str) -> DataFrame:
     """For each headword, which entries are its variants or are built from it."""
-    lex = current_lex(spark, folder)
-    return L.headword_variant_summary(lex, X.headwords(lex))
+    return L.headword_variant_summary(current_lex(spark, folder))
 
 
 def most_cited_entries(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    lex = current_lex(spark, folder)
-    return L.most_cited_entries(lex, X.headwords(lex), k)
+    return L.most_cited_entries(current_lex(spark, folder), k)
 
 
 def variants_of(spark: SparkSession, folder: str, lexicon_id: str | None = None, target_id: str | None = None) -> DataFrame:
