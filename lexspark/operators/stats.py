@@ -51,23 +51,20 @@ def lexicon_stats(files: DataFrame, status: DataFrame, lex: DataFrame) -> DataFr
 
 
 def gloss_language_coverage(senses: DataFrame, glosses: DataFrame) -> DataFrame:
-    """Share of each lexicon's senses with a non-empty gloss in each language."""
+    """Share of each lexicon's senses with a non-empty gloss in each language.
+
+    One pass over the glosses gives, per sense and language, whether any of
+    its glosses has text; languages whose glosses are all empty stay with 0.
+    A gloss without a language attribute has no language to count under.
+    """
     total = senses.groupBy("lexicon_id").agg(F.count(F.lit(1)).alias("total_senses"))
-    have = (
-        glosses.where(F.col("text") != "")
-        .select("lexicon_id", "entry_id", "sense_ord", "lang")
-        .distinct()
-        .groupBy("lexicon_id", "lang")
-        .agg(F.count(F.lit(1)).alias("n_senses"))
-    )
-    langs = glosses.select("lexicon_id", "lang").distinct()
-    return (
-        langs.join(have, ["lexicon_id", "lang"], "left")
-        .join(total, "lexicon_id", "left")
-        .select(
-            "lexicon_id", "lang", _zero("n_senses"), _zero("total_senses"),
-            (F.coalesce(F.col("n_senses"), F.lit(0)) / F.col("total_senses")).cast("double").alias("share"),
-        )
+    per_sense = glosses.where(F.col("lang").isNotNull()).groupBy("lexicon_id", "entry_id", "sense_ord", "lang").agg(
+        F.max((F.col("text") != "").cast("int")).alias("has")
+    )
+    have = per_sense.groupBy("lexicon_id", "lang").agg(F.sum("has").alias("n_senses"))
+    return have.join(total, "lexicon_id", "left").select(
+        "lexicon_id", "lang", _zero("n_senses"), _zero("total_senses"),
+        (F.coalesce(F.col("n_senses"), F.lit(0)) / F.col("total_senses")).cast("double").alias("share"),
     )
 
 
@@ -89,15 +86,14 @@ def semantic_domain_counts(sense_traits: DataFrame) -> DataFrame:
 
 
 def target_kinds(lex: DataFrame) -> DataFrame:
-    """``lexicon_id, id, is_entry, is_sense`` over all entry and sense ids of current entries."""
-    ids = lex.select("lexicon_id", F.col("entry_id").alias("id"), F.lit(True).alias("is_entry"), F.lit(False).alias("is_sense"))
-    sids = lex.select(
-        "lexicon_id", F.explode(F.transform(F.col("entry.sense"), lambda s: s["_id"])).alias("id"),
-        F.lit(False).alias("is_entry"), F.lit(True).alias("is_sense"),
-    ).where(F.col("id").isNotNull())
-    return ids.unionByName(sids).groupBy("lexicon_id", "id").agg(
-        F.max("is_entry").alias("is_entry"), F.max("is_sense").alias("is_sense")
-    )
+    """``lexicon_id, id, is_entry, is_sense`` over all entry and sense ids of current entries (one generator)."""
+    kind = "struct<id:string,is_entry:boolean,is_sense:boolean>"
+    own = F.array(F.struct(F.col("entry_id").alias("id"), F.lit(True).alias("is_entry"), F.lit(False).alias("is_sense")))
+    sense_ids = N.each(
+        F.col("entry.sense"), lambda sn, _: F.struct(sn["_id"].alias("id"), F.lit(False).alias("is_entry"), F.lit(True).alias("is_sense")), kind
+    )
+    ids = lex.select("lexicon_id", F.inline(F.concat(own, sense_ids))).where(F.col("id").isNotNull())
+    return ids.groupBy("lexicon_id", "id").agg(F.max("is_entry").alias("is_entry"), F.max("is_sense").alias("is_sense"))
 
 
 def relation_type_counts(relations: DataFrame, lex: DataFrame) -> DataFrame:
