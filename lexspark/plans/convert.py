@@ -186,28 +186,42 @@ def flatten_markup_report(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lift_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse every raw fragment, write the nested entry table and a quarantine, and return each row's status.
 
-    Work is tracked per export file: a file's output partition is overwritten
+    Work is tracked per export file: a file's output partitions are overwritten
     as a whole and the file id is then added to a manifest, so a rerun after a
     stop skips finished files and redoes an interrupted one exactly once.
+    Outputs under ``out``: ``entries`` (well-formed fragments, parsed, with
+    their source file), ``quarantine`` (malformed fragments with their raw
+    text) and ``status`` (every fragment's status), each partitioned by
+    ``file_id``. The fragment heads are parsed once and kept for the three
+    writes (recomputed from the input if an executor is lost). Returns the
+    ``status`` table, which after a resumed run covers every file.
     """
+    from pyspark import StorageLevel
+    from pyspark.sql.utils import AnalysisException
+
     from lexspark.sources.lift import fragment_heads, parse_entries
 
     out = job_dir(spark, "ingest_lift_corpus", out)
     records = T.lift_records(spark, folder)
     manifest = f"{out}/_done_files"
     try:
-        done = spark.read.parquet(manifest)
-        todo = records.join(done, "file_id", "left_anti")
-    except Exception:
+        todo = records.join(spark.read.parquet(manifest), "file_id", "left_anti")
+    except AnalysisException:
         todo = records
-    heads = fragment_heads(todo.select("record_id", "file_id", "lexicon_id", "source_file", "byte_offset", "xml", "ingested_at"))
+    heads = fragment_heads(
+        todo.select("record_id", "file_id", "lexicon_id", "source_file", "byte_offset", "xml", "ingested_at")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    dynamic = {"partitionOverwriteMode": "dynamic"}
     ok = parse_entries(heads.where(F.col("status") == "ok")).select(
         "file_id", "record_id", "lexicon_id", "source_file", "byte_offset", "ingested_at", F.col("entry").dropFields("_corrupt_record").alias("entry")
     )
-    dynamic = {"partitionOverwriteMode": "dynamic"}
     ok.write.mode("overwrite").options(**dynamic).partitionBy("file_id").parquet(f"{out}/entries")
     heads.where(F.col("status") == "corrupt").select("record_id", "file_id", "lexicon_id", "source_file", "byte_offset", "xml").write.mode(
         "overwrite"
     ).options(**dynamic).partitionBy("file_id").parquet(f"{out}/quarantine")
+    heads.select("record_id", "file_id", "lexicon_id", "entry_id", "status").write.mode("overwrite").options(**dynamic).partitionBy(
+        "file_id"
+    ).parquet(f"{out}/status")
     todo.select("file_id").distinct().write.mode("append").parquet(manifest)
-    return C.ingest_status(records)
+    heads.unpersist()
+    return spark.read.parquet(f"{out}/status").select("record_id", "lexicon_id", "entry_id", "status")

@@ -94,8 +94,11 @@ def test_ingest_writes_entries_and_quarantine_and_resumes(spark, small, scratch)
     n_bad = status.where("status = 'corrupt'").count()
     assert spark.read.parquet(os.path.join(out, "entries")).count() == n_ok
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == n_bad
-    convert.ingest_lift_corpus(spark, small, out)
+    again = convert.ingest_lift_corpus(spark, small, out)
     assert spark.read.parquet(os.path.join(out, "entries")).count() == n_ok
+    want = {tuple(r) for r in corpus.ingest_status(spark, small).collect()}
+    assert {tuple(r) for r in status.collect()} == want
+    assert {tuple(r) for r in again.collect()} == want
 
 
 def test_csv_rows_carry_the_entries_table_values(spark, odd, scratch):
