@@ -868,3 +868,136 @@ def unused_range_values(folder, cur):
         for r in load(folder, "range_values")
         if r["range_id"] in ranges and (r["range_id"], r["value_id"]) not in used
     }
+
+
+def date_anomalies(cur):
+    """{(lexicon_id, entry_id, issue)}; details are free text and left out."""
+    out = set()
+    for (lex, eid), (_, e, _, _) in cur.items():
+        c, m = e.get("dateCreated"), e.get("dateModified")
+        pc, pm = c not in (None, ""), m not in (None, "")
+        ic, im = (iso(c) if pc else None), (iso(m) if pm else None)
+        if not pc:
+            out.add((lex, eid, "missing_created"))
+        if not pm:
+            out.add((lex, eid, "missing_modified"))
+        if (pc and ic is None) or (pm and im is None):
+            out.add((lex, eid, "unparsable"))
+        if (pc and ic is not None and len(c.strip()) == 10) or (pm and im is not None and len(m.strip()) == 10):
+            out.add((lex, eid, "date_only"))
+        if ic is not None and im is not None and im < ic:
+            out.add((lex, eid, "modified_before_created"))
+    return out
+
+
+def entry_version_history(folder):
+    """{(lexicon_id, entry_id, version_no, record_id, date_modified, exported_at, is_current)}."""
+    files = {f["file_id"]: f for f in load(folder, "lift_files")}
+    groups = {}
+    for r in load(folder, "lift_records"):
+        e = parse(r["xml"])
+        if e is None or not e.get("id"):
+            continue
+        key = (r["lexicon_id"], e.get("id"))
+        reps = groups.setdefault(key, {})
+        if r["xml"] not in reps or r["record_id"] < reps[r["xml"]][0]["record_id"]:
+            reps[r["xml"]] = (r, e)
+    out = set()
+    for (lex, eid), reps in groups.items():
+        ranked = []
+        for r, e in reps.values():
+            inst = iso(e.get("dateModified") if e.get("dateModified") is not None else e.get("dateCreated"))
+            f = files.get(r["file_id"])
+            exp = f["exported_at"] if f else None
+            rank = ((inst is not None, inst.timestamp() if inst else 0), (exp is not None, exp.timestamp() if exp else 0), r["byte_offset"], r["record_id"])
+            ranked.append((rank, r, e, exp))
+        ranked.sort(key=lambda x: x[0])
+        for i, (_, r, e, exp) in enumerate(ranked, start=1):
+            exp_n = exp.astimezone(dt.timezone.utc).replace(tzinfo=None) if exp is not None else None
+            out.add((lex, eid, i, r["record_id"], e.get("dateModified"), exp_n, i == len(ranked)))
+    return out
+
+
+def sheet_vs_xml_diff(folder, cur):
+    sheet_lexicons = {r["lexicon_id"] for r in load(folder, "entry_sheet")}
+    xml = {(r[0], r[1]): r for r in entries_table(cur) if r[0] in sheet_lexicons}
+    sheet = chosen_sheet_entries(folder)
+    names = ["headword", "morph_type", "pronunciation", "note", "other_forms", "sense", "date_modified"]
+    out = set()
+    for k in set(xml) | set(sheet):
+        if k not in xml:
+            out.add((k[0], k[1], "only_sheet", ()))
+            continue
+        if k not in sheet:
+            out.add((k[0], k[1], "only_xml", ()))
+            continue
+        x, s = xml[k], sheet[k]
+        xv = dict(zip(names, [x[2], x[3], x[4], x[7], x[6], x[8], x[10]]))
+        sv = dict(
+            headword=s["headword"], morph_type=s["morph_type"], pronunciation=s["pronunciation"], note=freeze(s["note"]),
+            other_forms=freeze(s["other_forms"]), sense=tuple(s["sense"]) if s["sense"] is not None else None,
+            date_modified=s["date_modified"],
+        )
+        changed = tuple(n for n in names if xv[n] != sv[n])
+        if changed:
+            out.add((k[0], k[1], "changed", changed))
+    return out
+
+
+def nullify_empty(folder):
+    def nul(v):
+        return None if v == "" or v == {} or v == [] else v
+
+    out = set()
+    for r in sheet_entries(folder).values():
+        out.add((
+            r["sheet_row_id"], nul(r["headword"]), nul(r["entry_id"]), nul(r["morph_type"]), nul(r["pronunciation"]),
+            freeze(nul(r["other_forms"])), freeze(nul(r["note"])), tuple(r["sense"]) if nul(r["sense"]) is not None else None,
+            nul(r["date"]), nul(r["date_modified"]),
+        ))
+    return out
+
+
+def legacy_cells(folder, table, cells):
+    """{sheet_row_id: {cell: python value as JSON would hold it}} for legacy rows."""
+    import ast
+
+    def plain(v):
+        if isinstance(v, (tuple, list)):
+            return [plain(x) for x in v]
+        if isinstance(v, dict):
+            return {k: plain(x) for k, x in v.items()}
+        return v
+
+    out = {}
+    for r in load(folder, table):
+        if "legacy" not in r["sheet_file"]:
+            continue
+        row = {}
+        for c in cells:
+            v = r[c]
+            x = None if v is None or v.strip() == "" else ast.literal_eval(v.strip())
+            if c == "variant_of" and isinstance(x, dict):
+                x = {
+                    k: {
+                        "type": rel.get("type"),
+                        "traits": {n: [str(y) for y in val] if isinstance(val, (tuple, list)) else [str(val)] for n, val in rel.items() if n not in ("type", "summary")},
+                        "summary": rel.get("summary"),
+                    }
+                    for k, rel in x.items()
+                }
+            row[c] = plain(x)
+        out[r["sheet_row_id"]] = row
+    return out
+
+
+def nest_senses(folder):
+    out = set()
+    for (lex, eid), recs in attach_senses(folder).items():
+        for i, s in enumerate(recs or []):
+            def pairs(m):
+                return None if m is None else tuple(sorted(m.items()))
+
+            notes = None if s["note"] is None else tuple((_note_type(k, s["note"]), s["note"][k]) for k in sorted(s["note"]))
+            out.add((lex, eid, i, s["sense_id"], s["pos"], pairs(s["gloss"]), pairs(s["def"]), pairs(s["reverse"]), notes))
+    return out

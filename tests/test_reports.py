@@ -48,3 +48,18 @@ def test_semantic_domain_rollup(spark, case):
 def test_unused_range_values(spark, case):
     folder, cur = case
     assert _rows(corpus.unused_range_values(spark, folder)) == brute.unused_range_values(folder, cur)
+
+
+def test_date_anomalies(spark, case):
+    folder, cur = case
+    got = {(r.lexicon_id, r.entry_id, r.issue) for r in corpus.date_anomalies(spark, folder).collect()}
+    assert got == brute.date_anomalies(cur)
+
+
+def test_entry_version_history(spark, case):
+    folder, _ = case
+    got = set()
+    for r in corpus.entry_version_history(spark, folder).collect():
+        exp = r.exported_at.replace(tzinfo=None) if r.exported_at is not None else None
+        got.add((r.lexicon_id, r.entry_id, r.version_no, r.record_id, r.date_modified, exp, r.is_current))
+    assert got == brute.entry_version_history(folder)

@@ -76,3 +76,46 @@ def test_nest_custom_fields(spark, folder):
 def test_merge_sheet_edits(spark, folder, scratch):
     got = {tuple(r) for r in sheets.merge_sheet_edits(spark, folder, scratch).collect()}
     assert got == brute.merge_sheet_edits(folder, brute.current(folder))
+
+
+def test_sheet_vs_xml_diff(spark, folder):
+    got = {(r.lexicon_id, r.entry_id, r.status, tuple(r.changed)) for r in sheets.sheet_vs_xml_diff(spark, folder).collect()}
+    assert got == brute.sheet_vs_xml_diff(folder, brute.current(folder))
+
+
+def test_nullify_empty(spark, folder):
+    got = {
+        (r.sheet_row_id, r.headword, r.entry_id, r.morph_type, r.pronunciation, _freeze(r.other_forms), _freeze(r.note),
+         tuple(r.sense) if r.sense is not None else None, r.date, r.date_modified)
+        for r in sheets.nullify_empty(spark, folder).collect()
+    }
+    assert got == brute.nullify_empty(folder)
+
+
+def test_migrate_legacy_sheets(spark, folder, scratch):
+    import json
+
+    cells = ["variant_of", "other_forms", "note", "sense"]
+    got = {
+        r.sheet_row_id: {c: (json.loads(r[c]) if r[c] is not None else None) for c in cells}
+        for r in sheets.migrate_legacy_sheets(spark, folder, scratch).collect()
+    }
+    assert got == brute.legacy_cells(folder, "entry_sheet", cells)
+    sense_cells = ["gloss", "def", "reverse", "note"]
+    senses = {
+        r.sheet_row_id: {c: (json.loads(r[c]) if r[c] is not None else None) for c in sense_cells}
+        for r in spark.read.parquet(f"{scratch}/senses").collect()
+    }
+    assert senses == brute.legacy_cells(folder, "sense_sheet", sense_cells)
+
+
+def test_nest_senses(spark, folder):
+    def pairs(a):
+        return None if a is None else tuple((x.lang, x.text) for x in a)
+
+    got = {
+        (r.lexicon_id, r.entry_id, r.sense_ord, r.sense_id, r.pos, pairs(r.gloss), pairs(r.definition), pairs(r.reversal),
+         None if r.notes is None else tuple((n.type, n.text) for n in r.notes))
+        for r in sheets.nest_senses(spark, folder).collect()
+    }
+    assert got == brute.nest_senses(folder)
