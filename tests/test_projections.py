@@ -84,3 +84,15 @@ def test_most_cited_entries(spark, case):
     folder, cur = case
     got = {tuple(r) for r in corpus.most_cited_entries(spark, folder).collect()}
     assert got == brute.most_cited_entries(cur)
+
+
+def test_variants_of_matches_exact_keys_in_one_lexicon(spark, case):
+    folder, cur = case
+    edges = {}
+    for (lex, eid), (_, e, _, _) in cur.items():
+        for k, v in (brute.variant_map(e) or {}).items():
+            edges.setdefault((lex, k), {})[eid] = v
+    lex, target = sorted(edges, key=lambda k: (-len(edges[k]), k[0].encode("utf-8"), k[1].encode("utf-8")))[0]
+    got = {(r.lexicon_id, r.entry_id, _payload(r.relation.asDict())) for r in corpus.variants_of(spark, folder, lex, target).collect()}
+    assert got == {(lex, src, v) for src, v in edges[(lex, target)].items()}
+    assert corpus.variants_of(spark, folder, lex, target.upper() + "́").count() == 0
