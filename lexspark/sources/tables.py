@@ -22,8 +22,14 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     retried task sees the same rows) spreads the work; a table that already
     arrives in enough splits, as any large table does, is left untouched.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) cannot
+        # report split counts; the input is then used as it is read.
+        return df
+    if have >= want:
         return df
     return df.repartition(want, key)
 
