@@ -355,3 +355,34 @@ def check_references(lex: DataFrame, relations: DataFrame, listed_senses: DataFr
     return out
 
 
+
+
+SYMMETRIC_TYPES = ["Compare", "synonym"]
+
+
+def missing_reciprocals(lex: DataFrame, relations: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """Relations of a symmetric type whose target does not point back with the same type.
+
+    An endpoint is the owner's id (the sense id for a sense-level relation,
+    else the entry id). Each relation is keyed by its lexicon, type and
+    unordered pair of endpoints; one aggregation per key shows whether both
+    directions exist. A key is specific to two ids, so no key can gather a
+    large share of the corpus. Only refs that resolve to a current entry or
+    sense are reported; dangling and self refs are left to ``check_references``.
+    """
+    types = SYMMETRIC_TYPES if types is None else types
+    r = relations.where(F.col("type").isin(types) & F.col("ref").isNotNull()).select(
+        *KEYS, "sense_ord", "sense_id", "ord", "type", "ref",
+        F.coalesce(F.col("sense_id"), F.col("entry_id")).alias("owner"),
+    ).where(F.col("owner") != F.col("ref"))
+    pair = [F.least("owner", "ref").alias("a"), F.greatest("owner", "ref").alias("b")]
+    g = r.groupBy("lexicon_id", "type", *pair).agg(
+        F.max((F.col("owner") < F.col("ref")).cast("int")).alias("fwd"),
+        F.max((F.col("owner") > F.col("ref")).cast("int")).alias("back"),
+        F.collect_list(F.struct(*KEYS[1:], "sense_ord", "sense_id", "ord", "ref")).alias("rels"),
+    )
+    lonely = g.where((F.col("fwd") + F.col("back")) < 2).select("lexicon_id", "type", F.explode("rels").alias("r"))
+    out = lonely.select("lexicon_id", F.col("r.entry_id").alias("entry_id"), "r.sense_ord", "r.sense_id", "r.ord", "type", "r.ref")
+    return out.join(known_ids(lex), ["lexicon_id", "ref"], "left_semi").select(
+        *KEYS, "sense_ord", "sense_id", "ord", "type", "ref"
+    )

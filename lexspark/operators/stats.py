@@ -371,28 +371,40 @@ def range_ancestors(range_values: DataFrame, range_id: str) -> DataFrame:
     return closure(edges).select(F.col("entry_id").alias("value"), F.col("ancestor_id").alias("ancestor"))
 
 
-def domain_rollup(sense_traits: DataFrame, range_values: DataFrame, range_id: str = "semantic-domain-ddp4") -> DataFrame:
-    """Senses and entries per lexicon under each semantic domain, sub-domains included.
-
-    A sense filed under ``1.1`` also counts under ``1``; a sense counts once
-    per domain however many of its traits fall under it. The ancestor table
-    has one row per (domain, ancestor) pair of the range, a size fixed by the
-    curated range list, so the planner can broadcast it into the join.
+def range_rollup(uses: DataFrame, range_values: DataFrame, range_id: str) -> DataFrame:
+    """Senses and entries per lexicon under each value of a hierarchical range, sub-values included.
+
+    ``uses``: ``lexicon_id, entry_id, sense_ord, value``, one row per value a
+    sense carries. A sense counts once per value however many of its uses fall
+    under it. The ancestor table has one row per (value, ancestor) pair of the
+    range, a size fixed by the curated range list, so the planner can
+    broadcast it into the join. Returns ``lexicon_id, value, label_en,
+    n_senses_direct, n_senses_total, n_entries_total``.
     """
-    st = sense_traits.where(F.col("name") == range_id).select(
-        *KEYS, "sense_ord", F.col("value").alias("domain")
-    ).where(F.col("domain").isNotNull()).distinct()
+    st = uses.where(F.col("value").isNotNull()).select(*KEYS, "sense_ord", "value").distinct()
     up = range_ancestors(range_values, range_id)
-    up = st.select(F.col("domain").alias("value"), F.col("domain").alias("ancestor")).distinct().unionByName(up)
-    placed = st.join(up, st["domain"] == up["value"]).select(*KEYS, "sense_ord", F.col("ancestor").alias("domain")).distinct()
-    total = placed.groupBy("lexicon_id", "domain").agg(
+    up = st.select("value", F.col("value").alias("ancestor")).distinct().unionByName(up)
+    placed = st.join(up, "value").select(*KEYS, "sense_ord", F.col("ancestor").alias("value")).distinct()
+    total = placed.groupBy("lexicon_id", "value").agg(
         F.count(F.lit(1)).alias("n_senses_total"), F.count_distinct("entry_id").alias("n_entries_total")
     )
-    direct = st.groupBy("lexicon_id", "domain").agg(F.count(F.lit(1)).alias("n_senses_direct"))
-    labels = range_values.where(F.col("range_id") == range_id).groupBy(F.col("value_id").alias("domain")).agg(F.max("label_en").alias("label_en"))
-    return total.join(direct, ["lexicon_id", "domain"], "left").join(labels, "domain", "left").select(
-        "lexicon_id", "domain", "label_en",
+    direct = st.groupBy("lexicon_id", "value").agg(F.count(F.lit(1)).alias("n_senses_direct"))
+    labels = range_values.where(F.col("range_id") == range_id).groupBy(F.col("value_id").alias("value")).agg(F.max("label_en").alias("label_en"))
+    return total.join(direct, ["lexicon_id", "value"], "left").join(labels, "value", "left").select(
+        "lexicon_id", "value", "label_en",
         F.coalesce(F.col("n_senses_direct"), F.lit(0)).cast("bigint").alias("n_senses_direct"),
         F.col("n_senses_total").cast("bigint").alias("n_senses_total"),
         F.col("n_entries_total").cast("bigint").alias("n_entries_total"),
     )
+
+
+def domain_rollup(sense_traits: DataFrame, range_values: DataFrame, range_id: str = "semantic-domain-ddp4") -> DataFrame:
+    """Senses and entries per lexicon under each semantic domain, sub-domains included (``1.1`` also counts under ``1``)."""
+    uses = sense_traits.where(F.col("name") == range_id).select(*KEYS, "sense_ord", "value")
+    return range_rollup(uses, range_values, range_id).withColumnRenamed("value", "domain")
+
+
+def pos_rollup(parts_of_speech: DataFrame, range_values: DataFrame) -> DataFrame:
+    """Senses and entries per lexicon under each part of speech, subclasses included (Transitive verb also counts under Verb)."""
+    uses = parts_of_speech.select(*KEYS, "sense_ord", F.col("pos").alias("value"))
+    return range_rollup(uses, range_values, "grammatical-info").withColumnRenamed("value", "pos")

@@ -206,6 +206,17 @@ def semantic_domain_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return S.domain_rollup(X.sense_traits(current_lex(spark, folder)), T.range_values(spark, folder))
 
 
+def pos_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Senses and entries per lexicon under each part of speech, counting subclasses into their parent class."""
+    return S.pos_rollup(X.parts_of_speech(current_lex(spark, folder)), T.range_values(spark, folder))
+
+
+def relation_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Symmetric relations (Compare, synonym) whose target does not point back."""
+    lex = current_lex(spark, folder)
+    return Q.missing_reciprocals(lex, X.relations(lex))
+
+
 def relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     lex = current_lex(spark, folder)
     return S.relation_type_counts(X.relations(lex), lex)

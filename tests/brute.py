@@ -805,6 +805,21 @@ def merge_sheet_edits(folder, cur):
 
 
 def semantic_domain_rollup(folder, cur, range_id="semantic-domain-ddp4"):
+    def uses(s):
+        return {t.get("value") for t in s.findall("trait") if t.get("name") == range_id and t.get("value") is not None}
+
+    return range_rollup(folder, cur, range_id, uses)
+
+
+def pos_rollup(folder, cur):
+    def uses(s):
+        g = s.find("grammatical-info")
+        return {g.get("value")} if g is not None and g.get("value") is not None else set()
+
+    return range_rollup(folder, cur, "grammatical-info", uses)
+
+
+def range_rollup(folder, cur, range_id, uses):
     values = [r for r in load(folder, "range_values") if r["range_id"] == range_id]
     ids = {r["value_id"] for r in values}
     by_abbrev = {}
@@ -832,7 +847,7 @@ def semantic_domain_rollup(folder, cur, range_id="semantic-domain-ddp4"):
 
     direct, total, ents = {}, {}, {}
     for lex, eid, i, s in _senses(cur):
-        doms = {t.get("value") for t in s.findall("trait") if t.get("name") == range_id and t.get("value") is not None}
+        doms = uses(s)
         for d in doms:
             direct[(lex, d)] = direct.get((lex, d), 0) + 1
         for a in set().union(*[up(d) for d in doms]) if doms else ():
@@ -1001,3 +1016,19 @@ def nest_senses(folder):
             notes = None if s["note"] is None else tuple((_note_type(k, s["note"]), s["note"][k]) for k in sorted(s["note"]))
             out.add((lex, eid, i, s["sense_id"], s["pos"], pairs(s["gloss"]), pairs(s["def"]), pairs(s["reverse"]), notes))
     return out
+
+
+def relation_reciprocity(cur, types=("Compare", "synonym")):
+    rows = [r for r in relation_rows(cur) if r[5] in types and r[6] is not None]
+    ids = {}
+    for (lex, eid), (_, e, _, _) in cur.items():
+        ids.setdefault(lex, set()).add(eid)
+        ids[lex].update(s.get("id") for s in e.findall("sense") if s.get("id") is not None)
+    edges = {(r[0], r[5], r[3] if r[3] is not None else r[1], r[6]) for r in rows}
+    out = set()
+    for lex, eid, so, sid, i, typ, ref, _, _, _ in rows:
+        owner = sid if sid is not None else eid
+        if owner == ref or (lex, typ, ref, owner) in edges or ref not in ids.get(lex, ()):
+            continue
+        out.add((lex, eid, so, sid, i, typ, ref))
+    return out

@@ -63,3 +63,13 @@ def test_entry_version_history(spark, case):
         exp = r.exported_at.replace(tzinfo=None) if r.exported_at is not None else None
         got.add((r.lexicon_id, r.entry_id, r.version_no, r.record_id, r.date_modified, exp, r.is_current))
     assert got == brute.entry_version_history(folder)
+
+
+def test_pos_rollup(spark, case):
+    folder, cur = case
+    assert _rows(corpus.pos_rollup(spark, folder)) == brute.pos_rollup(folder, cur)
+
+
+def test_relation_reciprocity(spark, case):
+    folder, cur = case
+    assert _rows(corpus.relation_reciprocity(spark, folder)) == brute.relation_reciprocity(cur)
