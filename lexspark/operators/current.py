@@ -86,7 +86,9 @@ def entry_version_history(records: DataFrame, files: DataFrame) -> DataFrame:
     record id. ``version_no`` counts from 1 for the oldest; the newest is current.
     """
     v = ok_versions(records, files)
-    reps = v.groupBy("lexicon_id", "entry_id", F.xxhash64("xml").alias("h"), "xml").agg(
+    # Identical texts are found by SHA-256 digest and byte length, so the
+    # shuffle carries fixed-size keys instead of whole fragments.
+    reps = v.groupBy("lexicon_id", "entry_id", F.sha2("xml", 256).alias("digest"), F.octet_length("xml").alias("n_bytes")).agg(
         F.min_by(F.struct("record_id", "date_modified", "exported_at", "byte_offset", "rank"), F.col("record_id")).alias("r")
     )
     from pyspark.sql import Window
