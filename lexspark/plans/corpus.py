@@ -280,20 +280,31 @@ def approx_gloss_word_counts(spark: SparkSession, folder: str, k: int = 20) -> D
     return S.approx_gloss_word_counts(glosses(spark, folder), k)
 
 
-def check_structure(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_structure(_heads(spark, folder))
+class AuditFailed(Exception):
+    """Raised by a strict audit that found faults (after writing its report, where it writes one)."""
+
+
+def _strict(findings: DataFrame, strict: bool) -> DataFrame:
+    """``findings`` unchanged; with ``strict`` it first raises ``AuditFailed`` if there is any row."""
+    if strict and not findings.isEmpty():
+        raise AuditFailed("the audit found faults")
+    return findings
+
 
+def check_structure(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return _strict(Q.check_structure(_heads(spark, folder)), strict)
 
-def check_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_cardinality(current_lex(spark, folder))
 
+def check_cardinality(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return _strict(Q.check_cardinality(current_lex(spark, folder)), strict)
 
-def check_unique_keys(spark: SparkSession, folder: str, check_refs: bool = False) -> DataFrame:
-    return Q.check_unique_keys(current_lex(spark, folder), _heads(spark, folder), check_refs)
 
+def check_unique_keys(spark: SparkSession, folder: str, check_refs: bool = False, strict: bool = False) -> DataFrame:
+    return _strict(Q.check_unique_keys(current_lex(spark, folder), _heads(spark, folder), check_refs), strict)
 
-def check_domains(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.check_domains(current_lex(spark, folder), T.lift_files(spark, folder), T.range_values(spark, folder))
+
+def check_domains(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return _strict(Q.check_domains(current_lex(spark, folder), T.lift_files(spark, folder), T.range_values(spark, folder)), strict)
 
 
 def _check_references(spark: SparkSession, folder: str, lex: DataFrame) -> DataFrame:
@@ -305,12 +316,8 @@ def _check_references(spark: SparkSession, folder: str, lex: DataFrame) -> DataF
     return Q.check_references(lex, X.relations(lex), listed, senses)
 
 
-def check_references(spark: SparkSession, folder: str) -> DataFrame:
-    return _check_references(spark, folder, current_lex(spark, folder))
-
-
-class AuditFailed(Exception):
-    """Raised by a strict audit that found faults; the report is written first."""
+def check_references(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    return _strict(_check_references(spark, folder, current_lex(spark, folder)), strict)
 
 
 def corpus_audit(spark: SparkSession, folder: str, out: str | None = None, strict: bool = False) -> DataFrame:

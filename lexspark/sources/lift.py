@@ -92,6 +92,8 @@ def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
 
     Splits on the closing ``</entry>`` tag, so a large file is read in parallel
     and a malformed entry loses only itself. ``lexicon_id`` defaults to the
+    ``lexicon_id=<id>`` folder of the file when there is one (as the XML export
+    writes them, so links between shards of one lexicon survive), else the
     file path. Returns ``lexicon_id, source_file, byte_offset, xml``.
     """
     raw = spark.read.option("lineSep", "</entry>").text(paths).select(
@@ -107,5 +109,22 @@ def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
             )
         ).alias("xml"),
     )
-    lex = F.lit(lexicon_id) if lexicon_id is not None else F.col("source_file")
+    from_dir = F.regexp_extract("source_file", r"lexicon_id=([^/]+)/", 1)
+    lex = F.lit(lexicon_id) if lexicon_id is not None else F.when(from_dir != "", from_dir).otherwise(F.col("source_file"))
     return pieces.select(lex.alias("lexicon_id"), "source_file", F.lit(None).cast("bigint").alias("byte_offset"), "xml")
+
+
+def read_lift(spark, paths, lexicon_id: str | None = None) -> DataFrame:
+    """Read ``.lift`` files into parsed entries, one row per ``<entry>``.
+
+    Returns ``lexicon_id, source_file, entry_id, status, entry`` where
+    ``status`` is 'ok' or 'corrupt' and ``entry`` is the parsed nested entry
+    (NULL for a corrupt fragment). The header is skipped; a file of bare
+    entry fragments without a root element reads the same way.
+    """
+    heads = fragment_heads(read_lift_files(spark, paths, lexicon_id))
+    parsed = parse_entries(heads.withColumn("_ok_xml", F.when(F.col("status") == "ok", F.col("xml"))), "_ok_xml")
+    return parsed.select(
+        "lexicon_id", "source_file", "entry_id", "status",
+        F.when(F.col("status") == "ok", F.col("entry").dropFields("_corrupt_record")).alias("entry"),
+    )

@@ -154,3 +154,15 @@ def test_check_structure(spark, folder):
         (None, None, "malformed"), ("struct", None, "unknown_child"), ("struct", None, "missing_attribute"),
         ("struct", "s-st", "missing_attribute"), ("struct", "s-st", "missing_attribute"),
     ])
+
+
+def test_corpus_audit_writes_report_and_counts_and_fails_when_strict(spark, folder, tmp_path):
+    out = str(tmp_path / "audit")
+    report = corpus.corpus_audit(spark, folder, out)
+    rows = report.collect()
+    counts = {r.rule: r.n_findings for r in spark.read.parquet(f"{out}/rule_counts").collect()}
+    assert sum(counts.values()) == len(rows) > 0
+    assert counts == dict(collections.Counter(r.rule for r in rows))
+    with pytest.raises(corpus.AuditFailed):
+        corpus.corpus_audit(spark, folder, str(tmp_path / "strict"), strict=True)
+    assert spark.read.parquet(str(tmp_path / "strict" / "report")).count() == len(rows)

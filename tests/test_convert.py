@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexspark.operators import current as C
 from lexspark.plans import convert, corpus
-from lexspark.sources.lift import read_lift_files
+from lexspark.sources.lift import read_lift, read_lift_files
 
 
 def _rows(df, cols):
@@ -53,7 +53,6 @@ def test_exported_files_parse_and_read_back(spark, small, scratch):
         ids = [e.get("id") for e in root.findall("entry")]
         assert ids == sorted(ids, key=lambda s: s.encode("utf-8"))
     back = read_lift_files(spark, os.path.join(out, "*", "*", "*.txt"))
-    back = back.withColumn("lexicon_id", F.regexp_extract("source_file", r"lexicon_id=([^/]+)/", 1))
     back = back.withColumn("record_id", F.monotonically_increasing_id()).withColumn("file_id", F.lit(0).cast("bigint")).withColumn("byte_offset", F.col("record_id"))
     files_df = spark.createDataFrame([(0, None)], "file_id bigint, exported_at timestamp")
     reparsed = C.current_lex(back, files_df)
@@ -124,3 +123,21 @@ def test_csv_rows_carry_the_entries_table_values(spark, odd, scratch):
         return {tuple(freeze(v) for v in r.asDict(recursive=True).values()) for r in df.collect()}
 
     assert frozen(parsed) == frozen(want)
+
+
+def test_read_lift_parses_exported_files(spark, small, scratch):
+    out = os.path.join(scratch, "xml-read")
+    convert.export_lexicon_files(spark, small, out, entries_per_file=5)
+    back = read_lift(spark, os.path.join(out, "*", "*", "*.txt"))
+    assert back.where("status != 'ok'").count() == 0
+    got = {(r.lexicon_id, r.entry_id, r.j) for r in back.select("lexicon_id", "entry_id", F.to_json("entry").alias("j")).collect()}
+    orig = corpus.current_lex(spark, small).select("lexicon_id", "entry_id", F.to_json(F.col("entry").dropFields("_corrupt_record")).alias("j"))
+    assert got == {tuple(r) for r in orig.collect()}
+
+
+def test_strict_check_raises_on_findings(spark, odd):
+    import pytest
+
+    assert corpus.check_structure(spark, odd).count() > 0
+    with pytest.raises(corpus.AuditFailed):
+        corpus.check_structure(spark, odd, strict=True)
