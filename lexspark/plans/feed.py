@@ -46,6 +46,7 @@ def start_state(spark: SparkSession, folder: str) -> DataFrame:
 def apply_revision_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Each entry's state after applying the streamed feed on top of the current entries."""
     winners = RS.entry_winners(spark, folder, job_dir(spark, "apply_revision_feed", out))
+    winners = RS.with_revision_text(winners, T.entry_revisions(spark, folder))
     return R.apply_revisions(start_state(spark, folder), winners)
 
 

@@ -106,12 +106,15 @@ def land_revisions(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def entry_winners(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Stream the feed into the per-entry winning revision (greatest revised_at, then revision_id).
 
-    The state table holds one row per entry and is upserted each batch.
+    The state table holds one small row per entry (``revision_id, revised_at,
+    op``) and is upserted each batch. The revision text is not kept in the
+    stream's state, which would otherwise hold a whole fragment per edited
+    entry; ``with_revision_text`` fetches it for the winners at the end.
     """
     s = revision_stream(spark, folder)
     w = s.groupBy("lexicon_id", "entry_id").agg(
         F.max_by(
-            F.struct("revision_id", "revised_at", normalized_op().alias("op"), "xml"),
+            F.struct("revision_id", "revised_at", normalized_op().alias("op")),
             F.struct("revised_at", "revision_id"),
         ).alias("w")
     ).select("lexicon_id", "entry_id", "w.*")
@@ -124,3 +127,15 @@ def entry_winners(spark: SparkSession, folder: str, out: str) -> DataFrame:
     )
     _run(q)
     return read_current(spark, f"{out}/table", ["lexicon_id", "entry_id"])
+
+
+def with_revision_text(winners: DataFrame, revisions: DataFrame) -> DataFrame:
+    """``winners`` with ``xml``, the text of each winning revision, looked up by ``revision_id``.
+
+    Only upserts carry text. Revision ids are unique (copies of a redelivered
+    edit are identical), so the lookup is an equi-join on a key no group can
+    dominate; copies are dropped after the join, among the winners only.
+    """
+    texts = revisions.where(F.col("xml").isNotNull()).select("revision_id", "xml")
+    found = texts.join(winners.select("revision_id"), "revision_id", "left_semi").dropDuplicates(["revision_id"])
+    return winners.join(found, "revision_id", "left")
