@@ -60,7 +60,10 @@ def train_and_suggest(features: DataFrame, holdout: float = 0.1, seed: int = 7)
     Report: one row with held-out accuracy and the majority-label baseline.
     """
     labelled = features.where(F.col("pos").isNotNull())
-    split = labelled.withColumn("_u", F.rand(seed))
+    # A hash of the sense key, not rand(): the split stays the same when a
+    # lost partition is recomputed in another row order.
+    u = F.pmod(F.xxhash64(F.lit(seed), *KEYS), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    split = labelled.withColumn("_u", u)
     train = split.where(F.col("_u") >= holdout).drop("_u")
     test = split.where(F.col("_u") < holdout).drop("_u")
     indexer = StringIndexer(inputCol="pos", outputCol="label", handleInvalid="keep")
