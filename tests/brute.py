@@ -1032,3 +1032,76 @@ def relation_reciprocity(cur, types=("Compare", "synonym")):
             continue
         out.add((lex, eid, so, sid, i, typ, ref))
     return out
+
+
+def header_range_catalog(folder):
+    out = set()
+    for f in load(folder, "lift_files"):
+        if f["header_xml"] is None:
+            continue
+        h = ET.fromstring(f["header_xml"])
+        for i, r in enumerate(x for rs in h.findall("ranges") for x in rs.findall("range")):
+            out.add((f["file_id"], f["lexicon_id"], "range", i, (r.get("id") or "").strip() if r.get("id") is not None else None, r.get("href")))
+        for i, fl in enumerate(x for fs in h.findall("fields") for x in fs.findall("field")):
+            form = fl.find("form")
+            detail = None if form is None or form.find("text") is None else "".join("".join(t.itertext()) for t in form.findall("text")).strip()
+            out.add((f["file_id"], f["lexicon_id"], "field", i, fl.get("tag"), detail))
+    return out
+
+
+def entry_search_by_gloss(cur, word):
+    import re
+    import unicodedata
+
+    def fold(t):
+        return unicodedata.normalize("NFC", unicodedata.normalize("NFC", t).casefold())
+
+    pat = re.compile(r"(?<![^\W_])" + re.escape(fold(word)) + r"(?![^\W_])", re.S)
+    hw = {(r[0], r[1]): r[2] for r in headwords(cur)}
+    out = set()
+    for lex, eid, i, s in _senses(cur):
+        for g in s.findall("gloss"):
+            t = "; ".join(text(x) for x in g.findall("text"))
+            if pat.search(fold(t)):
+                out.add((lex, eid, i, hw[(lex, eid)], t, g.get("lang")))
+                break
+    return out
+
+
+def gloss_word_counts(cur):
+    import re
+
+    c = {}
+    for lex, eid, i, s in _senses(cur):
+        for g in s.findall("gloss"):
+            if g.get("lang") == "en":
+                for w in re.split(r"[^\w]|_", "; ".join(text(x) for x in g.findall("text")).lower()):
+                    if w:
+                        c[w] = c.get(w, 0) + 1
+    return c
+
+
+def fragment_sizes(folder):
+    by = {}
+    for r in load(folder, "lift_records"):
+        by.setdefault(r["lexicon_id"], []).append(len(r["xml"].encode("utf-8")))
+    return {k: sorted(v) for k, v in by.items()}
+
+
+def nest_entries(folder):
+    files = {}
+    for f in load(folder, "lift_files"):
+        k = f["lexicon_id"]
+        if k not in files or (f["exported_at"], f["file_id"]) > (files[k]["exported_at"], files[k]["file_id"]):
+            files[k] = f
+    attached = attach_senses(folder)
+    out = set()
+    for (lex, eid), e in chosen_sheet_entries(folder).items():
+        doc = files[lex]["doc_lang"] if lex in files else "und"
+        guid = eid.split("_", 1)[1] if "_" in eid else ""
+        out.add((
+            lex, eid, guid, e["date"], e["date_modified"] if e["date_modified"] is not None else e["date"], e["headword"],
+            doc if e["headword"] is not None else None, e["morph_type"], e["pronunciation"], len(attached[(lex, eid)] or []),
+            len(e["variant_of"] or {}), len(e["note"] or {}), len([k for k in (e["other_forms"] or {}) if k != ""]),
+        ))
+    return out

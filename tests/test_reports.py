@@ -73,3 +73,55 @@ def test_pos_rollup(spark, case):
 def test_relation_reciprocity(spark, case):
     folder, cur = case
     assert _rows(corpus.relation_reciprocity(spark, folder)) == brute.relation_reciprocity(cur)
+
+
+def test_header_range_catalog(spark, case):
+    folder, _ = case
+    assert _rows(corpus.header_range_catalog(spark, folder)) == brute.header_range_catalog(folder)
+
+
+@pytest.mark.parametrize("word", ["water", "TO", "fish"])
+def test_entry_search_by_gloss(spark, case, word):
+    folder, cur = case
+    assert _rows(corpus.entry_search_by_gloss(spark, folder, word)) == brute.entry_search_by_gloss(cur, word)
+
+
+def test_approx_distinct_headwords_is_exact_for_small_lexicons(spark, case):
+    import unicodedata
+
+    folder, cur = case
+    want = {}
+    for lex, _, hw, _ in brute.headwords(cur):
+        if hw is not None:
+            want.setdefault(lex, set()).add(unicodedata.normalize("NFC", hw))
+    got = {r.lexicon_id: (r.approx_distinct, r.exact_known) for r in corpus.approx_distinct_headwords(spark, folder).collect()}
+    assert got == {k: (float(len(v)), False) for k, v in want.items()}
+
+
+def test_approx_gloss_word_counts_within_bounds(spark, case):
+    folder, cur = case
+    exact = brute.gloss_word_counts(cur)
+    rows = corpus.approx_gloss_word_counts(spark, folder).collect()
+    assert len(rows) == min(20, len(exact))
+    for r in rows:
+        assert abs(r.approx_count - exact[r.word]) <= 0.01 * exact[r.word]
+    cut = sorted(exact.values(), reverse=True)[len(rows) - 1]
+    got = {r.word for r in rows}
+    assert all(w in got for w, n in exact.items() if n > cut * 1.01)
+
+
+def test_approx_fragment_size_quantiles_within_rank_bounds(spark, case):
+    import bisect
+
+    folder, _ = case
+    sizes = brute.fragment_sizes(folder)
+    rows = corpus.approx_fragment_size_quantiles(spark, folder).collect()
+    assert {r.lexicon_id for r in rows} == set(sizes)
+    for r in rows:
+        s = sizes[r.lexicon_id]
+        n = len(s)
+        assert r.n_records == n and r.max_bytes == s[-1]
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            lo, hi = bisect.bisect_left(s, v), bisect.bisect_right(s, v)
+            assert lo < hi
+            assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1

@@ -119,3 +119,7 @@ def test_nest_senses(spark, folder):
         for r in sheets.nest_senses(spark, folder).collect()
     }
     assert got == brute.nest_senses(folder)
+
+
+def test_nest_entries(spark, folder):
+    assert {tuple(r) for r in sheets.nest_entries(spark, folder).collect()} == brute.nest_entries(folder)
