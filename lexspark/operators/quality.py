@@ -4,8 +4,9 @@ Each audit returns ``lexicon_id, entry_id, sense_id, rule, detail``, one row
 per fault, so that a corpus can be audited in one pass and the findings
 written as a report instead of stopping at the first failure. Per-entry rules
 are evaluated inside the row with array functions and emitted with
-``inline``; only the id-uniqueness and reference rules need a shuffle, and
-those are grouped on ``(lexicon_id, id)``.
+``inline``, one generator per entry whatever the number of rules. The
+id-uniqueness and reference rules group or join on ``(lexicon_id, id)``; the
+domain rules make one join on ``(list, value)`` against the allowed values.
 """
 
 from __future__ import annotations

@@ -2,8 +2,9 @@
 
 ``folder`` holds the corpus tables as Parquet (see ``lexspark.sources.tables``).
 Every job starts from the raw fragments, chooses the current version of each
-entry, parses it once and projects what it needs; Catalyst prunes the parse
-to the columns each job reads from the raw table.
+entry, parses it once and projects what it needs; Catalyst prunes the scan
+to the columns each job reads from the raw table. Jobs that read the parsed
+entries many times (the corpus audit) first write them once as a table.
 """
 
 from __future__ import annotations
