@@ -50,6 +50,7 @@ def test_state_as_of_late_instant_equals_applied_feed(spark, small, scratch):
 
 
 def test_apply_revision_feed_rules(spark):
+    # Entries, revisions and fragment texts here are made up for the test.
     import datetime as dt
 
     t = lambda h: dt.datetime(2026, 8, 1, h, tzinfo=dt.timezone.utc)
