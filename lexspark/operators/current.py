@@ -111,3 +111,55 @@ def entry_version_history(records: DataFrame, files: DataFrame) -> DataFrame:
         "exported_at",
         (F.row_number().over(w.orderBy(F.col("k").desc())) == 1).alias("is_current"),
     )
+
+
+CHANGE_FIELDS = ["headword", "morph_type", "senses", "glosses", "notes", "relations", "date_modified"]
+
+
+def _fingerprints(e):
+    """Comparable values of one parsed entry, in the order of ``CHANGE_FIELDS``."""
+    from lexspark.functions import nested as N
+
+    morph = F.get(F.filter(e["trait"], lambda t: t["_name"] == "morph-type"), 0)["_value"]
+    glosses = F.transform(e["sense"], lambda s: F.transform(s["gloss"], lambda g: F.struct(g["_lang"], N.gloss_text(g))))
+    return [
+        N.form_text(N.first_form(e["lexical-unit"])),
+        morph,
+        F.to_json(F.transform(e["sense"], lambda s: s["_id"])),
+        F.to_json(glosses),
+        F.to_json(e["note"]),
+        F.to_json(e["relation"]),
+        e["_dateModified"],
+    ]
+
+
+def export_changes(records: DataFrame, files: DataFrame) -> DataFrame:
+    """What the latest export of each lexicon changed, entry by entry.
+
+    For each lexicon exported at more than one time, the entries in its
+    latest-exported file(s) are compared with their best version among the
+    earlier files (ranked as ``current_entries`` ranks versions). One
+    aggregation per ``(lexicon_id, entry_id)`` picks both versions; each side
+    is then parsed once. Returns ``lexicon_id, entry_id, status`` ('added',
+    'changed' or 'unchanged') and ``changed``, the names of the differing
+    fields in the order of ``CHANGE_FIELDS``.
+    """
+    times = files.groupBy("lexicon_id").agg(F.max("exported_at").alias("t_last"), F.min("exported_at").alias("t_first"))
+    updated = times.where(F.col("t_first") < F.col("t_last")).select("lexicon_id", "t_last")
+    v = ok_versions(records, files).join(updated, "lexicon_id")
+    is_new = F.col("exported_at") == F.col("t_last")
+    both = v.groupBy("lexicon_id", "entry_id").agg(
+        F.max_by(F.col("xml"), F.when(is_new, F.col("rank"))).alias("new_xml"),
+        F.max_by(F.col("xml"), F.when(~is_new, F.col("rank"))).alias("old_xml"),
+    ).where(F.col("new_xml").isNotNull())
+    parsed = parse_entries(parse_entries(both, "new_xml", "new"), "old_xml", "old")
+    new, old = _fingerprints(F.col("new")), _fingerprints(F.col("old"))
+    changed = F.filter(
+        F.array(*[F.when(~n.eqNullSafe(o), F.lit(name)) for name, n, o in zip(CHANGE_FIELDS, new, old)]),
+        lambda x: x.isNotNull(),
+    )
+    status = F.when(F.col("old_xml").isNull(), "added").when(F.size(changed) > 0, "changed").otherwise("unchanged")
+    return parsed.select(
+        "lexicon_id", "entry_id", status.alias("status"),
+        F.when(F.col("old_xml").isNull(), F.array().cast("array<string>")).otherwise(changed).alias("changed"),
+    )

@@ -46,6 +46,11 @@ def current_entries(spark: SparkSession, folder: str) -> DataFrame:
     return C.current_entries(T.lift_records(spark, folder), T.lift_files(spark, folder))
 
 
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lexicon with a later update export: the entries it holds, added, changed or unchanged, and which fields changed."""
+    return C.export_changes(T.lift_records(spark, folder), T.lift_files(spark, folder))
+
+
 def entry_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct stored version of each entry, ranked, with the current one marked."""
     return C.entry_version_history(T.lift_records(spark, folder), T.lift_files(spark, folder))

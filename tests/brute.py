@@ -1105,3 +1105,59 @@ def nest_entries(folder):
             len(e["variant_of"] or {}), len(e["note"] or {}), len([k for k in (e["other_forms"] or {}) if k != ""]),
         ))
     return out
+
+
+def export_changes(folder):
+    files = {f["file_id"]: f for f in load(folder, "lift_files")}
+    times = {}
+    for f in files.values():
+        lo, hi = times.get(f["lexicon_id"], (f["exported_at"], f["exported_at"]))
+        times[f["lexicon_id"]] = (min(lo, f["exported_at"]), max(hi, f["exported_at"]))
+    best = {}
+    for r in load(folder, "lift_records"):
+        t = times.get(r["lexicon_id"])
+        if t is None or t[0] == t[1]:
+            continue
+        e = parse(r["xml"])
+        if e is None or not e.get("id"):
+            continue
+        f = files.get(r["file_id"])
+        exp = f["exported_at"] if f else None
+        side = "new" if exp == t[1] else "old"
+        inst = iso(e.get("dateModified") if e.get("dateModified") is not None else e.get("dateCreated"))
+        rank = ((inst is not None, inst.timestamp() if inst else 0), (exp is not None, exp.timestamp() if exp else 0), r["byte_offset"], r["record_id"])
+        k = (r["lexicon_id"], e.get("id"), side)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, e)
+
+    def forms(el):
+        return tuple((f.get("lang"), tuple(text(t) for t in f.findall("text"))) for f in el.findall("form"))
+
+    def prints(e):
+        morph = next((t.get("value") for t in e.findall("trait") if t.get("name") == "morph-type"), None)
+        return [
+            form_text(first(first(e, "lexical-unit"), "form")),
+            morph,
+            tuple(s.get("id") for s in e.findall("sense")),
+            tuple(tuple((g.get("lang"), "; ".join(text(t) for t in g.findall("text"))) for g in s.findall("gloss")) for s in e.findall("sense")),
+            tuple((n.get("type"), forms(n)) for n in e.findall("note")),
+            tuple(
+                (r.get("type"), r.get("ref"), r.get("order"), tuple((t.get("name"), t.get("value")) for t in r.findall("trait")),
+                 tuple((f.get("type"), forms(f)) for f in r.findall("field")))
+                for r in e.findall("relation")
+            ),
+            e.get("dateModified"),
+        ]
+
+    names = ["headword", "morph_type", "senses", "glosses", "notes", "relations", "date_modified"]
+    out = set()
+    for (lex, eid, side), (_, e) in best.items():
+        if side != "new":
+            continue
+        old = best.get((lex, eid, "old"))
+        if old is None:
+            out.add((lex, eid, "added", ()))
+            continue
+        changed = tuple(n for n, a, b in zip(names, prints(e), prints(old[1])) if a != b)
+        out.add((lex, eid, "changed" if changed else "unchanged", changed))
+    return out

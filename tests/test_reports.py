@@ -125,3 +125,9 @@ def test_approx_fragment_size_quantiles_within_rank_bounds(spark, case):
             lo, hi = bisect.bisect_left(s, v), bisect.bisect_right(s, v)
             assert lo < hi
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1
+
+
+def test_export_changes(spark, case):
+    folder, _ = case
+    got = {(r.lexicon_id, r.entry_id, r.status, tuple(r.changed)) for r in corpus.export_changes(spark, folder).collect()}
+    assert got == brute.export_changes(folder)
