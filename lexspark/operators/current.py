@@ -48,7 +48,11 @@ def ok_versions(records: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def current_versions(records: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per entry: the chosen version's attributes, its xml and ``n_versions``."""
+    """One row per entry: the chosen version's attributes, its xml, ``n_versions`` and ``guids``.
+
+    ``guids`` lists the distinct guids of all the entry's well-formed versions,
+    for the unique-key audit, at no extra pass over the fragments.
+    """
     v = ok_versions(records, files)
     best = F.max_by(
         F.struct("record_id", "guid", "date_created", "date_modified", "source_file", "file_id", "xml"),
@@ -56,8 +60,11 @@ def current_versions(records: DataFrame, files: DataFrame) -> DataFrame:
     )
     return (
         v.groupBy("lexicon_id", "entry_id")
-        .agg(best.alias("b"), F.count(F.lit(1)).cast("int").alias("n_versions"), F.max("rank").alias("rank"))
-        .select("lexicon_id", "entry_id", "b.*", "n_versions", F.col("rank.instant").alias("instant"))
+        .agg(
+            best.alias("b"), F.count(F.lit(1)).cast("int").alias("n_versions"), F.max("rank").alias("rank"),
+            F.array_sort(F.collect_set("guid")).alias("guids"),
+        )
+        .select("lexicon_id", "entry_id", "b.*", "n_versions", F.col("rank.instant").alias("instant"), "guids")
     )
 
 
@@ -71,10 +78,10 @@ def current_entries(records: DataFrame, files: DataFrame) -> DataFrame:
 def current_lex(records: DataFrame, files: DataFrame) -> DataFrame:
     """Current entries with the whole parsed entry in column ``entry``.
 
-    Columns: ``lexicon_id, entry_id, record_id, source_file, file_id, instant, xml, entry``.
+    Columns: ``lexicon_id, entry_id, record_id, source_file, file_id, instant, guids, xml, entry``.
     """
     cur = current_versions(records, files).select(
-        "lexicon_id", "entry_id", "record_id", "source_file", "file_id", "instant", "xml"
+        "lexicon_id", "entry_id", "record_id", "source_file", "file_id", "instant", "guids", "xml"
     )
     return parse_entries(cur)
 

@@ -121,7 +121,11 @@ def _form_langs(el: Column) -> Column:
 
 
 def check_unique_keys(lex: DataFrame, heads: DataFrame | None = None, check_refs: bool = False) -> DataFrame:
-    """Repeated languages, field types, relation refs (optional) and ids used more than once."""
+    """Repeated languages, field types, relation refs (optional) and ids used more than once.
+
+    The guids of each entry's versions come from ``lex.guids`` when the
+    version choice carried them, else from ``heads``.
+    """
     e = F.col("entry")
     none = F.lit(None).cast("string")
     empty = F.array().cast(f"array<{FINDING}>")
@@ -153,7 +157,12 @@ def check_unique_keys(lex: DataFrame, heads: DataFrame | None = None, check_refs
         return F.concat(*parts)
 
     per_sense = F.flatten(F.coalesce(F.transform(e["sense"], lambda s: owner_rules(s, s["_id"], True)), F.array().cast(f"array<array<{FINDING}>>")))
-    in_row = _emit(lex, F.concat(owner_rules(e, none, False), per_sense))
+    has_guids = "guids" in lex.columns
+    guid_rule = (
+        F.array(F.when(F.size("guids") > 1, _finding("entry_guid", none, F.concat(F.lit("guids "), F.array_join("guids", ", ")))))
+        if has_guids else empty
+    )
+    in_row = _emit(lex, F.concat(owner_rules(e, none, False), per_sense, guid_rule))
 
     uses = senses(lex).where(F.col("sense_id").isNotNull()).select(*KEYS, "sense_ord", "sense_id")
     w = Window.partitionBy("lexicon_id", "sense_id").orderBy("entry_id", "sense_ord")
@@ -162,10 +171,12 @@ def check_unique_keys(lex: DataFrame, heads: DataFrame | None = None, check_refs
         F.concat(F.lit("sense id "), F.col("sense_id"), F.lit(" used again")).alias("detail"),
     )
     out = in_row.unionByName(extra)
-    if heads is not None:
+    guids = None
+    if heads is not None and not has_guids:
         guids = heads.where((F.col("status") == "ok") & F.col("entry_id").isNotNull() & (F.col("entry_id") != "")).groupBy(*KEYS).agg(
             F.array_sort(F.collect_set("guid")).alias("guids")
         ).where(F.size("guids") > 1)
+    if guids is not None:
         out = out.unionByName(
             guids.select(*KEYS, F.lit(None).cast("string").alias("sense_id"), F.lit("entry_guid").alias("rule"),
                          F.concat(F.lit("guids "), F.array_join("guids", ", ")).alias("detail"))

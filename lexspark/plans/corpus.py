@@ -306,7 +306,7 @@ def check_cardinality(spark: SparkSession, folder: str, strict: bool = False) ->
 
 
 def check_unique_keys(spark: SparkSession, folder: str, check_refs: bool = False, strict: bool = False) -> DataFrame:
-    return _strict(Q.check_unique_keys(current_lex(spark, folder), _heads(spark, folder), check_refs), strict)
+    return _strict(Q.check_unique_keys(current_lex(spark, folder), None, check_refs), strict)
 
 
 def check_domains(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
@@ -342,7 +342,7 @@ def corpus_audit(spark: SparkSession, folder: str, out: str | None = None, stric
     parts = [
         Q.check_structure(heads),
         Q.check_cardinality(lex),
-        Q.check_unique_keys(lex, heads, False),
+        Q.check_unique_keys(lex, None, False),
         Q.check_domains(lex, T.lift_files(spark, folder), T.range_values(spark, folder)),
         _check_references(spark, folder, lex),
     ]
