@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexspark.operators.extract import KEYS
 from lexspark.plans.workspace import base_dir
 
 

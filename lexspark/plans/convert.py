@@ -23,7 +23,6 @@ from lexspark.operators.quality import latest_files
 from lexspark.plans import corpus, sheets
 from lexspark.plans.workspace import job_dir
 from lexspark.sources import export as E
-from lexspark.sources import sheets as SS
 from lexspark.sources import tables as T
 from lexspark.sources.lift import drop_bom
 
