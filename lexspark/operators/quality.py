@@ -398,3 +398,35 @@ def missing_reciprocals(lex: DataFrame, relations: DataFrame, types: list[str] |
     return out.join(known_ids(lex), ["lexicon_id", "ref"], "left_semi").select(
         *KEYS, "sense_ord", "sense_id", "ord", "type", "ref"
     )
+
+
+ORDER_ITEM = "struct<sense_ord:int,sense_id:string,rule:string,order:string>"
+
+
+def sense_order_faults(lex: DataFrame) -> DataFrame:
+    """Senses whose ``order`` attribute disagrees with the entry's sense sequence.
+
+    Only entries where at least one sense carries ``order`` are checked. Rules:
+    ``order_not_number`` (not a non-negative integer), ``order_missing`` (absent
+    while a sibling has one), ``order_repeated`` (the same number as an earlier
+    sense of the entry) and ``order_out_of_place`` (a number other than the
+    sense's 0-based position). Evaluated inside the row, one generator per entry.
+    """
+    senses_ = F.coalesce(F.col("entry.sense"), F.array().cast(lex.schema["entry"].dataType["sense"].dataType))
+    orders = F.transform(senses_, lambda s: s["_order"])
+    numbered = F.exists(orders, lambda o: o.isNotNull())
+
+    def faults(s, i):
+        o = s["_order"]
+        earlier = F.slice(orders, 1, i)
+        is_num = o.rlike(r"^\d+$")
+        rule = (
+            F.when(o.isNull(), F.lit("order_missing"))
+            .when(~is_num, F.lit("order_not_number"))
+            .when(F.array_contains(earlier, o), F.lit("order_repeated"))
+            .when(o.cast("bigint") != i.cast("bigint"), F.lit("order_out_of_place"))
+        )
+        return F.struct(i.cast("int").alias("sense_ord"), s["_id"].alias("sense_id"), rule.alias("rule"), o.alias("order"))
+
+    items = F.filter(F.transform(senses_, faults), lambda x: x["rule"].isNotNull())
+    return lex.where(numbered).select(*KEYS, F.inline(items))

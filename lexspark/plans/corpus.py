@@ -223,6 +223,11 @@ def relation_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     return Q.missing_reciprocals(lex, X.relations(lex))
 
 
+def sense_order_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Senses whose order attribute is not a number, repeats, is missing beside numbered siblings, or disagrees with the sense's position."""
+    return Q.sense_order_faults(current_lex(spark, folder))
+
+
 def relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     lex = current_lex(spark, folder)
     return S.relation_type_counts(X.relations(lex), lex)

@@ -166,3 +166,24 @@ def test_corpus_audit_writes_report_and_counts_and_fails_when_strict(spark, fold
     with pytest.raises(corpus.AuditFailed):
         corpus.corpus_audit(spark, folder, str(tmp_path / "strict"), strict=True)
     assert spark.read.parquet(str(tmp_path / "strict" / "report")).count() == len(rows)
+
+
+def test_sense_order_check(spark, tmp_path):
+    # Entries and sense ids here are made up for the test.
+    def entry(eid, orders):
+        senses = "".join(f'<sense id="{eid}-{i}"' + ("" if o is None else f' order="{o}"') + "/>" for i, o in enumerate(orders))
+        return f'<entry id="{eid}"><lexical-unit><form lang="qaa"><text>w</text></form></lexical-unit>{senses}</entry>'
+
+    cases = [("good", ["0", "1", "2"]), ("none", [None, None]), ("mixed", ["0", None]), ("text", ["0", "one"]),
+             ("repeat", ["0", "0"]), ("shifted", ["1", "2"])]
+    recs = [dict(record_id=i, file_id=1, lexicon_id="L", source_file="L.lift", byte_offset=i, xml=entry(e, o), ingested_at=T0)
+            for i, (e, o) in enumerate(cases)]
+    files = [dict(file_id=1, lexicon_id="L", source_file="L.lift", producer=None, lift_version="0.13", exported_at=T0,
+                  header_xml=None, doc_lang="qaa", analysis_langs=["en"])]
+    pq.write_table(pa.Table.from_pylist(recs), tmp_path / "lift_records.parquet")
+    pq.write_table(pa.Table.from_pylist(files), tmp_path / "lift_files.parquet")
+    got = {(r.entry_id, r.sense_ord, r.rule, r.order) for r in corpus.sense_order_check(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("mixed", 1, "order_missing", None), ("text", 1, "order_not_number", "one"), ("repeat", 1, "order_repeated", "0"),
+        ("shifted", 0, "order_out_of_place", "1"), ("shifted", 1, "order_out_of_place", "2"),
+    }
