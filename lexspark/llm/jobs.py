@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import simhash
+from lexspark.llm import packing, quality_rules, simhash
+from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
 
@@ -15,3 +16,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id")
     )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, the text measures, ``base_failed`` and ``kept`` for every document."""
+    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *(f"verdict.{c}" for c in [*quality_rules.MEASURES, "base_failed", "kept"]))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its sequence of at most 1,024 tokens and its place in it."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"))
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    return packing.pack(pieces).select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
