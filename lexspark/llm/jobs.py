@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import packing, quality_rules, simhash
+from lexspark.llm import language_id, packing, quality_model, quality_rules, simhash
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
@@ -29,3 +29,30 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, folder, "documents"))
     pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
     return packing.pack(pieces).select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def _remainder(n: int):
+    """crc32 of the doc_id's digits modulo ``n``, which splits documents into training and held-out ones."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % n
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score`` for every document; a quarter of the documents is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _remainder(4) == 2
+    model = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
+    known = F.col("found.has_letters") & F.col("found.nearest").isNotNull()
+    return found.select(
+        "doc_id", "held_out", F.when(known, F.col("found.nearest")).otherwise(language_id.UNDETERMINED).alias("lang_pred"),
+        F.when(known, F.col("found.cosine")).otherwise(0.0).alias("score"), (F.col("found.lang") == language_id.UNDETERMINED).alias("rejected"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every document; labels of a fifth of the documents are held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = _remainder(5) == 0
+    ranker = quality_model.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(F.col("text"), ranker).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality_model.THRESHOLD).cast("int"))

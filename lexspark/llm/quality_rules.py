@@ -54,8 +54,8 @@ def measure(text: str, words: list[bytes]) -> tuple[int, int, int, int, int]:
     )
 
 
-def base_failed(m: tuple[int, ...]) -> bool:
-    return m[0] < MIN_WORDS or 100 * m[4] > MAX_REPEATED_PERCENT * m[0]
+def base_failed(m: tuple[int, ...], min_words: int = MIN_WORDS) -> bool:
+    return m[0] < min_words or 100 * m[4] > MAX_REPEATED_PERCENT * m[0]
 
 
 def many_symbols(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
@@ -74,8 +74,8 @@ def odd_word_length(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
 
 
 def repeated_lines(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
-    """Over 30% of the lines repeat an earlier one."""
-    return 10 * m[3] > 3 * (text.count("\n") + 1)
+    """Over 30% of the lines repeat an earlier one, and over 30% of the words lie in repeated runs."""
+    return 10 * m[3] > 3 * (text.count("\n") + 1) and 10 * m[4] > 3 * m[0]
 
 
 def few_letters(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
@@ -93,7 +93,7 @@ Rule = Callable[[str, list[bytes], tuple[int, ...]], bool]
 RULES: list[Rule] = [many_symbols, many_capitals, odd_word_length, repeated_lines, few_letters, one_word_dominates]
 
 
-def rule_order(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+def rule_order(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, min_words: int = MIN_WORDS, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by rejections per second on a random sample of about ``sample_rows`` texts, best first."""
     rules = RULES if rules is None else rules
     share = min(1.0, sample_rows / max(1, docs.count()))
@@ -104,7 +104,7 @@ def rule_order(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None
             for text in b.column("text").to_pylist():
                 words = (text or "").encode().split()
                 m = measure(text or "", words)
-                for k, rule in enumerate(rules if not base_failed(m) else []):
+                for k, rule in enumerate(rules if not base_failed(m, min_words) else []):
                     began = time.perf_counter()
                     rejected[k] += rule(text, words, m)
                     spent[k] += time.perf_counter() - began
@@ -116,7 +116,7 @@ def rule_order(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None
     return [rules[k] for k in sorted(range(len(rules)), key=lambda k: (-worth.get(k, 0.0), k))]
 
 
-def verdict(text: Column, rules: list[Rule]) -> Column:
+def verdict(text: Column, rules: list[Rule], min_words: int = MIN_WORDS) -> Column:
     """A struct of the ``MEASURES``, ``base_failed``, ``kept`` and ``rejected_by``, with the rules tried in the order given.
 
     A null text has no words and fails the base rules. ``rejected_by`` names
@@ -129,7 +129,7 @@ def verdict(text: Column, rules: list[Rule]) -> Column:
         text = text or ""
         words = text.encode().split()
         m = measure(text, words)
-        if base_failed(m):
+        if base_failed(m, min_words):
             return *m, True, False, "base"
         broken = next((rule.__name__ for rule in rules if rule(text, words, m)), None)
         return *m, False, broken is None, broken
@@ -142,6 +142,6 @@ def verdict(text: Column, rules: list[Rule]) -> Column:
     return judged(text)
 
 
-def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, into: str = "verdict") -> DataFrame:
+def judge(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, min_words: int = MIN_WORDS, into: str = "verdict") -> DataFrame:
     """``docs`` with the struct ``into`` (see ``verdict``), its rules ordered on a sample of ``docs``; all rows and columns stay."""
-    return docs.withColumn(into, verdict(F.col(text_col), rule_order(docs, text_col, rules)))
+    return docs.withColumn(into, verdict(F.col(text_col), rule_order(docs, text_col, rules, min_words), min_words))
