@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import language_id, packing, quality_model, quality_rules, simhash
+from lexspark.llm import language_id, packing, quality_model, quality_rules, repeats, simhash
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
@@ -56,3 +56,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     ranker = quality_model.fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(F.col("text"), ranker).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality_model.THRESHOLD).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every document, without passages of 200 bytes or more that occur twice."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", F.size("repeats.spans").cast("bigint").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256")
+    )
