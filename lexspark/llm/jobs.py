@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import language_id, packing, quality_model, quality_rules, repeats, simhash
+from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, simhash
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
@@ -64,3 +64,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", F.size("repeats.spans").cast("bigint").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256")
     )
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every document: its token ids, and its bytes decoded from them."""
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents")))
+    return decoded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
