@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, simhash
+from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, simhash, vector_search
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
@@ -73,3 +73,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
