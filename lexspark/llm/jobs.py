@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, simhash, vector_search
+from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, sharding, simhash, vector_search
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
@@ -80,3 +80,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     found = vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 24 shards whose row counts differ by one at most; equal texts stay together where they fit."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), F.xxhash64("text").alias("text_hash"),
+    )
+    found = sharding.balanced_shards(docs, F.struct("text_hash", "size"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
