@@ -79,13 +79,13 @@ def repeated_lines(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
 
 
 def few_letters(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
-    """Under 80% of the words hold a letter; bytes beyond ASCII count as letters."""
-    return 10 * sum(w.translate(None, NO_LETTERS) != b"" for w in words) < 8 * m[0]
+    """Under half of the words hold a letter; bytes beyond ASCII count as letters."""
+    return 2 * sum(w.translate(None, NO_LETTERS) != b"" for w in words) < m[0]
 
 
 def one_word_dominates(text: str, words: list[bytes], m: tuple[int, ...]) -> bool:
-    """One word makes up over 30% of the text."""
-    return 10 * Counter(words).most_common(1)[0][1] > 3 * m[0]
+    """One word makes up over 30% of a text of ten words or more."""
+    return m[0] >= 10 and 10 * Counter(words).most_common(1)[0][1] > 3 * m[0]
 
 
 NO_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())

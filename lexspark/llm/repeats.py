@@ -31,6 +31,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -281,3 +282,18 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
 
     schema = StructType([*docs.schema.fields, StructField(into, from_arrow_type(result))])
     return parts.select("part", "rows").groupBy("part").cogroup(runs.unionByName(strings).groupBy("part")).applyInArrow(finish, schema)
+
+
+def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text_col``; null texts stay null.
+
+    Where a cut went through a character, the rest of that character goes too.
+    """
+
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+    found = remove_repeats(docs, text_col, length, "_repeats")
+    text = F.when(F.col("_repeats.n_removed") > 0, whole_characters(F.col("_repeats.kept"))).otherwise(F.col(text_col))
+    return found.withColumn(text_col, text).drop("_repeats")

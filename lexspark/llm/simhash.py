@@ -181,3 +181,20 @@ def near_duplicates(
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("smallest"))
     found = grouped.join(smallest, "component").select("fingerprint", F.col("smallest").alias("component"))
     return prints.join(found, "fingerprint").select("id", "fingerprint", "component")
+
+
+def one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+
+    A null id counts as the largest. Rows that share an id are told apart by
+    their other values; of rows that are equal throughout, one stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("row"))
+    found = near_duplicates(docs.select(key.alias("_key"), text_col), "_key", text_col, shingle_words, max_distance)
+    names = [f"_{n}" for n in ("unnamed", "id", "row")]
+    chosen = found.where(F.col("id") == F.col("component")).select(*(F.col(f"id.{n[1:]}").alias(n) for n in names))
+    keyed = docs.withColumns({n: key.getField(n[1:]) for n in names})
+    same = [keyed[n].eqNullSafe(chosen[n]) for n in names]
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(names).drop(*names)
