@@ -1,8 +1,8 @@
 """Dividing documents into equally large shards that keep linked documents together.
 
 Documents with the same ``group`` are linked. Balanced label propagation starts
-from shards by hash and repeats one round: every group looks for the shard that
-holds most of its members, and the others ask to move there. Two shards always
+from shards by hash and repeats one round: every group looks for the shard with
+room that holds most of its members, and the others ask to move there. Two shards always
 exchange as many documents as both sides ask for; beyond that, a shard admits
 newcomers only while it has room. Each move joins a document with more of its
 group, so fewer links are cut after every round.
@@ -20,6 +20,8 @@ from lexspark.plans.workspace import stored
 
 SHARDS = 24
 ROUNDS = 10
+# Room above the even share while groups gather. What a shard then has too much moves on, group by group.
+SLACK = 0.1
 # Rows that are numbered within one task, about. A group of more rows is split.
 NUMBERED_TOGETHER = 100_000
 
@@ -43,7 +45,8 @@ def propagate(linked: DataFrame, room: int, shards: int, rounds: int) -> DataFra
     before, rows = None, dict(linked.groupBy("_shard").count().collect())
     for turn in range(rounds):
         held = linked.groupBy("_group", "_shard").count()
-        best = held.groupBy("_group").agg(F.max_by("_shard", F.struct("count", F.xxhash64("_group", "_shard"))).alias("_best"))
+        has_room = F.col("_shard").isin([s for s in range(shards) if rows.get(s, 0) < room])
+        best = held.groupBy("_group").agg(F.max_by("_shard", F.struct(has_room, "count", F.xxhash64("_group", "_shard"))).alias("_best"))
         asked = stored(linked.join(best, "_group"), "asked-moves")
         wanted = {(r[0], r[1]): r[2] for r in asked.where("_shard <> _best").groupBy("_shard", "_best").count().collect()}
         if not wanted or wanted == before:
@@ -76,8 +79,10 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds
     Shards differ by one row at most. Rows with equal ``group`` are linked; null
     is a group like any other. Repeated rows count one by one. A group that
     would take more than a quarter of a shard is kept together in pieces of
-    that size. ``docs`` is stored, so pass only the columns that are needed.
+    that size. ``docs`` is stored, so pass only the columns that are needed;
+    columns of its own named ``shard`` or ``slot`` are replaced.
     """
+    docs = docs.drop("shard", "slot")
     columns = docs.columns
     rows = stored(docs.withColumn("_group", F.xxhash64(group)), "documents-to-shard")
     total = rows.count()
@@ -89,7 +94,7 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds
         *columns, piece.alias("_group"), F.col("_size").isNotNull().alias("_linked"), F.pmod(F.xxhash64(own), F.lit(shards)).cast("int").alias("_shard")
     )
     started = stored(started, "first-shards")
-    linked = stored(propagate(started.where("_linked"), total // shards, shards, rounds), "gathered-documents")
+    linked = stored(propagate(started.where("_linked"), int((1 + SLACK) * total / shards), shards, rounds), "gathered-documents")
 
     share = [total // shards + (s < total % shards) for s in range(shards)]
     held = dict(linked.groupBy("_shard").count().collect())
