@@ -90,23 +90,25 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
     """
     path = vocabulary_path("byte_bpe_50k.tiktoken", vocabulary)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    buckets = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (BUCKET_BYTES // 2)
     types = {"kind": pa.string(), "part": pa.int64(), "bucket": pa.int32(), "rows": pa.binary(), "places": pa.binary(), "words": pa.binary()}
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = part_numbers()
         for b in batches:
             for own, _ in slices(b, "text", part_bytes):
+                pa.default_memory_pool().release_unused()
                 for row in word_lists(next(numbers), own.column("id"), own.column("text"), buckets):
                     yield pa.RecordBatch.from_arrays([pa.array([row.get(c)], t) for c, t in types.items()], names=list(types))
 
     lists = stored(rows.mapInArrow(split, LISTS), "word-lists", "kind")
 
     def encode_words(asked: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         lists = [unpacked(x) for x in asked.column("words").to_pylist()]
         words = pa.concat_arrays([strings(t.column("joined")[0].as_py(), array(t, "lengths", "<u4")) for t in lists]).dictionary_encode()
         enc = encoder(path)
-        ids = pa.array([enc.encode_to_numpy(w.as_py().decode()).astype("<u4").tobytes() for w in words.dictionary], pa.large_binary())
+        ids = pa.array([enc.encode_to_numpy(w.as_py().decode()).astype("<u4", copy=False).tobytes() for w in words.dictionary], pa.large_binary())
         answers, at = [], 0
         for t in lists:
             n = len(array(t, "lengths", "<u4"))
@@ -118,6 +120,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
     answers = lists.where("kind = 'words'").select("part", "bucket", "words").groupBy("bucket").applyInArrow(encode_words, REPLY)
 
     def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         row = texts.to_pylist()[0]
         places, own = unpacked(row["places"]), array(unpacked(row["words"]), "buckets", "<u4")
         # Put the buckets' answers back into the order of the part's word list.
@@ -126,12 +129,15 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
         length = np.concatenate([np.zeros(0, np.int64), *(array(t, "lengths", "<u4").astype(np.int64) // 4 for t in answers)])
         back = np.argsort(np.argsort(own, kind="stable"), kind="stable")
         start, length = (np.cumsum(length) - length)[back], length[back]
-        flat = sum(array(places, f"byte_{k}", np.uint8).astype(np.int64) << 8 * k for k in range(4)) - 1
-        once = flat < 0
-        flat[once] = len(own) - once.sum() + np.arange(once.sum())
+        flat = np.empty((len(places.column("byte_0")[0].as_py()), 4), np.uint8)
+        for k in range(4):
+            flat[:, k] = array(places, f"byte_{k}", np.uint8)
+        flat = flat.view("<u4").ravel()
+        once = np.flatnonzero(flat == 0)
+        flat[once] = np.arange(len(own) - len(once) + 1, len(own) + 1)
         out, at = [], 0
         for n in array(places, "counts", "<u4").tolist():
-            out.append(gathered(ids, start, length, flat[at : at + n]))
+            out.append(gathered(ids, start, length, flat[at : at + n] - 1))
             at += n
         return pa.table({"id": unpacked(row["rows"]).column("id"), "ids": pa.array(out, pa.binary())})
 
@@ -163,8 +169,8 @@ def decode(encoded: DataFrame, vocabulary: str | None = None, ids_col: str = "id
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
         out = []
-        for x in column.to_pylist():
-            ids = None if x is None else np.frombuffer(x, "<u4").astype(np.int64)
+        for x in column:
+            ids = np.frombuffer(x.as_py(), "<u4") if x.is_valid else None
             if ids is not None and len(ids) and (ids.max() >= len(length) or missing[ids].any()):
                 raise ValueError("an id is not in the vocabulary")
             out.append(None if ids is None else gathered(joined, start, length, ids))
