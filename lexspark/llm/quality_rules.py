@@ -111,7 +111,7 @@ def rule_order(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(spent), pa.array(rejected, pa.int64())], names=["rule", "spent", "rejected"])
 
     sample = docs.select(F.col(text_col).alias("text")).sample(share, seed=0)
-    seen = sample.mapInArrow(run, "rule int, spent double, rejected bigint").groupBy("rule").agg(F.sum("rejected") / F.sum("spent"))
+    seen = sample.mapInArrow(run, "rule int, spent double, rejected bigint").groupBy("rule").agg(F.try_divide(F.sum("rejected"), F.sum("spent")))
     worth = {r[0]: r[1] or 0.0 for r in seen.collect()}
     return [rules[k] for k in sorted(range(len(rules)), key=lambda k: (-worth.get(k, 0.0), k))]
 

@@ -191,7 +191,7 @@ def one_of_each(
     A null id counts as the largest. Rows that share an id are told apart by
     their other values; of rows that are equal throughout, one stays.
     """
-    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("row"))
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
     found = near_duplicates(docs.select(key.alias("_key"), text_col), "_key", text_col, shingle_words, max_distance)
     names = [f"_{n}" for n in ("unnamed", "id", "row")]
     chosen = found.where(F.col("id") == F.col("component")).select(*(F.col(f"id.{n[1:]}").alias(n) for n in names))
