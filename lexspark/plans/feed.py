@@ -16,6 +16,7 @@ from lexspark.operators import current as C
 from lexspark.operators import revisions as R
 from lexspark.plans.workspace import job_dir
 from lexspark.sources import tables as T
+from lexspark.sources.upsert_log import upsert
 from lexspark.streaming import revisions as RS
 
 
@@ -24,17 +25,22 @@ def deleted_then_edited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revision_counts_by_window(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return RS.hourly_revision_counts(spark, folder, job_dir(spark, "revision_counts_by_window", out))
+    """Upserts, deletes and touched entries per lexicon and UTC hour of the edit; also written as a table under ``out``."""
+    out = job_dir(spark, "revision_counts_by_window", out)
+    landed = RS.land_revisions(spark, folder, out, ["revision_id", "lexicon_id", "entry_id", "op", "revised_at"])
+    return upsert(R.hourly_counts(landed), f"{out}/table", ["lexicon_id", "window_start"])
 
 
 def late_revision_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return RS.late_revision_report(spark, folder, job_dir(spark, "late_revision_report", out))
+    """Revisions that arrived more than an hour after they were made, however late."""
+    columns = ["revision_id", "lexicon_id", "entry_id", "editor", "revised_at", "received_at"]
+    return R.late_revisions(RS.land_revisions(spark, folder, job_dir(spark, "late_revision_report", out), columns))
 
 
 def editor_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Sessions per editor over the streamed, deduplicated feed."""
-    landed = RS.land_revisions(spark, folder, job_dir(spark, "editor_sessions", out))
-    return R.editor_sessions(landed)
+    """Sessions per editor over the streamed feed."""
+    columns = ["revision_id", "lexicon_id", "entry_id", "editor", "revised_at"]
+    return R.editor_sessions(RS.land_revisions(spark, folder, job_dir(spark, "editor_sessions", out), columns))
 
 
 def start_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,11 @@
 """Structured Streaming jobs over the entry revision feed.
 
-The feed is read with ``readStream`` (a Parquet file source, schema given),
-deduplicated on ``revision_id`` with an event-time watermark, and written with
-checkpointed sinks, so a stopped job resumes where it left off and a
-redelivered or late edit is counted once.
-
-Keyed results that change over time (hourly counts, entry states) are
-written as an upsert log: each micro-batch writes the rows it updated into
-its own ``batch_id=<n>`` folder (overwritten if the batch is replayed after a
-failure, so writes are idempotent). The current table is the last written
-row per key, see ``lexspark.sources.upsert_log``.
+The feed is read with ``readStream`` (a Parquet file source, schema given) and
+written with checkpointed sinks, so a stopped job resumes where it left off.
+An edit may arrive at any time after it was made, and more than once. Nothing
+is therefore dropped by age: every row lands in a table, and a redelivered row
+is dropped when that table is read. The latest revision of each entry needs no
+such step, because a copy never changes a maximum.
 """
 
 from __future__ import annotations
@@ -17,29 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.operators.revisions import hour_start, late_revisions, normalized_op
+from lexspark.operators.revisions import distinct_revisions, normalized_op
 from lexspark.sources.upsert_log import read_current, write_batch
 
-# Edits can reach the feed this late; state is kept a little longer than that.
-MAX_LATENESS = "72 hours"
-WATERMARK_DELAY = "73 hours"
-
 
 def revision_stream(spark: SparkSession, folder: str, table: str = "entry_revisions", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The revision feed ``<folder>/<table>.parquet`` as a stream, deduplicated on ``revision_id``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """The revision feed ``<folder>/<table>.parquet``, one file or a folder of files, as a stream of all its rows."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(folder)
-    return raw.withWatermark("revised_at", WATERMARK_DELAY).dropDuplicates(["revision_id", "revised_at"])
-
-
-def _upsert_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-
-    return write
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _run(query) -> None:
@@ -48,80 +35,39 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def hourly_revision_counts(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Stream the feed into hourly counts per lexicon; returns the current result table.
-
-    Windows are by event time (UTC hour of ``revised_at``); a row up to
-    ``MAX_LATENESS`` late still lands in its hour. The aggregation runs in
-    update mode, so every batch rewrites only the hours it touched.
-    """
-    s = revision_stream(spark, folder)
-    agg = s.groupBy("lexicon_id", F.window("revised_at", "1 hour").alias("w")).agg(
-        F.count(F.when(normalized_op() == "upsert", 1)).alias("n_upserts"),
-        F.count(F.when(normalized_op() == "delete", 1)).alias("n_deletes"),
-        F.collect_set("entry_id").alias("entries"),
-    ).select(
-        "lexicon_id", F.col("w.start").alias("window_start"), "n_upserts", "n_deletes",
-        F.size("entries").cast("bigint").alias("n_entries"),
-    )
-    q = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(_upsert_writer(f"{out}/table"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    t = read_current(spark, f"{out}/table", ["lexicon_id", "window_start"])
-    return t.select("lexicon_id", hour_start("window_start").alias("window_start"), "n_upserts", "n_deletes", "n_entries")
-
-
-def late_revision_report(spark: SparkSession, folder: str, out: str, threshold_seconds: int = 3600) -> DataFrame:
-    """Stream the revisions that arrived more than an hour late into a Parquet table and return it."""
-    late = late_revisions(revision_stream(spark, folder), threshold_seconds)
-    q = (
-        late.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .option("path", f"{out}/table")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    return spark.read.parquet(f"{out}/table")
-
-
-def land_revisions(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Stream the deduplicated feed into a Parquet table (checkpointed) and return that table."""
+def land_revisions(spark: SparkSession, folder: str, out: str, columns: list[str]) -> DataFrame:
+    """Stream ``columns`` (``revision_id`` among them) of the whole feed into a table under ``out``; returns each revision once."""
+    feed = revision_stream(spark, folder).select(*columns)
     q = (
-        revision_stream(spark, folder).writeStream.outputMode("append").format("parquet")
+        feed.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .option("path", f"{out}/table")
+        .option("path", f"{out}/landed")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return spark.read.parquet(f"{out}/table")
+    return distinct_revisions(spark.read.schema(feed.schema).parquet(f"{out}/landed"))
 
 
 def entry_winners(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Stream the feed into the per-entry winning revision (greatest revised_at, then revision_id).
 
     The state table holds one small row per entry (``revision_id, revised_at,
-    op``) and is upserted each batch. The revision text is not kept in the
-    stream's state, which would otherwise hold a whole fragment per edited
-    entry; ``with_revision_text`` fetches it for the winners at the end.
+    op``) and is upserted each batch; a replayed batch overwrites its own
+    folder. The revision text is not kept in the stream's state, which would
+    otherwise hold a whole fragment per edited entry; ``with_revision_text``
+    fetches it for the winners at the end.
     """
-    s = revision_stream(spark, folder)
-    w = s.groupBy("lexicon_id", "entry_id").agg(
+    winners = revision_stream(spark, folder).groupBy("lexicon_id", "entry_id").agg(
         F.max_by(
             F.struct("revision_id", "revised_at", normalized_op().alias("op")),
             F.struct("revised_at", "revision_id"),
         ).alias("w")
     ).select("lexicon_id", "entry_id", "w.*")
     q = (
-        w.writeStream.outputMode("update")
+        winners.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .foreachBatch(_upsert_writer(f"{out}/table"))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out}/table", batch_id))
         .trigger(availableNow=True)
         .start()
     )

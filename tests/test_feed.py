@@ -75,3 +75,32 @@ def test_apply_revision_feed_rules(spark):
         "c": ("live", None, "<c0/>"),
         "d": ("live", 5, "<d2/>"),
     }
+
+
+REVISION = "revision_id long, lexicon_id string, entry_id string, op string, revised_at timestamp, received_at timestamp, editor string, xml string"
+
+
+def test_a_later_file_brings_a_copy_and_a_very_late_row(spark, small, scratch):
+    # Made-up revisions in a feed of several files; the second run finds one more file.
+    import datetime as dt
+    import shutil
+
+    t = lambda h: dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    first = [(i, "L", f"e{i % 7}", "upsert" if i % 5 else " DELETE", t(i // 4), t(i // 4 + i % 3), f"ed{i % 2}", f"<entry id='e{i % 7}'/>") for i in range(60)]
+    late = [first[10], (99, "L", "new", "upsert", t(0), t(200), "ed0", "<entry id='new'/>")]
+    table = os.path.join(scratch, "entry_revisions.parquet")
+    for name in ("lift_records", "lift_files"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), scratch)
+    jobs = {
+        feed.revision_counts_by_window: R.hourly_counts,
+        feed.late_revision_report: lambda r: R.late_revisions(R.distinct_revisions(r)),
+        feed.editor_sessions: R.editor_sessions,
+        feed.apply_revision_feed: lambda r: R.apply_revisions(feed.start_state(spark, scratch), R.winning_revisions(r)),
+    }
+    rows = lambda df: sorted(map(repr, (sorted(r.asDict().items()) for r in df.collect())))
+    for turn, more in enumerate([first, late]):
+        spark.createDataFrame(more, REVISION).repartition(3 - turn).write.mode("append").parquet(table)
+        for job, batch in jobs.items():
+            found = job(spark, scratch, os.path.join(scratch, "out", job.__name__))
+            assert rows(found) == rows(batch(spark.read.parquet(table))), job.__name__
+    assert 99 in {r["revision_id"] for r in feed.late_revision_report(spark, scratch, os.path.join(scratch, "again")).collect()}
