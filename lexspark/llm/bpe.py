@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.llm.memory import spare_memory
 from lexspark.llm.parts import BUCKET_BYTES, PART_BYTES, packed, part_numbers, slices, unpacked
 from lexspark.llm.tokens import SPLIT_PATTERN, encoder, read_ranks, vocabulary_path
 from lexspark.plans.workspace import stored
@@ -97,14 +98,14 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
         numbers = part_numbers()
         for b in batches:
             for own, _ in slices(b, "text", part_bytes):
-                pa.default_memory_pool().release_unused()
+                spare_memory()
                 for row in word_lists(next(numbers), own.column("id"), own.column("text"), buckets):
                     yield pa.RecordBatch.from_arrays([pa.array([row.get(c)], t) for c, t in types.items()], names=list(types))
 
     lists = stored(rows.mapInArrow(split, LISTS), "word-lists", "kind")
 
     def encode_words(asked: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        spare_memory()
         lists = [unpacked(x) for x in asked.column("words").to_pylist()]
         words = pa.concat_arrays([strings(t.column("joined")[0].as_py(), array(t, "lengths", "<u4")) for t in lists]).dictionary_encode()
         enc = encoder(path)
@@ -120,7 +121,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
     answers = lists.where("kind = 'words'").select("part", "bucket", "words").groupBy("bucket").applyInArrow(encode_words, REPLY)
 
     def join_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        spare_memory()
         row = texts.to_pylist()[0]
         places, own = unpacked(row["places"]), array(unpacked(row["words"]), "buckets", "<u4")
         # Put the buckets' answers back into the order of the part's word list.
@@ -168,6 +169,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None, ids_col: str = "id
 
     @F.arrow_udf("binary")
     def decoded(column: pa.Array) -> pa.Array:
+        spare_memory()
         out = []
         for x in column:
             ids = np.frombuffer(x.as_py(), "<u4") if x.is_valid else None

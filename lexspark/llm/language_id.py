@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.llm.memory import spare_memory
+
 BUCKETS = 4096
 CENTROIDS = 4
 FIT_ROWS = 400
@@ -127,6 +129,7 @@ def identify(text: Column, model: Centroids, max_distance: float = MAX_DISTANCE)
 
     @F.arrow_udf("nearest string, cosine double, has_letters boolean, lang string")
     def found(texts: pa.Array) -> pa.Array:
+        spare_memory()
         rows = texts.to_pylist()
         nearest, cosine = model.nearest(rows)
         letters = [LETTER.search(t or "") is not None for t in rows]

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.llm.memory import spare_memory
 from lexspark.plans.workspace import stored
 
 PART_BYTES = 8 << 20
@@ -61,6 +62,7 @@ def in_parts(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYT
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = part_numbers()
         for b in batches:
+            spare_memory()
             for rows, n_bytes in slices(b, text_col, part_bytes):
                 yield pa.RecordBatch.from_pydict({"part": [next(numbers)], "n_bytes": [n_bytes], "rows": [packed(rows)]})
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.llm.memory import spare_memory
+
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
@@ -136,6 +138,7 @@ def verdict(text: Column, rules: list[Rule], min_words: int = MIN_WORDS) -> Colu
 
     @F.arrow_udf(", ".join(f"{n} {'bigint' if t == pa.int64() else 'boolean' if t == pa.bool_() else 'string'}" for n, t in fields))
     def judged(texts: pa.Array) -> pa.Array:
+        spare_memory()
         found = list(zip(*(judge(t.as_py()) for t in texts))) or [()] * len(fields)
         return pa.StructArray.from_arrays([pa.array(v, t) for v, (_, t) in zip(found, fields)], names=[n for n, _ in fields])
 

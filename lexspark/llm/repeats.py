@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from lexspark.llm.memory import spare_memory
 from lexspark.llm.parts import PART_BYTES, bucket_count, bucket_cuts, in_parts, unpacked
 from lexspark.plans.workspace import stored
 
@@ -130,6 +131,7 @@ def within(values: np.ndarray, sorted_set: np.ndarray) -> np.ndarray:
 
 
 def _texts(data: bytes, text_col: str) -> tuple[pa.Table, list[bytes]]:
+    spare_memory()
     rows = unpacked(data)
     return rows, [t or b"" for t in rows.column(text_col).cast(pa.binary()).to_pylist()]
 
@@ -292,6 +294,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
 
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
+        spare_memory()
         return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
     found = remove_repeats(docs, text_col, length, "_repeats")

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.llm.memory import spare_memory
 from lexspark.operators.components import components
 from lexspark.plans.workspace import stored
 
@@ -65,6 +66,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            spare_memory()
             found = pa.array((fingerprint(t.as_py(), shingle_words) for t in b.column("text")), pa.int64())
             yield pa.RecordBatch.from_arrays([b.column("id"), found], names=["id", "fingerprint"])
 
