@@ -62,3 +62,22 @@ SENSE_RECORD_DDL = (
 def ddl_type(ddl: str) -> T.DataType:
     """Parse a DDL type string such as ``map<string,string>`` into a Spark type."""
     return T._parse_datatype_string(ddl)
+
+
+def entry_schema(*elements: str) -> T.StructType:
+    """The schema of an entry with only these elements, such as ``relation`` or ``sense.gloss``; all of them if none is named."""
+    full = ddl_type(ENTRY_DDL)
+    if not elements:
+        return full
+    wanted: dict[str, set[str]] = {"_corrupt_record": {""}}
+    for e in elements:
+        name, _, child = e.partition(".")
+        wanted.setdefault(name, set()).add(child)
+    kept = []
+    for f in full:
+        if f.name in wanted and "" not in wanted[f.name]:
+            children = [c for c in f.dataType.elementType if c.name in wanted[f.name]]
+            f = T.StructField(f.name, T.ArrayType(T.StructType(children)))
+        if f.name in wanted:
+            kept.append(f)
+    return T.StructType(kept)

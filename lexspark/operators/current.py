@@ -5,10 +5,9 @@ re-exports in later update files. Per ``(lexicon_id, entry_id)`` the version
 with the latest instant (dateModified, else dateCreated) wins; ties go to the
 file exported later, then the greater byte offset, then the greater record id.
 
-The choice is one hash aggregation with a map-side partial step, keyed by
-``(lexicon_id, entry_id)``; the fragment text rides along in ``max_by`` so no
-second join against the raw table is needed. Only chosen fragments are given
-the full parse.
+The choice is one aggregation with a map-side partial step, keyed by
+``(lexicon_id, entry_id)``. What a job needs of an entry rides along in
+``max_by``, so no second join against the raw table is needed.
 """
 
 from __future__ import annotations
@@ -47,43 +46,49 @@ def ok_versions(records: DataFrame, files: DataFrame) -> DataFrame:
     return heads.join(f, "file_id", "left").withColumn("rank", version_rank(heads))
 
 
-def current_versions(records: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per entry: the chosen version's attributes, its xml, ``n_versions`` and ``guids``.
+ATTRIBUTES = ["record_id", "guid", "date_created", "date_modified", "source_file", "file_id"]
+
+
+def _choose(versions: DataFrame, carry: list[str]) -> DataFrame:
+    """The best version of each entry: its attributes and the ``carry`` columns, ``n_versions``, ``instant`` and ``guids``.
 
     ``guids`` lists the distinct guids of all the entry's well-formed versions,
     for the unique-key audit, at no extra pass over the fragments.
     """
-    v = ok_versions(records, files)
-    best = F.max_by(
-        F.struct("record_id", "guid", "date_created", "date_modified", "source_file", "file_id", "xml"),
-        F.col("rank"),
-    )
     return (
-        v.groupBy("lexicon_id", "entry_id")
+        versions.groupBy("lexicon_id", "entry_id")
         .agg(
-            best.alias("b"), F.count(F.lit(1)).cast("int").alias("n_versions"), F.max("rank").alias("rank"),
-            F.array_sort(F.collect_set("guid")).alias("guids"),
+            F.max_by(F.struct(*ATTRIBUTES, *carry), F.col("rank")).alias("b"), F.count(F.lit(1)).cast("int").alias("n_versions"),
+            F.max("rank").alias("rank"), F.array_sort(F.collect_set("guid")).alias("guids"),
         )
         .select("lexicon_id", "entry_id", "b.*", "n_versions", F.col("rank.instant").alias("instant"), "guids")
     )
 
 
+def current_versions(records: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per entry: the chosen version's attributes, its ``xml``, ``n_versions`` and ``guids``."""
+    return _choose(ok_versions(records, files), ["xml"])
+
+
 def current_entries(records: DataFrame, files: DataFrame) -> DataFrame:
     """The current-entries table: ``lexicon_id, entry_id, guid, date_created, date_modified, record_id, n_versions``."""
-    return current_versions(records, files).select(
+    return _choose(ok_versions(records, files), []).select(
         "lexicon_id", "entry_id", "guid", "date_created", "date_modified", "record_id", "n_versions"
     )
 
 
-def current_lex(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Current entries with the whole parsed entry in column ``entry``.
+def current_lex(records: DataFrame, files: DataFrame, *elements: str) -> DataFrame:
+    """Current entries with the parsed entry in column ``entry``.
 
-    Columns: ``lexicon_id, entry_id, record_id, source_file, file_id, instant, guids, xml, entry``.
+    Columns: ``lexicon_id, entry_id, record_id, source_file, file_id, instant, guids, entry``.
+    With ``elements`` (such as ``relation`` or ``sense.gloss``), only these are
+    parsed, and they alone travel to where an entry's versions are compared.
+    Without, the text travels, and only the chosen version is parsed.
     """
-    cur = current_versions(records, files).select(
-        "lexicon_id", "entry_id", "record_id", "source_file", "file_id", "instant", "guids", "xml"
-    )
-    return parse_entries(cur)
+    columns = ["lexicon_id", "entry_id", "record_id", "source_file", "file_id", "instant", "guids"]
+    if elements:
+        return _choose(parse_entries(ok_versions(records, files), elements=elements), ["entry"]).select(*columns, "entry")
+    return parse_entries(current_versions(records, files).select(*columns, "xml")).drop("xml")
 
 
 def entry_version_history(records: DataFrame, files: DataFrame) -> DataFrame:

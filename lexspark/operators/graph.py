@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexspark.operators.components import components
 from lexspark.plans.workspace import base_dir
 
 
@@ -29,7 +30,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame) -> DataFrame:
     """``lexicon_id, entry_id, ancestor_id, depth``: every node reachable in one or more steps, at its shortest depth.
 
     Breadth-first: each round extends only the pairs found in the previous
@@ -39,7 +40,7 @@ def closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     e = edges.select("lexicon_id", F.col("src").alias("mid"), F.col("dst").alias("ancestor_id"))
     frontier = edges.select("lexicon_id", F.col("src").alias("entry_id"), F.col("dst").alias("ancestor_id"), F.lit(1).alias("depth"))
     found = frontier
-    for _ in range(max_rounds):
+    while True:
         step = (
             frontier.select("lexicon_id", "entry_id", F.col("ancestor_id").alias("mid"), "depth")
             .join(e, ["lexicon_id", "mid"])
@@ -50,49 +51,23 @@ def closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         new = _cut(step.join(found, ["lexicon_id", "entry_id", "ancestor_id"], "left_anti"))
         if new.isEmpty():
             break
-        found = _cut(found.unionByName(new))
-        frontier = new
+        found, frontier = found.unionByName(new), new
     return found.select("lexicon_id", "entry_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
 
 
-def _min_label_rounds(labels: DataFrame, nbr: DataFrame, max_rounds: int) -> DataFrame:
-    """Propagate the smallest label along ``nbr`` (``lexicon_id, node, other``) until stable, with pointer jumping."""
-    for _ in range(max_rounds):
-        pulled = nbr.join(labels.withColumnRenamed("node", "other"), ["lexicon_id", "other"]).groupBy("lexicon_id", "node").agg(
-            F.min("label").alias("pulled")
-        )
-        step = labels.join(pulled, ["lexicon_id", "node"], "left").select(
-            "lexicon_id", "node", F.least("label", F.coalesce("pulled", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jump = step.join(
-            step.select("lexicon_id", F.col("node").alias("label"), F.col("label").alias("label_of_label")), ["lexicon_id", "label"], "left"
-        ).select("lexicon_id", "node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "old")
-        jump = _cut(jump)
-        changed = not jump.where(F.col("label") != F.col("old")).isEmpty()
-        labels = jump.select("lexicon_id", "node", "label")
-        if not changed:
-            break
-    return labels
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``lexicon_id, entry_id, component_id, size`` for components of two or more nodes, edges undirected."""
-    und = edges.select("lexicon_id", F.col("src").alias("node"), F.col("dst").alias("other")).unionByName(
-        edges.select("lexicon_id", F.col("dst").alias("node"), F.col("src").alias("other"))
-    ).distinct()
-    und = _cut(und)
-    touched = und.select("lexicon_id", "node").distinct()
-    labels = touched.select("lexicon_id", "node", F.col("node").alias("label"))
-    labels = _min_label_rounds(labels, und, max_rounds)
-    sizes = labels.groupBy("lexicon_id", "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["lexicon_id", "label"]).where(F.col("size") >= 2).select(
-        "lexicon_id", F.col("node").alias("entry_id"), F.col("label").alias("component_id"), F.col("size").cast("bigint").alias("size")
+    node = lambda c: F.struct("lexicon_id", F.col(c).alias("id"))
+    labels = components(edges.select(node("src").alias("src"), node("dst").alias("dst")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        "node.lexicon_id", F.col("node.id").alias("entry_id"), F.col("component.id").alias("component_id"), F.col("size").cast("bigint").alias("size")
     )
 
 
-def _trim(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Drop nodes without an incoming or an outgoing edge (they lie on no cycle), repeatedly."""
-    for _ in range(max_rounds):
+    while True:
         has_out = edges.select("lexicon_id", F.col("src").alias("node")).distinct()
         has_in = edges.select("lexicon_id", F.col("dst").alias("node")).distinct()
         kept = _cut(nodes.join(has_out, ["lexicon_id", "node"], "left_semi").join(has_in, ["lexicon_id", "node"], "left_semi"))
@@ -106,7 +81,7 @@ def _trim(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> tuple[DataFram
     return nodes, edges
 
 
-def strongly_connected(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def strongly_connected(edges: DataFrame) -> DataFrame:
     """``lexicon_id, entry_id, cycle_id, size`` for strongly connected sets of two or more nodes.
 
     Forward-backward colouring: after trimming, each node takes the smallest
@@ -117,19 +92,19 @@ def strongly_connected(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     e = _cut(edges.select("lexicon_id", "src", "dst").distinct())
     nodes = e.select("lexicon_id", F.col("src").alias("node")).unionByName(e.select("lexicon_id", F.col("dst").alias("node"))).distinct()
     done = None
-    for _ in range(max_rounds):
-        nodes, e = _trim(nodes, e, max_rounds)
+    while True:
+        nodes, e = _trim(nodes, e)
         if nodes.isEmpty():
             break
         fwd = e.select("lexicon_id", F.col("dst").alias("node"), F.col("src").alias("other"))
-        colour = _forward_min(nodes, fwd, max_rounds)
+        colour = _forward_min(nodes, fwd)
         same = (
             e.join(colour.select("lexicon_id", F.col("node").alias("src"), F.col("label").alias("cs")), ["lexicon_id", "src"])
             .join(colour.select("lexicon_id", F.col("node").alias("dst"), F.col("label").alias("cd")), ["lexicon_id", "dst"])
             .where(F.col("cs") == F.col("cd"))
             .select("lexicon_id", "src", "dst", F.col("cs").alias("c"))
         )
-        scc = _backward_from_roots(colour, same, max_rounds)
+        scc = _backward_from_roots(colour, same)
         done = scc if done is None else done.unionByName(scc)
         done = _cut(done)
         nodes = _cut(nodes.join(scc.select("lexicon_id", "node"), ["lexicon_id", "node"], "left_anti"))
@@ -145,10 +120,10 @@ def strongly_connected(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     )
 
 
-def _forward_min(nodes: DataFrame, fwd: DataFrame, max_rounds: int) -> DataFrame:
+def _forward_min(nodes: DataFrame, fwd: DataFrame) -> DataFrame:
     """Each node's smallest label among itself and the nodes that reach it (no pointer jumping on directed edges)."""
     labels = _cut(nodes.select("lexicon_id", "node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         pulled = fwd.join(labels.withColumnRenamed("node", "other"), ["lexicon_id", "other"]).groupBy("lexicon_id", "node").agg(
             F.min("label").alias("pulled")
         )
@@ -164,12 +139,12 @@ def _forward_min(nodes: DataFrame, fwd: DataFrame, max_rounds: int) -> DataFrame
     return labels
 
 
-def _backward_from_roots(colour: DataFrame, same: DataFrame, max_rounds: int) -> DataFrame:
+def _backward_from_roots(colour: DataFrame, same: DataFrame) -> DataFrame:
     """``lexicon_id, node, c``: nodes of colour c that reach the root c along edges of that colour."""
     reached = _cut(colour.where(F.col("node") == F.col("label")).select("lexicon_id", "node", F.col("label").alias("c")))
     frontier = reached
     back = same.select("lexicon_id", F.col("dst").alias("node"), F.col("src").alias("prev"), "c")
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(back, ["lexicon_id", "node", "c"]).select("lexicon_id", F.col("prev").alias("node"), "c").distinct()
         new = _cut(step.join(reached, ["lexicon_id", "node", "c"], "left_anti"))
         if new.isEmpty():

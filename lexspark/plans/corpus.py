@@ -20,9 +20,9 @@ from lexspark.operators import stats as S
 from lexspark.sources import tables as T
 
 
-def current_lex(spark: SparkSession, folder: str) -> DataFrame:
-    """Current entries with the parsed nested ``entry`` struct."""
-    return C.current_lex(T.lift_records(spark, folder), T.lift_files(spark, folder))
+def current_lex(spark: SparkSession, folder: str, *elements: str) -> DataFrame:
+    """Current entries with the parsed nested ``entry`` struct, whole or with only the ``elements`` named."""
+    return C.current_lex(T.lift_records(spark, folder), T.lift_files(spark, folder), *elements)
 
 
 def written_current_lex(spark: SparkSession, folder: str, path: str) -> DataFrame:
@@ -32,7 +32,7 @@ def written_current_lex(spark: SparkSession, folder: str, path: str) -> DataFram
     costly step, while every later read of the table prunes it to the columns
     it needs. The table also cuts the plan's lineage.
     """
-    current_lex(spark, folder).drop("xml").write.mode("overwrite").parquet(path)
+    current_lex(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -57,51 +57,51 @@ def entry_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headwords(spark: SparkSession, folder: str) -> DataFrame:
-    return X.headwords(current_lex(spark, folder))
+    return X.headwords(current_lex(spark, folder, "lexical-unit"))
 
 
 def morph_types(spark: SparkSession, folder: str) -> DataFrame:
-    return X.morph_types(current_lex(spark, folder))
+    return X.morph_types(current_lex(spark, folder, "trait"))
 
 
 def citation_forms(spark: SparkSession, folder: str) -> DataFrame:
-    return X.citation_forms(current_lex(spark, folder))
+    return X.citation_forms(current_lex(spark, folder, "citation"))
 
 
 def pronunciations(spark: SparkSession, folder: str) -> DataFrame:
-    return X.pronunciations(current_lex(spark, folder))
+    return X.pronunciations(current_lex(spark, folder, "pronunciation"))
 
 
 def allomorphs(spark: SparkSession, folder: str) -> DataFrame:
-    return X.allomorphs(current_lex(spark, folder))
+    return X.allomorphs(current_lex(spark, folder, "variant"))
 
 
 def custom_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return X.custom_fields(current_lex(spark, folder))
+    return X.custom_fields(current_lex(spark, folder, "field", "sense._id", "sense.field"))
 
 
 def parts_of_speech(spark: SparkSession, folder: str) -> DataFrame:
-    return X.parts_of_speech(current_lex(spark, folder))
+    return X.parts_of_speech(current_lex(spark, folder, "sense._id", "sense.grammatical-info"))
 
 
 def glosses(spark: SparkSession, folder: str) -> DataFrame:
-    return X.glosses(current_lex(spark, folder))
+    return X.glosses(current_lex(spark, folder, "sense._id", "sense.gloss"))
 
 
 def definitions(spark: SparkSession, folder: str) -> DataFrame:
-    return X.definitions(current_lex(spark, folder))
+    return X.definitions(current_lex(spark, folder, "sense._id", "sense.definition"))
 
 
 def reversals(spark: SparkSession, folder: str) -> DataFrame:
-    return X.reversals(current_lex(spark, folder))
+    return X.reversals(current_lex(spark, folder, "sense._id", "sense.reversal"))
 
 
 def examples(spark: SparkSession, folder: str) -> DataFrame:
-    return X.examples(current_lex(spark, folder))
+    return X.examples(current_lex(spark, folder, "sense._id", "sense.example"))
 
 
 def sense_traits(spark: SparkSession, folder: str) -> DataFrame:
-    return X.sense_traits(current_lex(spark, folder))
+    return X.sense_traits(current_lex(spark, folder, "sense._id", "sense.trait"))
 
 
 def forms_long(spark: SparkSession, folder: str, element: str | None = None) -> DataFrame:
@@ -109,34 +109,34 @@ def forms_long(spark: SparkSession, folder: str, element: str | None = None) ->
 
 
 def relations(spark: SparkSession, folder: str) -> DataFrame:
-    return X.relations(current_lex(spark, folder))
+    return X.relations(current_lex(spark, folder, "relation", "sense._id", "sense.relation"))
 
 
 def relation_traits(spark: SparkSession, folder: str) -> DataFrame:
-    return X.relation_traits(current_lex(spark, folder))
+    return X.relation_traits(current_lex(spark, folder, "relation", "sense._id", "sense.relation"))
 
 
 def note_texts(spark: SparkSession, folder: str) -> DataFrame:
-    return X.note_texts(current_lex(spark, folder))
+    return X.note_texts(current_lex(spark, folder, "note", "sense._id", "sense.note"))
 
 
 def fold_punctuation(spark: SparkSession, folder: str) -> DataFrame:
     """Note texts with ',' folded to ';' and '"' to an apostrophe inside each form before the join."""
-    return X.note_texts(current_lex(spark, folder), fold=True).select(
+    return X.note_texts(current_lex(spark, folder, "note", "sense._id", "sense.note"), fold=True).select(
         "lexicon_id", "entry_id", "sense_ord", "ord", "text"
     )
 
 
 def number_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return X.number_notes(current_lex(spark, folder))
+    return X.number_notes(current_lex(spark, folder, "note", "sense._id", "sense.note"))
 
 
 def number_empty_refs(spark: SparkSession, folder: str) -> DataFrame:
-    return X.number_empty_refs(current_lex(spark, folder))
+    return X.number_empty_refs(current_lex(spark, folder, "relation"))
 
 
 def variant_map(spark: SparkSession, folder: str) -> DataFrame:
-    return X.variant_maps(current_lex(spark, folder))
+    return X.variant_maps(current_lex(spark, folder, "relation"))
 
 
 def entries_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,20 +148,20 @@ def senses_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entry_backlinks(spark: SparkSession, folder: str) -> DataFrame:
-    return L.entry_backlinks(current_lex(spark, folder))
+    return L.entry_backlinks(current_lex(spark, folder, "lexical-unit", "relation"))
 
 
 def sense_backlinks(spark: SparkSession, folder: str) -> DataFrame:
-    return L.sense_backlinks(current_lex(spark, folder))
+    return L.sense_backlinks(current_lex(spark, folder, "relation", "sense._id", "sense.relation"))
 
 
 def headword_variant_summary(spark: SparkSession, folder: str) -> DataFrame:
     """For each headword, which entries are its variants or are built from it."""
-    return L.headword_variant_summary(current_lex(spark, folder))
+    return L.headword_variant_summary(current_lex(spark, folder, "lexical-unit", "relation"))
 
 
 def most_cited_entries(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return L.most_cited_entries(current_lex(spark, folder), k)
+    return L.most_cited_entries(current_lex(spark, folder, "lexical-unit", "relation"), k)
 
 
 def variants_of(spark: SparkSession, folder: str, lexicon_id: str | None = None, target_id: str | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ def variants_of(spark: SparkSession, folder: str, lexicon_id: str | None = None,
     by lexicon and id), found by a small aggregation, so the lookup always has
     something to find.
     """
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "relation")
     if lexicon_id is None or target_id is None:
         top = (
             L.backlink_edges(lex).groupBy("lexicon_id", "key").count()
@@ -195,41 +195,41 @@ def lexicon_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gloss_language_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "sense._id", "sense.gloss")
     return S.gloss_language_coverage(X.senses(lex), X.glosses(lex))
 
 
 def pos_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return S.pos_distribution(X.parts_of_speech(current_lex(spark, folder)))
+    return S.pos_distribution(X.parts_of_speech(current_lex(spark, folder, "sense._id", "sense.grammatical-info")))
 
 
 def semantic_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return S.semantic_domain_counts(X.sense_traits(current_lex(spark, folder)))
+    return S.semantic_domain_counts(X.sense_traits(current_lex(spark, folder, "sense._id", "sense.trait")))
 
 
 def semantic_domain_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Senses and entries per lexicon under each semantic domain, counting sub-domains into their parents."""
-    return S.domain_rollup(X.sense_traits(current_lex(spark, folder)), T.range_values(spark, folder))
+    return S.domain_rollup(X.sense_traits(current_lex(spark, folder, "sense._id", "sense.trait")), T.range_values(spark, folder))
 
 
 def pos_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Senses and entries per lexicon under each part of speech, counting subclasses into their parent class."""
-    return S.pos_rollup(X.parts_of_speech(current_lex(spark, folder)), T.range_values(spark, folder))
+    return S.pos_rollup(X.parts_of_speech(current_lex(spark, folder, "sense._id", "sense.grammatical-info")), T.range_values(spark, folder))
 
 
 def relation_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     """Symmetric relations (Compare, synonym) whose target does not point back."""
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "relation", "sense._id", "sense.relation")
     return Q.missing_reciprocals(lex, X.relations(lex))
 
 
 def sense_order_check(spark: SparkSession, folder: str) -> DataFrame:
     """Senses whose order attribute is not a number, repeats, is missing beside numbered siblings, or disagrees with the sense's position."""
-    return Q.sense_order_faults(current_lex(spark, folder))
+    return Q.sense_order_faults(current_lex(spark, folder, "sense._id", "sense._order"))
 
 
 def relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "relation", "sense._id", "sense.relation")
     return S.relation_type_counts(X.relations(lex), lex)
 
 
@@ -250,7 +250,7 @@ def nfc_headword_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reversal_index(spark: SparkSession, folder: str) -> DataFrame:
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "lexical-unit", "sense._id", "sense.reversal")
     return S.reversal_index(X.reversals(lex), X.headwords(lex))
 
 
@@ -275,7 +275,7 @@ def header_range_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entry_search_by_gloss(spark: SparkSession, folder: str, word: str = "water") -> DataFrame:
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "lexical-unit", "sense._id", "sense.gloss")
     return S.entry_search_by_gloss(X.glosses(lex), X.headwords(lex), word)
 
 
@@ -370,7 +370,7 @@ def component_closure(spark: SparkSession, folder: str) -> DataFrame:
     """All direct and indirect components of each complex form, with the shortest depth."""
     from lexspark.operators import graph as G
 
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "relation", "sense._id", "sense.relation")
     return G.closure(G.resolved_edges(lex, X.relations(lex), ["_component-lexeme"]))
 
 
@@ -378,15 +378,15 @@ def relation_components(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of entries connected by any resolved entry-level relation, ignoring direction."""
     from lexspark.operators import graph as G
 
-    lex = current_lex(spark, folder)
-    return G.connected_components(lex, G.resolved_edges(lex, X.relations(lex)))
+    lex = current_lex(spark, folder, "relation", "sense._id", "sense.relation")
+    return G.connected_components(G.resolved_edges(lex, X.relations(lex)))
 
 
 def relation_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Entries on a directed cycle of resolved entry-level relations."""
     from lexspark.operators import graph as G
 
-    lex = current_lex(spark, folder)
+    lex = current_lex(spark, folder, "relation", "sense._id", "sense.relation")
     return G.strongly_connected(G.resolved_edges(lex, X.relations(lex)))
 
 

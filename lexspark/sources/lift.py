@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexspark.functions.schema import ENTRY_DDL, HEAD_DDL
+from lexspark.functions.schema import HEAD_DDL, entry_schema
 from lexspark.functions.text import strip_inline_markup
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -82,9 +82,9 @@ def prepare_entry_xml(c: Column | str) -> Column:
     return F.regexp_replace(body, r"(?U)\s+(</text\s*>)", "$1")
 
 
-def parse_entries(df: DataFrame, xml_col: str = "xml", name: str = "entry") -> DataFrame:
-    """Add ``name``, the whole entry parsed from ``xml_col`` with the fixed schema."""
-    return _parse_once(df, F.from_xml(prepare_entry_xml(xml_col), ENTRY_DDL, XML_OPTIONS), name)
+def parse_entries(df: DataFrame, xml_col: str = "xml", name: str = "entry", elements: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``name``, the entry parsed from ``xml_col``: whole, or only the ``elements`` named (see ``entry_schema``)."""
+    return _parse_once(df, F.from_xml(prepare_entry_xml(xml_col), entry_schema(*elements), XML_OPTIONS), name)
 
 
 def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:

@@ -14,28 +14,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` when it was read as fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task, and parsing
-    its XML would then run on one core. Hash partitioning (deterministic, so a
-    retried task sees the same rows) spreads the work; a table that already
-    arrives in enough splits, as any large table does, is left untouched.
-    """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect) cannot
-        # report split counts; the input is then used as it is read.
-        return df
-    if have >= want:
-        return df
-    return df.repartition(want, key)
+FRAGMENT_PARTITIONS = "spark.lexspark.fragmentPartitions"
 
 
 def lift_records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "lift_records"), "record_id")
+    """The raw fragments.
+
+    A table stored as one large row group is read by one task, and its XML is
+    then parsed on one core. Set ``spark.lexspark.fragmentPartitions`` on the
+    session to deal the fragments into that many partitions first.
+    """
+    records = read_table(spark, folder, "lift_records")
+    partitions = spark.conf.get(FRAGMENT_PARTITIONS, None)
+    return records.repartition(int(partitions), "record_id") if partitions else records
 
 
 def lift_files(spark: SparkSession, folder: str) -> DataFrame:
