@@ -96,11 +96,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = part_numbers()
-        for b in batches:
-            for own, _ in slices(b, "text", part_bytes):
-                spare_memory()
-                for row in word_lists(next(numbers), own.column("id"), own.column("text"), buckets):
-                    yield pa.RecordBatch.from_arrays([pa.array([row.get(c)], t) for c, t in types.items()], names=list(types))
+        for own, _ in slices(batches, "text", part_bytes):
+            for row in word_lists(next(numbers), own.column("id"), own.column("text"), buckets):
+                yield pa.RecordBatch.from_arrays([pa.array([row.get(c)], t) for c, t in types.items()], names=list(types))
 
     lists = stored(rows.mapInArrow(split, LISTS), "word-lists", "kind")
 

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, sharding, simhash, vector_search
+from lexspark.llm.memory import small_batches
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    small_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every document: texts whose SimHashes differ in three bits or fewer are one group."""
-    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    found = simhash.near_duplicates(_documents(spark, folder))
     return found.select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id")
     )
@@ -20,13 +26,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, the text measures, ``base_failed`` and ``kept`` for every document."""
-    judged = quality_rules.judge(read_table(spark, folder, "documents"))
+    judged = quality_rules.judge(_documents(spark, folder))
     return judged.select("doc_id", *(f"verdict.{c}" for c in [*quality_rules.MEASURES, "base_failed", "kept"]))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its sequence of at most 1,024 tokens and its place in it."""
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"))
+    pieces = packing.token_pieces(_documents(spark, folder))
     pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
     return packing.pack(pieces).select(F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
@@ -38,7 +44,7 @@ def _remainder(n: int):
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for every document; a quarter of the documents is held out from training."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     held_out = _remainder(4) == 2
     model = language_id.fit(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
@@ -51,7 +57,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document; labels of a fifth of the documents are held out from training."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    docs, labels = _documents(spark, folder), read_table(spark, folder, "labels")
     held_out = _remainder(5) == 0
     ranker = quality_model.fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality(F.col("text"), ranker).alias("score"))
@@ -60,7 +66,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every document, without passages of 200 bytes or more that occur twice."""
-    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    found = repeats.remove_repeats(_documents(spark, folder))
     return found.select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", F.size("repeats.spans").cast("bigint").alias("n_spans"), F.sha2("repeats.kept", 256).alias("kept_sha256")
     )
@@ -68,7 +74,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every document: its token ids, and its bytes decoded from them."""
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents")))
+    decoded = bpe.decode(bpe.encode(_documents(spark, folder)))
     return decoded.select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -84,7 +90,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 24 shards whose row counts differ by one at most; equal texts stay together where they fit."""
-    docs = read_table(spark, folder, "documents").select(
+    docs = _documents(spark, folder).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), F.xxhash64("text").alias("text_hash"),
     )

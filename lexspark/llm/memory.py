@@ -5,6 +5,17 @@ from __future__ import annotations
 import ctypes
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand rows to Python a thousand at a time at most; whole texts are large rows."""
+    rows = int(spark.conf.get(ROWS_PER_BATCH))
+    if not 0 < rows <= TEXTS_PER_BATCH:
+        spark.conf.set(ROWS_PER_BATCH, str(TEXTS_PER_BATCH))
 
 
 def spare_memory() -> None:

@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexspark.llm.memory import spare_memory
 from lexspark.llm.parts import slices
 from lexspark.llm.tokens import encoder, vocabulary_path
 from lexspark.plans.workspace import stored
@@ -46,8 +45,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(path)
-        for b, _ in (s for whole in batches for s in slices(whole, "text")):
-            spare_memory()
+        for b, _ in slices(batches, "text"):
             row, piece, start, length, ids = [], [], [], [], []
             for i, text in enumerate(b.column("text")):
                 own = np.concatenate([enc.encode_to_numpy(text.as_py() or "").astype("<u4", copy=False), end])

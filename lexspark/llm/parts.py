@@ -38,14 +38,26 @@ def unpacked(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def slices(rows: pa.RecordBatch, text_col: str, part_bytes: int = PART_BYTES) -> Iterator[tuple[pa.RecordBatch, int]]:
-    """``rows`` cut so that each piece has about ``part_bytes`` bytes of text, with that number; a longer text is alone."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(rows.column(text_col)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at, before = 0, 0
-    while at < len(sizes):
-        end = max(at + 1, int(np.searchsorted(sizes, before + part_bytes, "right")))
-        yield rows.slice(at, end - at), int(sizes[end - 1]) - before
-        at, before = end, int(sizes[end - 1])
+def slices(batches: Iterator[pa.RecordBatch], text_col: str, part_bytes: int = PART_BYTES) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows of all ``batches`` in pieces of about ``part_bytes`` bytes of text, with that number; a longer text is alone."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    whole = lambda: pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+    for b in batches:
+        spare_memory()
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(text_col)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at, before = 0, 0
+        while at < len(ends):
+            end = max(at + (not held), int(np.searchsorted(ends, before + part_bytes - size, "right")))
+            if end > at:
+                held.append(b.slice(at, end - at))
+                size, before = size + int(ends[end - 1]) - before, int(ends[end - 1])
+            if end < len(ends):
+                yield whole(), size
+                held, size = [], 0
+            at = end
+    if held:
+        yield whole(), size
 
 
 def part_numbers() -> Iterator[int]:
@@ -61,10 +73,8 @@ def in_parts(docs: DataFrame, text_col: str = "text", part_bytes: int = PART_BYT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = part_numbers()
-        for b in batches:
-            spare_memory()
-            for rows, n_bytes in slices(b, text_col, part_bytes):
-                yield pa.RecordBatch.from_pydict({"part": [next(numbers)], "n_bytes": [n_bytes], "rows": [packed(rows)]})
+        for rows, n_bytes in slices(batches, text_col, part_bytes):
+            yield pa.RecordBatch.from_pydict({"part": [next(numbers)], "n_bytes": [n_bytes], "rows": [packed(rows)]})
 
     return stored(docs.mapInArrow(run, "part bigint, n_bytes bigint, rows binary"), "parts")
 
