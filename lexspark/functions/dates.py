@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+_DATE = r"^\d{4}-?\d{2}-?\d{2}"
+_DATE_ONLY = r"^(\d{4}-\d{2}-\d{2}|\d{8})$"
+_DATE_TIME = (
+    r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}(:\d{2}(:\d{2}([.,]\d{1,9})?)?)?|\d{8}T\d{2}(\d{2}(\d{2}([.,]\d{1,9})?)?)?)"
+    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+)
 
 
 def has_time_part(c: Column) -> Column:
     """True when the value carries a time of day."""
-    return c.rlike(r"^\d{4}-\d{2}-\d{2}[T ]")
+    return c.rlike(_DATE + "[T ]")
 
 
 def is_date_only(c: Column) -> Column:
@@ -25,15 +29,24 @@ def is_date_only(c: Column) -> Column:
 
 
 def iso_instant(c: Column | str) -> Column:
-    """Parse ISO 8601 text into a timestamp; NULL when it is not ISO 8601."""
-    s = F.col(c) if isinstance(c, str) else c
-    s = F.trim(s)
-    # Bring every accepted shape to yyyy-MM-ddTHH:mm:ss[.fraction]+hh:mm.
-    norm = F.when(s.rlike(_DATE_ONLY), F.concat(s, F.lit("T00:00:00+00:00")))
-    t = F.regexp_replace(s, " ", "T")
-    t = F.when(t.rlike(r"T\d{2}:\d{2}(Z|[+-]|$)"), F.regexp_replace(t, r"(T\d{2}:\d{2})", "$1:00")).otherwise(t)
-    t = F.regexp_replace(t, r"Z$", "+00:00")
-    t = F.regexp_replace(t, r"([+-]\d{2})(\d{2})$", "$1:$2")
-    t = F.when(t.rlike(r"[+-]\d{2}:\d{2}$"), t).otherwise(F.concat(t, F.lit("+00:00")))
-    norm = norm.otherwise(F.when(s.rlike(_DATE_TIME), t))
-    return F.try_to_timestamp(norm, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
+    """Parse ISO 8601 text, extended or basic, into a timestamp; NULL when it is not ISO 8601."""
+    s = F.trim(F.col(c) if isinstance(c, str) else c)
+    # Bring every accepted shape to yyyy-MM-ddTHH:mm:ss[.fraction]+hh:mm, one part at a time.
+    steps = [
+        (r"^(\d{4})(\d{2})(\d{2})", "$1-$2-$3"),
+        (r"^(.{10}) ", "$1T"),
+        (r"^(.{10})$", "$1T00"),
+        (r"T(\d{2})(\d{2})", "T$1:$2"),
+        (r"T(\d{2}:\d{2})(\d{2})", "T$1:$2"),
+        (r"T(\d{2})(?!:|\d)", "T$1:00"),
+        (r"T(\d{2}:\d{2})(?!:|\d)", "T$1:00"),
+        (r",", "."),
+        (r"(T[^Z+-]*)Z?$", "$1+00:00"),
+        (r"(T.*[+-]\d{2})$", "$1:00"),
+        (r"(T.*[+-]\d{2})(\d{2})$", "$1:$2"),
+    ]
+    t = s
+    for pattern, replacement in steps:
+        t = F.regexp_replace(t, pattern, replacement)
+    ok = s.rlike(_DATE_ONLY) | s.rlike(_DATE_TIME)
+    return F.try_to_timestamp(F.when(ok, t), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))

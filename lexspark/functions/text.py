@@ -26,8 +26,17 @@ def _tags_pattern(names: list[str]) -> str:
     return rf"</?(?:{alt})(?=[\s/>]){_TAG_BODY}>"
 
 
-# Inline markup that is removed before parsing; its text stays in place.
-INLINE_TAGS = ["span"]
+# One tag inside a <text> element, with what precedes it there ($1: the start tag
+# or the end of the previous match, $2: characters and CDATA sections).
+_TAG_IN_TEXT = (
+    r"""(<text(?:\s[^>]*)?(?<!/)>|\G(?!\A))((?:[^<]++|<!\[CDATA\[(?s:.*?)\]\]>)*+)"""
+    rf"""</?(?!text[\s/>])[\w:.-]+{_TAG_BODY}>"""
+)
+# Unicode white space, as itself or as a numeric character reference.
+_SPACE = (
+    r"(?:\s|&#(?:0*(?:9|1[0-3]|32|133|160|5760|819[2-9]|820[0-2]|823[239]|8287|12288)"
+    r"|x0*(?:9|[a-dA-D]|20|85|[aA]0|1680|200[0-9aA]|202[89fF]|205[fF]|3000));)+"
+)
 # Tags that flatten_markup removes from stored text.
 MARKUP_TAGS = ["span", "form", "text", "gloss", "reversal"]
 
@@ -37,14 +46,17 @@ def utrim(c: Column | str) -> Column:
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _TRIM, "")
 
 
-def strip_inline_markup(c: Column | str) -> Column:
-    """Remove inline ``span`` tags from raw XML, keeping the text inside them.
+def plain_text_elements(c: Column | str) -> Column:
+    """Raw XML whose ``<text>`` elements hold text only, trimmed at both ends.
 
-    Entities are still encoded at this point, so an escaped ``&lt;span&gt;`` is
-    not touched and survives as literal text after parsing.
+    Tags inside them, such as ``span`` or ``b``, are removed and the text in the
+    tags stays. Entities are still encoded at this point, so an escaped
+    ``&lt;span&gt;`` survives as literal text, as does a tag in a CDATA section.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _tags_pattern(INLINE_TAGS), "")
+    col = F.regexp_replace(col, _TAG_IN_TEXT, "$1$2")
+    col = F.regexp_replace(col, rf"(?U)(<text(?:\s[^>]*)?>){_SPACE}", "$1")
+    return F.regexp_replace(col, rf"(?U){_SPACE}(</text\s*>)", "$1")
 
 
 def decode_entities(c: Column) -> Column:

@@ -80,12 +80,13 @@ def current_entries(records: DataFrame, files: DataFrame) -> DataFrame:
 def current_lex(records: DataFrame, files: DataFrame, *elements: str) -> DataFrame:
     """Current entries with the parsed entry in column ``entry``.
 
-    Columns: ``lexicon_id, entry_id, record_id, source_file, file_id, instant, guids, entry``.
+    Columns: ``lexicon_id, entry_id, record_id, source_file, file_id, date_created,
+    instant, guids, entry``.
     With ``elements`` (such as ``relation`` or ``sense.gloss``), only these are
     parsed, and they alone travel to where an entry's versions are compared.
     Without, the text travels, and only the chosen version is parsed.
     """
-    columns = ["lexicon_id", "entry_id", "record_id", "source_file", "file_id", "instant", "guids"]
+    columns = ["lexicon_id", "entry_id", "record_id", "source_file", "file_id", "date_created", "instant", "guids"]
     if elements:
         return _choose(parse_entries(ok_versions(records, files), elements=elements), ["entry"]).select(*columns, "entry")
     return parse_entries(current_versions(records, files).select(*columns, "xml")).drop("xml")

@@ -136,11 +136,21 @@ def check_unique_keys(lex: DataFrame, heads: DataFrame | None = None, check_refs
             empty,
         )
 
+    def field_rules(fields: Column, sid: Column) -> Column:
+        """Of the fields of one owner: languages within a field, and types among them."""
+        types = _repeat_findings("field_type", F.transform(fields, lambda f: f["_type"]), sid, "field type")
+        return F.concat(per_element(fields, "field", sid), F.coalesce(types, empty))
+
+    def each_owner(owners: Column, rules) -> Column:
+        return flat_map(owners, rules, f"array<{FINDING}>")
+
     def owner_rules(o: Column, sid: Column, is_sense: bool) -> Column:
         parts = [
             per_element(o["note"], "note", sid),
-            per_element(o["field"], "field", sid),
-            F.coalesce(_repeat_findings("field_type", F.transform(o["field"], lambda f: f["_type"]), sid, "field type"), empty),
+            field_rules(o["field"], sid),
+            each_owner(o["relation"], lambda r: field_rules(r["field"], sid)),
+            each_owner(o["example"], lambda x: per_element(x["note"], "note", sid)) if is_sense
+            else each_owner(o["pronunciation"], lambda p: field_rules(p["field"], sid)),
         ]
         if is_sense:
             parts += [
@@ -302,8 +312,16 @@ def domain_items(lex: DataFrame) -> DataFrame:
     return lex.select(*KEYS, F.inline(all_items))
 
 
-def allowed_values(files: DataFrame, range_values: DataFrame) -> DataFrame:
-    """``tag, value`` pairs that pass: range values under their lists' tags, and each lexicon's ``doc_lang``."""
+def allowed_values(files: DataFrame, range_values: DataFrame, allowed: dict[str, list[str]] | None = None) -> DataFrame:
+    """``tag, value`` pairs that pass: range values under their lists' tags, and each lexicon's ``doc_lang``.
+
+    ``allowed`` replaces the values of whole ranges, named as in ``RANGE_TAGS``.
+    """
+    if unknown := set(allowed or ()) - set(RANGE_TAGS):
+        raise ValueError(f"no such range: {', '.join(sorted(unknown))}")
+    if allowed:
+        own = files.sparkSession.createDataFrame([(r, v) for r, values in allowed.items() for v in values], "range_id string, value_id string")
+        range_values = range_values.where(~F.col("range_id").isin(list(allowed))).select("range_id", "value_id").unionByName(own)
     tag_of = F.create_map(*[x for rid, tags in RANGE_TAGS.items() for x in (F.lit(rid), F.array(*[F.lit(t) for t in tags]))])
     ranges = range_values.where(F.col("range_id").isin(list(RANGE_TAGS))).select(
         F.explode(tag_of[F.col("range_id")]).alias("tag"), F.col("value_id").alias("value")
@@ -312,16 +330,17 @@ def allowed_values(files: DataFrame, range_values: DataFrame) -> DataFrame:
     return ranges.unionByName(docs).where(F.col("value").isNotNull()).distinct()
 
 
-def check_domains(lex: DataFrame, files: DataFrame, range_values: DataFrame) -> DataFrame:
+def check_domains(lex: DataFrame, files: DataFrame, range_values: DataFrame, allowed: dict[str, list[str]] | None = None) -> DataFrame:
     """Languages, trait names and field types outside the allowed lists.
 
-    Allowed lists come from ``range_values``; the vernacular language of a
+    Allowed lists come from ``range_values``, or from ``allowed`` for the ranges
+    that it names (see ``allowed_values``); the vernacular language of a
     lexicon is the ``doc_lang`` of its latest export file. Every checked value
     is looked up in one left join on ``(tag, value)`` against the allowed
     pairs, a table of the range values plus one row per lexicon, which the
     planner broadcasts while it is small. A value with no match is a finding.
     """
-    ok = allowed_values(files, range_values).withColumn("_ok", F.lit(True))
+    ok = allowed_values(files, range_values, allowed).withColumn("_ok", F.lit(True))
     found = domain_items(lex).join(ok, ["tag", "value"], "left").where(F.col("_ok").isNull())
     detail = (
         F.when(F.col("rule") == "empty_field_type", F.lit("field without type"))

@@ -10,7 +10,7 @@ join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexspark.functions import nested as N
@@ -159,6 +159,22 @@ def homograph_groups(headwords: DataFrame) -> DataFrame:
     )
 
 
+def homograph_numbers(headwords: DataFrame, created: DataFrame) -> DataFrame:
+    """A number (1, 2, ...) for each entry that shares its headword (in NFC) with others of its lexicon.
+
+    Numbers follow the time of creation, an unknown time first, then the entry
+    id, so later edits and new entries never change them. ``created`` has
+    ``lexicon_id, entry_id, date_created``.
+    """
+    h = headwords.where(F.col("headword").isNotNull()).select(*KEYS, nfc(F.col("headword")).alias("headword_nfc"))
+    group = Window.partitionBy("lexicon_id", "headword_nfc")
+    numbered = h.join(created.select(*KEYS, iso_instant("date_created").alias("at")), KEYS).select(
+        *KEYS, "headword_nfc", F.row_number().over(group.orderBy(F.col("at").asc_nulls_first(), "entry_id")).alias("homograph_number"),
+        F.count(F.lit(1)).over(group).alias("n"),
+    )
+    return numbered.where("n > 1").drop("n")
+
+
 def nfc_headword_report(headwords: DataFrame) -> DataFrame:
     """Headwords not stored in Unicode NFC, with their NFC form."""
     h = headwords.where(F.col("headword").isNotNull()).select(*KEYS, "headword", nfc(F.col("headword")).alias("headword_nfc"))

@@ -54,14 +54,14 @@ def lift_to_csv_tables(spark: SparkSession, folder: str, out: str | None = None)
     )
     sense_rows = E.json_cells(senses.select(*SENSE_CSV_COLUMNS), SENSE_CSV_NESTED)
     E.write_csv(entry_rows, f"{out}/entries")
-    E.write_csv(sense_rows, f"{out}/senses", guarded=())
+    E.write_csv(sense_rows, f"{out}/senses")
     return E.read_csv(spark, f"{out}/entries", ENTRY_CSV_DDL)
 
 
 def read_csv_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read the two tables written by ``lift_to_csv_tables`` back, with nested cells typed."""
     e = E.read_csv(spark, f"{path}/entries", ENTRY_CSV_DDL)
-    s = E.read_csv(spark, f"{path}/senses", SENSE_CSV_DDL, guarded=())
+    s = E.read_csv(spark, f"{path}/senses", SENSE_CSV_DDL)
     e = e.select(
         *[c for c in ["lexicon_id", "headword", "entry_id", "morph_type", "pronunciation"]],
         F.from_json("variant_of", REL_MAP_DDL).alias("variant_of"), F.from_json("these_vars", REL_MAP_DDL).alias("these_vars"),

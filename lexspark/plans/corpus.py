@@ -245,6 +245,12 @@ def homograph_groups(spark: SparkSession, folder: str) -> DataFrame:
     return S.homograph_groups(headwords(spark, folder))
 
 
+def homograph_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable homograph numbers, as dictionaries print them."""
+    lex = current_lex(spark, folder, "lexical-unit")
+    return S.homograph_numbers(X.headwords(lex), lex)
+
+
 def nfc_headword_report(spark: SparkSession, folder: str) -> DataFrame:
     return S.nfc_headword_report(headwords(spark, folder))
 
@@ -314,8 +320,10 @@ def check_unique_keys(spark: SparkSession, folder: str, check_refs: bool = False
     return _strict(Q.check_unique_keys(current_lex(spark, folder), None, check_refs), strict)
 
 
-def check_domains(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    return _strict(Q.check_domains(current_lex(spark, folder), T.lift_files(spark, folder), T.range_values(spark, folder)), strict)
+def check_domains(spark: SparkSession, folder: str, strict: bool = False, allowed: dict[str, list[str]] | None = None) -> DataFrame:
+    """Values outside the allowed lists: those of ``range_values``, or of ``allowed`` (range id to values) where it names a range."""
+    lex, files, ranges = current_lex(spark, folder), T.lift_files(spark, folder), T.range_values(spark, folder)
+    return _strict(Q.check_domains(lex, files, ranges, allowed), strict)
 
 
 def _check_references(spark: SparkSession, folder: str, lex: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexspark.operators import nest as NE
 from lexspark.operators import sheets as OS
@@ -42,12 +43,18 @@ def migrate_legacy_sheets(spark: SparkSession, folder: str, out: str | None = No
     """Legacy entry and sense sheet rows with nested cells rewritten as JSON.
 
     Writes the migrated sheets under ``out`` (``entries`` and ``senses``: every
-    column of the legacy rows, nested cells now JSON) and returns the entry
-    rows' converted cells.
+    column of the legacy rows, nested cells now JSON) and, under ``quarantine``,
+    the text of every cell that could not be read. Returns the entry rows'
+    converted cells.
     """
     out = job_dir(spark, "migrate_legacy_sheets", out)
     SS.migrate_legacy(T.entry_sheet(spark, folder), list(SS.ENTRY_NESTED)).write.mode("overwrite").parquet(f"{out}/entries")
     SS.migrate_legacy(T.sense_sheet(spark, folder), list(SS.SENSE_NESTED)).write.mode("overwrite").parquet(f"{out}/senses")
+    bad = [
+        spark.read.parquet(f"{out}/{sheet}").select(F.lit(sheet).alias("sheet"), "sheet_row_id", "lexicon_id", F.explode("unreadable").alias("column", "cell"))
+        for sheet in ("entries", "senses")
+    ]
+    bad[0].unionByName(bad[1]).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/entries").select("sheet_row_id", "lexicon_id", "entry_id", *SS.ENTRY_NESTED)
 
 

@@ -50,8 +50,12 @@ def entry_json(entry: Column) -> Column:
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
-    """``lexicon_id, json`` rows as JSON Lines, one folder per lexicon."""
-    rows.select("lexicon_id", "json").write.mode("overwrite").partitionBy("lexicon_id").text(path)
+    """``lexicon_id, json`` rows as JSON Lines, one folder per lexicon.
+
+    Rows are grouped by lexicon first, so the number of files does not grow with
+    the number of tasks; Spark splits the group of a very large lexicon.
+    """
+    rows.select("lexicon_id", "json").hint("rebalance", "lexicon_id").write.mode("overwrite").partitionBy("lexicon_id").text(path)
 
 
 JSON_READ_DDL = ENTRY_DDL + ", lexicon_id string"

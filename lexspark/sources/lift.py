@@ -8,17 +8,16 @@ ever affects its own row.
 Two parses are used. ``fragment_heads`` reads the raw text with a schema of
 root attributes only: it decides whether the fragment is well formed and gives
 the id and dates needed to pick versions. ``parse_entries`` reads the whole
-entry, after inline ``span`` tags are removed, and is run only on the chosen
-versions.
+entry, or the elements a job needs, after inline tags are removed from its texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexspark.functions.schema import HEAD_DDL, entry_schema
-from lexspark.functions.text import strip_inline_markup
+from lexspark.functions.text import plain_text_elements
 
 XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -73,13 +72,10 @@ def fragment_heads(records: DataFrame, xml_col: str = "xml") -> DataFrame:
 def prepare_entry_xml(c: Column | str) -> Column:
     """Raw fragment text made ready for the full parse.
 
-    Drops a byte-order mark, removes inline ``span`` tags (their text stays in
-    place) and trims Unicode white space at both ends of every ``<text>``
-    element, so every text leaf of the parsed entry follows the shared rules.
+    Drops a byte-order mark and reduces every ``<text>`` element to its trimmed
+    text, so every text leaf of the parsed entry follows the shared rules.
     """
-    body = strip_inline_markup(drop_bom(c))
-    body = F.regexp_replace(body, r"(?U)(<text(?:\s[^>]*)?>)\s+", "$1")
-    return F.regexp_replace(body, r"(?U)\s+(</text\s*>)", "$1")
+    return plain_text_elements(drop_bom(c))
 
 
 def parse_entries(df: DataFrame, xml_col: str = "xml", name: str = "entry", elements: tuple[str, ...] = ()) -> DataFrame:
@@ -87,31 +83,44 @@ def parse_entries(df: DataFrame, xml_col: str = "xml", name: str = "entry", elem
     return _parse_once(df, F.from_xml(prepare_entry_xml(xml_col), entry_schema(*elements), XML_OPTIONS), name)
 
 
-def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
-    """Read whole ``.lift`` files into fragment rows.
+def _plain(path: Column) -> Column:
+    """A path with its percent escapes decoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
 
-    Splits on the closing ``</entry>`` tag, so a large file is read in parallel
-    and a malformed entry loses only itself. ``lexicon_id`` defaults to the
-    ``lexicon_id=<id>`` folder of the file when there is one (as the XML export
-    writes them, so links between shards of one lexicon survive), else the
-    file path. Returns ``lexicon_id, source_file, byte_offset, xml``.
+def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
+    """Read whole ``.lift`` files into fragment rows: ``lexicon_id, source_file, ord, byte_offset, xml``.
+
+    A large file is read in parallel. Each ``<entry`` start begins a fragment; it
+    runs to its closing tag or, if it was cut off, to the next start or the end
+    of the file, so a damaged entry changes no neighbour. ``ord`` counts the
+    file's fragments from 0, ``byte_offset`` is where each begins.
+    ``lexicon_id`` defaults to the ``lexicon_id=<id>`` folder of the file when
+    there is one (as the XML export writes them), else the file path.
     """
-    raw = spark.read.option("lineSep", "</entry>").text(paths).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
+    start_tag = "<entry"
+    raw = spark.read.option("lineSep", start_tag).text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), "value", (F.octet_length("value") + len(start_tag)).cast("bigint").alias("n"),
     )
-    pieces = raw.select(
-        "source_file",
-        F.explode(
-            F.regexp_extract_all(
-                F.concat(F.col("value"), F.lit("</entry>")),
-                F.lit(r"""(?s)<entry(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:(?<=/)>|>.*</entry>)"""),
-                0,
-            )
-        ).alias("xml"),
+    # A piece begins where the earlier pieces of its block and the earlier blocks of its file end.
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    ends = raw.groupBy("source_file", "block").agg(F.sum("n").alias("size"))
+    ends = ends.select("source_file", "block", F.coalesce(F.sum("size").over(before("source_file").orderBy("block")), F.lit(0)).alias("first"))
+    in_block = F.coalesce(F.sum("n").over(before("source_file", "block").orderBy("row")), F.lit(0))
+    placed = raw.withColumn("at", in_block).join(ends, ["source_file", "block"])
+    # What precedes the first start is the header.
+    found = placed.withColumn("at", F.col("at") + F.col("first")).where((F.col("at") > 0) & F.col("value").rlike(r"^[\s/>]"))
+    whole = F.concat(F.lit(start_tag), F.col("value"))
+    closed = F.regexp_extract(whole, r"""(?s)^(<entry(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+(?:/>|>.*?</entry\s*>))""", 1)
+    folder = F.regexp_extract("source_file", r"lexicon_id=([^/]+)/", 1)
+    # Folder names are escaped once as names and once more as parts of a path.
+    own = F.when(folder != "", _plain(_plain(folder))).otherwise(F.col("source_file"))
+    return found.select(
+        (own if lexicon_id is None else F.lit(lexicon_id)).alias("lexicon_id"), "source_file",
+        (F.row_number().over(Window.partitionBy("source_file").orderBy("at")) - 1).alias("ord"),
+        (F.col("at") - len(start_tag)).alias("byte_offset"), F.when(closed != "", closed).otherwise(whole).alias("xml"),
     )
-    from_dir = F.regexp_extract("source_file", r"lexicon_id=([^/]+)/", 1)
-    lex = F.lit(lexicon_id) if lexicon_id is not None else F.when(from_dir != "", from_dir).otherwise(F.col("source_file"))
-    return pieces.select(lex.alias("lexicon_id"), "source_file", F.lit(None).cast("bigint").alias("byte_offset"), "xml")
 
 
 def read_lift(spark, paths, lexicon_id: str | None = None) -> DataFrame:

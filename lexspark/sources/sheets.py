@@ -84,10 +84,18 @@ def legacy_cell_to_json(cell: str | None, relation_map: bool = False) -> str | N
     return json.dumps(_legacy_value(v, relation_map), ensure_ascii=False)
 
 
-def _convert_series(s: pd.Series, relation_map: bool) -> pd.Series:
+def legacy_notes_to_json(cell: str | None) -> str | None:
+    """A legacy note cell as JSON text, each list value joined to one text with ' ,'."""
+    notes = json.loads(legacy_cell_to_json(cell) or "null")
+    if isinstance(notes, dict):
+        notes = {k: " ,".join(map(str, v)) if isinstance(v, list) else v for k, v in notes.items()}
+    return None if notes is None else json.dumps(notes, ensure_ascii=False)
+
+
+def _convert_series(s: pd.Series, convert) -> pd.Series:
     def one(cell):
         try:
-            return legacy_cell_to_json(cell, relation_map)
+            return convert(cell)
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             return "\x00unparsable"
 
@@ -97,13 +105,19 @@ def _convert_series(s: pd.Series, relation_map: bool) -> pd.Series:
 @F.pandas_udf(T.StringType())
 def legacy_to_json(cells: pd.Series) -> pd.Series:
     """Python-literal cells to JSON text; unparsable cells become the marker ``\\x00unparsable``."""
-    return _convert_series(cells, False)
+    return _convert_series(cells, legacy_cell_to_json)
 
 
 @F.pandas_udf(T.StringType())
 def legacy_relations_to_json(cells: pd.Series) -> pd.Series:
     """Legacy ``variant_of`` cells to JSON with each relation as ``{type, traits, summary}``."""
-    return _convert_series(cells, True)
+    return _convert_series(cells, lambda cell: legacy_cell_to_json(cell, True))
+
+
+@F.pandas_udf(T.StringType())
+def legacy_note_texts_to_json(cells: pd.Series) -> pd.Series:
+    """Legacy ``note`` cells to JSON with one text per key."""
+    return _convert_series(cells, legacy_notes_to_json)
 
 
 UNPARSABLE = "\x00unparsable"
@@ -111,17 +125,25 @@ UNPARSABLE = "\x00unparsable"
 
 def _json_cell(c: str, legacy: Column) -> Column:
     only_legacy = F.when(legacy, F.col(c))
-    conv = legacy_relations_to_json(only_legacy) if c == "variant_of" else legacy_to_json(only_legacy)
+    conv = {"variant_of": legacy_relations_to_json, "note": legacy_note_texts_to_json}.get(c, legacy_to_json)(only_legacy)
     return F.when(legacy, conv).otherwise(F.when(F.trim(F.col(c)) != "", F.col(c)))
 
 
 def migrate_legacy(sheet: DataFrame, cells: list[str]) -> DataFrame:
-    """Legacy rows with their nested ``cells`` rewritten as JSON (unparsable cells NULL)."""
+    """Legacy rows with their nested ``cells`` rewritten as JSON.
+
+    A cell that is no Python literal becomes NULL; its text is kept in
+    ``unreadable``, a map from cell name to text.
+    """
     legacy = sheet.where(is_legacy(F.col("sheet_file")))
     out = legacy.select("*", *[legacy_relations_to_json(F.col(c)).alias(f"_j_{c}") if c == "variant_of" else legacy_to_json(F.col(c)).alias(f"_j_{c}") for c in cells])
+    unreadable = F.filter(
+        F.array(*[F.when(F.col(f"_j_{c}") == UNPARSABLE, F.struct(F.lit(c).alias("key"), F.col(c).alias("value"))) for c in cells]), lambda x: x.isNotNull()
+    )
     return out.select(
         *[c for c in sheet.columns if c not in cells],
         *[F.when(F.col(f"_j_{c}") != UNPARSABLE, F.col(f"_j_{c}")).alias(c) for c in cells],
+        F.map_from_entries(unreadable).alias("unreadable"),
     )
 
 
