@@ -18,13 +18,20 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(ROWS_PER_BATCH, str(TEXTS_PER_BATCH))
 
 
+# glibc's names for two limits: from which size memory is mapped, and how much free memory at the end of the heap is kept.
+MMAP_THRESHOLD, TRIM_THRESHOLD = -3, -1
+KEPT_BYTES = 4 << 20
+
+
 def spare_memory() -> None:
-    """Hand freed memory back to the system; call it in a task before each batch.
+    """Hand freed memory back to the system, now and from now on; call it in a task before each batch.
 
     Spark keeps its Python workers for the next stage. What their allocators hold
     on to would otherwise count against the executor's memory all that time.
     """
     pa.set_memory_pool(pa.system_memory_pool())
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.mallopt(MMAP_THRESHOLD, KEPT_BYTES)
+        libc.mallopt(TRIM_THRESHOLD, KEPT_BYTES)
+        libc.malloc_trim(0)

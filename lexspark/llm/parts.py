@@ -58,6 +58,8 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, part_bytes: int = P
             at = end
     if held:
         yield whole(), size
+    held.clear()
+    spare_memory()
 
 
 def part_numbers() -> Iterator[int]:
