@@ -126,13 +126,25 @@ def entry_version_history(records: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-CHANGE_FIELDS = ["headword", "morph_type", "senses", "glosses", "notes", "relations", "date_modified"]
+# Elements of an entry and of its senses, by the name under which a change is reported.
+ENTRY_PARTS = {
+    "lexical_unit": "lexical-unit", "citation": "citation", "traits": "trait", "custom_fields": "field",
+    "allomorphs": "variant", "pronunciations": "pronunciation",
+}
+SENSE_PARTS = {
+    "parts_of_speech": "grammatical-info", "definitions": "definition", "examples": "example", "reversals": "reversal",
+    "sense_notes": "note", "sense_fields": "field", "sense_traits": "trait", "sense_relations": "relation",
+}
+CHANGE_FIELDS = ["headword", "morph_type", "senses", "glosses", "notes", "relations", "date_modified", *ENTRY_PARTS, *SENSE_PARTS]
 
 
 def _fingerprints(e):
-    """Comparable values of one parsed entry, in the order of ``CHANGE_FIELDS``."""
+    """Comparable values of one parsed entry, in the order of ``CHANGE_FIELDS``; together they cover the whole entry."""
     from lexspark.functions import nested as N
 
+    def of_senses(name):
+        return F.to_json(F.transform(e["sense"], lambda s: s[name]))
+
     morph = F.get(F.filter(e["trait"], lambda t: t["_name"] == "morph-type"), 0)["_value"]
     glosses = F.transform(e["sense"], lambda s: F.transform(s["gloss"], lambda g: F.struct(g["_lang"], N.gloss_text(g))))
     return [
@@ -143,6 +155,8 @@ def _fingerprints(e):
         F.to_json(e["note"]),
         F.to_json(e["relation"]),
         e["_dateModified"],
+        *(F.to_json(e[name]) for name in ENTRY_PARTS.values()),
+        *(of_senses(name) for name in SENSE_PARTS.values()),
     ]
 
 

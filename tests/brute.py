@@ -1147,9 +1147,23 @@ def export_changes(folder):
                 for r in e.findall("relation")
             ),
             e.get("dateModified"),
+            *(tuple(tree(c) for c in e.findall(tag)) for tag in entry_parts.values()),
+            *(tuple(tuple(tree(c) for c in s.findall(tag)) for s in e.findall("sense")) for tag in sense_parts.values()),
         ]
 
-    names = ["headword", "morph_type", "senses", "glosses", "notes", "relations", "date_modified"]
+    entry_parts = {
+        "lexical_unit": "lexical-unit", "citation": "citation", "traits": "trait", "custom_fields": "field",
+        "allomorphs": "variant", "pronunciations": "pronunciation",
+    }
+    sense_parts = {
+        "parts_of_speech": "grammatical-info", "definitions": "definition", "examples": "example", "reversals": "reversal",
+        "sense_notes": "note", "sense_fields": "field", "sense_traits": "trait", "sense_relations": "relation",
+    }
+
+    def tree(el):
+        return text(el) if el.tag == "text" else (el.tag, sorted(el.attrib.items()), [tree(c) for c in el])
+
+    names = ["headword", "morph_type", "senses", "glosses", "notes", "relations", "date_modified", *entry_parts, *sense_parts]
     out = set()
     for (lex, eid, side), (_, e) in best.items():
         if side != "new":
