@@ -64,11 +64,15 @@ def centroids(x: np.ndarray, lists: int, rounds: int = 10, seed: int = 0) -> np.
     return centres
 
 
-def lists_to_probe(x: np.ndarray, centres: np.ndarray, k: int, recall: float = RECALL) -> int:
-    """The fewest nearest lists that hold ``recall`` of the ``k`` nearest neighbours within the sample ``x``."""
-    q = x[:RECALL_QUERIES]
+def lists_to_probe(x: np.ndarray, centres: np.ndarray, k: int, recall: float = RECALL, seed: int = 0) -> int:
+    """The fewest nearest lists that hold ``recall`` of the ``k`` nearest neighbours within the sample ``x``.
+
+    The measuring queries are drawn from all of ``x``, as its first rows may all lie in tight groups.
+    """
+    at = np.random.default_rng(seed).choice(len(x), min(RECALL_QUERIES, len(x)), replace=False)
+    q = x[at]
     near = q @ x.T
-    near[np.arange(len(q)), np.arange(len(q))] = -np.inf
+    near[np.arange(len(q)), at] = -np.inf
     best = np.argsort(-near, axis=1)[:, : min(k, max(1, len(x) - 1))]
     place = np.argsort(np.argsort(-(q @ centres.T), axis=1), axis=1)
     return 1 + int(np.quantile(np.take_along_axis(place, (x @ centres.T).argmax(axis=1)[best], axis=1), recall, method="higher"))

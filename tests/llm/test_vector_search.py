@@ -48,3 +48,17 @@ def test_few_repeated_or_no_vectors(spark):
     assert [(r["rank"], r["id"], round(r["score"], 6)) for r in found] == [(1, 2, 0.707107), (2, 3, -1.0)]
     none = vectors.where("vec_id > 9")
     assert vector_search.nearest(none, none, 5).collect() == []
+
+
+def test_probes_fit_the_whole_sample_when_tight_groups_come_first():
+    rng = np.random.default_rng(2)
+    tight = np.repeat(rng.normal(size=(50, 16)), 12, axis=0) + 0.001 * rng.normal(size=(600, 16))
+    x = vector_search.unit(np.concatenate([tight, rng.normal(size=(5400, 16))]))
+    centres = vector_search.centroids(x, 70)
+    probes = vector_search.lists_to_probe(x, centres, 5)
+    near = x @ x.T
+    np.fill_diagonal(near, -np.inf)
+    best = np.argpartition(-near, 4, axis=1)[:, :5]
+    place = np.argsort(np.argsort(-(x @ centres.T), axis=1), axis=1)
+    held = np.take_along_axis(place, (x @ centres.T).argmax(axis=1)[best], axis=1) < probes
+    assert held.mean() >= 0.93
