@@ -9,7 +9,7 @@ the centroid with the greatest cosine. It is rejected if even that one is
 farther than ``max_distance`` (one minus the cosine).
 
 Document frequencies cover all training documents. Only the clustering runs on
-a sample, of about ``FIT_ROWS`` documents per language.
+a sample, of about ``FIT_ROWS`` different texts per language.
 """
 
 from __future__ import annotations
@@ -101,15 +101,16 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_row
         yield pa.RecordBatch.from_arrays([pa.array(range(BUCKETS), pa.int32()), pa.array(seen)], names=["bucket", "n"])
 
     found = known.select("text").mapInArrow(document_frequencies, "bucket int, n bigint").groupBy("bucket").agg(F.sum("n")).collect()
-    rows = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    copies = known.groupBy("lang", F.xxhash64("text").alias("hash")).count()
+    counted = copies.groupBy("lang").agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("texts")).collect()
     df = np.zeros(BUCKETS)
     df[[r[0] for r in found]] = [r[1] for r in found]
-    idf = np.log((1 + sum(rows.values())) / (1 + df)) + 1
+    idf = np.log((1 + sum(r["rows"] for r in counted)) / (1 + df)) + 1
 
-    # Equal texts are drawn together, so draw on whole texts' hashes; each language keeps about fit_rows.
+    # Equal texts are drawn together and count once; each language keeps about fit_rows different ones.
     share = F.lit(0.0)
-    for lang, n in rows.items():
-        share = F.when(F.col("lang") == lang, F.lit(min(1.0, fit_rows / n))).otherwise(share)
+    for r in counted:
+        share = F.when(F.col("lang") == r["lang"], F.lit(min(1.0, fit_rows / r["texts"]))).otherwise(share)
     sample = known.where(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["text", "lang"])
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:

@@ -23,6 +23,15 @@ def test_held_out_texts_get_their_language(spark):
     assert sum(r["lang"] == r["f"]["lang"] for r in found) / len(found) > 0.95
 
 
+def test_a_language_of_mostly_copies_is_learned(spark):
+    rng = random.Random(8)
+    copied = [made_up_text(rng, "xa", 30) for _ in range(8)]
+    rows = [(t, "xa") for t in copied for _ in range(2500)] + [(made_up_text(rng, "xb", 30), "xb") for _ in range(40)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), fit_rows=20)
+    assert sorted(model.languages) == ["xa"] * 4 + ["xb"] * 4
+    assert model.nearest([made_up_text(rng, "xa", 30)])[0] == ["xa"]
+
+
 def test_rejection_and_odd_texts(spark):
     rng = random.Random(7)
     rows = [(made_up_text(rng, "xa", 50), "xa") for _ in range(10)]
