@@ -22,7 +22,7 @@ SHARDS = 24
 ROUNDS = 10
 # Room above the even share while groups gather. What a shard then has too much moves on, group by group.
 SLACK = 0.1
-# Rows that are numbered within one task, about. A group of more rows is split.
+# Rows that are numbered within one task, about. A group of more rows is numbered in several tasks.
 NUMBERED_TOGETHER = 100_000
 
 
@@ -64,9 +64,14 @@ def propagate(linked: DataFrame, room: int, shards: int, rounds: int) -> DataFra
 
 
 def numbered(rows: DataFrame, within: str, order: list[str]) -> DataFrame:
-    """``rows`` (stored) with ``_number``, gapless from 0 among those with equal ``within``; equal ``_group`` values stay together."""
+    """``rows`` (stored) with ``_number``, gapless from 0 among those with equal ``within``; equal ``_group`` values stay together.
+
+    A group with ``_lanes`` above 1 is dealt over that many consecutive parts of its own.
+    """
     parts = 1 + rows.count() // NUMBERED_TOGETHER
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64("_group"), F.lit(parts)))
+    own = F.when(F.col("_lanes") > 1, F.col("_group")).otherwise(0)
+    lane = F.pmod(F.xxhash64(*order), F.col("_lanes"))
+    dealt = rows.withColumn("_part", F.struct(F.pmod(F.xxhash64("_group"), F.lit(parts)).alias("at"), own.alias("own"), lane.alias("lane")))
     before = Window.partitionBy(within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     first = dealt.groupBy(within, "_part").count().select(within, "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     number = F.row_number().over(Window.partitionBy(within, "_part").orderBy("_group", *order)) - 1
@@ -86,12 +91,13 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds
     columns = docs.columns
     rows = stored(docs.withColumn("_group", F.xxhash64(group)), "documents-to-shard")
     total = rows.count()
-    limit = max(1, min(NUMBERED_TOGETHER, total // (4 * shards)))
+    limit = max(1, total // (4 * shards))
     sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     own = F.xxhash64(*columns)
     piece = F.when(F.col("_size") > limit, F.xxhash64("_group", F.pmod(own, F.ceil(F.col("_size") / limit)))).otherwise(F.col("_group"))
+    lanes = F.ceil(F.least(F.coalesce("_size", F.lit(1)), F.lit(limit)) / NUMBERED_TOGETHER)
     started = rows.join(sizes, "_group", "left").select(
-        *columns, piece.alias("_group"), F.col("_size").isNotNull().alias("_linked"), F.pmod(F.xxhash64(own), F.lit(shards)).cast("int").alias("_shard")
+        *columns, piece.alias("_group"), lanes.alias("_lanes"), F.col("_size").isNotNull().alias("_linked"), F.pmod(F.xxhash64(own), F.lit(shards)).cast("int").alias("_shard")
     )
     started = stored(started, "first-shards")
     linked = stored(propagate(started.where("_linked"), int((1 + SLACK) * total / shards), shards, rounds), "gathered-documents")
@@ -104,7 +110,7 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds
     in_shard = stored(in_shard, "numbered-documents")
     # The others fill the free slots of shard 0, then those of shard 1, and so on.
     free = [sum(share[:s]) - sum(stay[:s]) for s in range(shards)]
-    others = in_shard.where("not _stays").select(*columns, "_group").unionByName(started.where("not _linked").select(*columns, "_group"))
+    others = in_shard.where("not _stays").select(*columns, "_group", "_lanes").unionByName(started.where("not _linked").select(*columns, "_group", "_lanes"))
     filling = numbered(stored(others.withColumn("_all", F.lit(0)), "filling-documents"), "_all", columns)
     shard = F.size(F.filter(listed(free), lambda first: first <= F.col("_number"))) - 1
     filling = filling.withColumn("shard", shard).select(

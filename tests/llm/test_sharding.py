@@ -29,6 +29,14 @@ def test_even_shards_that_keep_equal_texts_together(spark, monkeypatch, together
     assert sum(len(texts[t]) == 1 for t in groups) >= 0.95 * len(groups)
 
 
+def test_groups_below_a_quarter_of_a_shard_are_not_split(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "NUMBERED_TOGETHER", 20)
+    rows = [(i, f"text {i // 90}" if i < 540 else f"single {i}") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    texts = places(sharding.balanced_shards(docs, F.col("text"), 6).collect(), 2400, 6)
+    assert [len(texts[f"text {i}"]) for i in range(6)] == [1] * 6
+
+
 def test_nulls_repeated_rows_and_fewer_rows_than_shards(spark):
     docs = spark.createDataFrame([(None, None), (1, None), (2, "a"), (2, "a"), (3, "")], "doc_id int, text string")
     places(sharding.balanced_shards(docs, F.col("text"), 8).collect(), 5, 8)
