@@ -42,18 +42,18 @@ def quotas(wanted: dict[tuple[int, int], int], rows: dict[int, int], room: int,
 
 def propagate(linked: DataFrame, room: int, shards: int, rounds: int) -> DataFrame:
     """``linked`` (with ``_group`` and ``_shard``) after rounds of moves; stops when no document asks or may move."""
-    before, rows = None, dict(linked.groupBy("_shard").count().collect())
+    rows = dict(linked.groupBy("_shard").count().collect())
     for turn in range(rounds):
         held = linked.groupBy("_group", "_shard").count()
         has_room = F.col("_shard").isin([s for s in range(shards) if rows.get(s, 0) < room])
         best = held.groupBy("_group").agg(F.max_by("_shard", F.struct(has_room, "count", F.xxhash64("_group", "_shard"))).alias("_best"))
         asked = stored(linked.join(best, "_group"), "asked-moves")
         wanted = {(r[0], r[1]): r[2] for r in asked.where("_shard <> _best").groupBy("_shard", "_best").count().collect()}
-        if not wanted or wanted == before:
+        shares = quotas(wanted, rows, room, shards)
+        if not any(share for _, _, share in shares):
             return asked.drop("_best")
-        before = wanted
         # One row for each pair of shards.
-        admitted = F.broadcast(linked.sparkSession.createDataFrame(quotas(wanted, rows, room, shards), "_shard int, _best int, _share double"))
+        admitted = F.broadcast(linked.sparkSession.createDataFrame(shares, "_shard int, _best int, _share double"))
         drawn = F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
         moved = asked.join(admitted, ["_shard", "_best"], "left").withColumn("_to", F.when(drawn, F.col("_best")).otherwise(F.col("_shard")))
         for r in moved.where("_to <> _shard").groupBy("_shard", "_to").count().collect():

@@ -47,3 +47,9 @@ def test_quotas_admit_swaps_and_free_room():
     admitted = {(a, b): share for a, b, share in sharding.quotas({(0, 1): 10, (1, 0): 4, (2, 1): 5}, {0: 20, 1: 18, 2: 20}, 20, 3)}
     assert admitted[1, 0] == 1.0
     assert abs(admitted[0, 1] * 10 + admitted[2, 1] * 5 - (4 + 2)) < 1e-9
+
+
+def test_a_round_without_moves_does_not_end_the_gathering(spark):
+    # Half of the asked moves are admitted. Group 2 is not drawn in the first round, but in the second.
+    linked = spark.createDataFrame([(2, 0)] * 3 + [(2, 1)] * 2, "_group bigint, _shard int")
+    assert {r["_shard"] for r in sharding.propagate(linked, 4, 2, 10).collect()} == {0}
