@@ -34,6 +34,25 @@ def test_own_notices_and_inheritance(spark):
     }
 
 
+def test_whole_texts_headers_and_identifiers(spark):
+    # Made-up files with real licence texts.
+    full = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
+    gpl = licenses.GNU_HEADER.format(name="General Public License", version="either version 3 of the License, or (at your option) any later version")
+    mit = full["MIT"][full["MIT"].index("Permission is") :]
+    files = {f"{key}/LICENSE": (text, key) for key, text in full.items()} | {
+        "mit/LICENSE": ("Copyright (c) 2019 Some Body\n\n" + mit, "MIT"),
+        "mit/sub/a.py": ("code", "MIT"),
+        "b.py": ("#!/bin/python\n" + "".join(f"# {x}\n" for x in gpl.split("\n")) + "\nimport os\n" * 500, "GPL-3.0-or-later"),
+        "c.c": ("/* Frobnicates.\n\n" + gpl + "\n*/\nint main() {}\n", "GPL-3.0-or-later"),
+        "d.c": ("// SPDX-License-Identifier: GPL-3.0-only\nint x;", "GPL-3.0-only"),
+        "e.c": ("/* SPDX-License-Identifier: (MIT OR Apache-2.0) */", "(MIT OR Apache-2.0)"),
+        "f.js": ("/*\n * Copyright Some Body.\n * All rights reserved.\n *\n * " + mit.replace("\n", "\n * ") + "\n */\nf()", "MIT"),
+        "g.java": ("// All rights reserved.\n// " + licenses.HEADERS["Apache-2.0"].replace("\n", "\n// "), "Apache-2.0"),
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(p, t, "x") for p, (t, _) in files.items()], SCHEMA)).collect()
+    assert {r["path"]: r["license"] for r in found} == {p: key for p, (_, key) in files.items()}
+
+
 def test_scores_are_tf_idf_cosines(spark):
     lines = ["Licensed under the Apache License, Version 2.0", "license of the house", "All rights reserved, all of them"]
     templates = {"A": "Licensed under the Apache License, Version 2.0", "B": "All rights reserved"}
