@@ -150,16 +150,16 @@ def _questions(part: int, kind: str, names: np.ndarray, hints: np.ndarray, twice
 def _ask_count(part: int, kind: str, names: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Does each of these names occur twice? They may repeat."""
     names, count = np.unique(names, return_counts=True)
-    return _questions(part, kind, names, np.zeros(0, np.uint32), count > 1, buckets)
+    return _questions(part, kind, names, np.zeros(0, np.uint64), count > 1, buckets)
 
 
 def _ask_mixed(part: int, grams: np.ndarray, runs: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Does each of these grams represent different runs? The hint is half the name of one of its runs."""
+    """Does each of these grams represent different runs? The hint is the name of one of its runs."""
     order = np.lexsort((runs, grams))
     grams, runs = grams[order], runs[order]
     first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]]) if len(grams) else np.zeros(0, int)
     last = np.r_[first[1:], len(grams)] - 1 if len(grams) else first
-    return _questions(part, "mixed", grams[first], (runs[first] >> np.uint64(32)).astype(np.uint32), runs[first] != runs[last], buckets)
+    return _questions(part, "mixed", grams[first], runs[first], runs[first] != runs[last], buckets)
 
 
 def answer(asked: pa.Table) -> pa.Table:
@@ -181,7 +181,7 @@ def answer(asked: pa.Table) -> pa.Table:
     first = np.r_[True, names[1:] != names[:-1]]
     start, at = np.flatnonzero(first), np.cumsum(first) - 1
     if kind == "mixed":
-        hints = column("hints", np.uint32)[order]
+        hints = column("hints", np.uint64)[order]
         found = np.logical_or.reduceat(twice | (hints != hints[start][at]), start)[at]
         answers = [(kind, found)]
     else:

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexspark.llm import repeats
@@ -65,3 +67,10 @@ def test_no_rows_and_too_short_a_length(spark):
     assert repeats.remove_repeats(none).collect() == []
     with pytest.raises(ValueError):
         repeats.remove_repeats(none, length=10)
+
+
+def test_runs_that_differ_in_any_half_of_their_names_are_different():
+    gram = np.array([7], np.uint64)
+    for other in (5 << 32 | 2, 6 << 32 | 1):
+        asked = [repeats._ask_mixed(part, gram, np.array([run], np.uint64), 1) for part, run in enumerate((5 << 32 | 1, other))]
+        assert sorted(repeats.answer(pa.Table.from_batches(asked)).column("part").to_pylist()) == [0, 1]
