@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, sharding, simhash, vector_search
+from lexspark.llm import bpe, language_id, packing, quality_model, quality_rules, repeats, sharding, simhash, vector_search, word_trie
 from lexspark.llm.memory import small_batches
 from lexspark.plans.workspace import stored
 from lexspark.sources.tables import read_table
@@ -81,6 +81,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenizer_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every document, as its tokenizer file encodes and decodes it."""
+    decoded = word_trie.decode(word_trie.encode(_documents(spark, folder)))
+    return decoded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: the five nearest other vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")

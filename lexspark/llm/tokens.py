@@ -18,6 +18,16 @@ def vocabulary_path(name: str, path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def printable_bytes() -> dict[str, int]:
+    """The byte behind each character of a JSON vocabulary, which writes every byte as a printable one.
+
+    A byte that is a printable character stands for itself, the others for the characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The bytes and id of every ordinary token in a ``.tiktoken`` rank file or a ``.json`` tokenizer file."""
     if path.endswith(".tiktoken"):
@@ -26,10 +36,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     special = {t["content"] for t in spec.get("added_tokens", []) if t.get("special")}
-    # JSON files write each byte as a printable character: itself if it is one, else the next from U+0100 on.
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    byte_of = printable_bytes()
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     merged = [i if isinstance(i, list) else i.split(" ") for i in spec["model"]["merges"]]
     order = [spec["model"]["vocab"][a + b] for a, b in merged]
