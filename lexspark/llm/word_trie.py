@@ -23,12 +23,11 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from lexspark.llm.bpe import Numbers, gathered
+from lexspark.llm.bpe import WORDS, Numbers, gathered
 from lexspark.llm.memory import spare_memory
 from lexspark.llm.parts import PART_BYTES, slices
 from lexspark.llm.tokens import SPLIT_PATTERN, printable_bytes, vocabulary_path
@@ -37,6 +36,8 @@ from lexspark.llm.tokens import SPLIT_PATTERN, printable_bytes, vocabulary_path
 PLAIN_PARTS = {"normalizer": None, "post_processor": None}
 PLAIN_MODEL = {"dropout": None, "unk_token": None, "continuing_subword_prefix": None, "end_of_word_suffix": None, "byte_fallback": False, "ignore_merges": False}
 PAIRS_KEPT = 1 << 20
+# Splits a text exactly as tokenizers does, but takes three times as long as WORDS.
+LIBRARY_WORDS = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
 
 class Vocabulary:
@@ -127,30 +128,21 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-@lru_cache(maxsize=1)
-def splitters() -> tuple[regex.Pattern, re.Pattern, pre_tokenizers.Split]:
-    """The split pattern, the characters whose class it may not know as the library does, and the library's slower splitter.
-
-    Unicode tables differ in the newest characters only, which this Python's table lacks too.
-    """
-    unknown = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
-    starts = [c for c, d in zip(unknown, [-2, *unknown]) if c != d + 1]
-    ends = [c for c, d in zip(unknown, [*unknown[1:], -2]) if c != d - 1]
-    newer = re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(z))}" for a, z in zip(starts, ends)) + "]")
-    return regex.compile(SPLIT_PATTERN), newer, pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+def has_new_characters(text: str) -> bool:
+    """Whether this Python's Unicode table lacks a character of ``text``; on others, all tables agree what is a letter."""
+    return any(unicodedata.category(c) == "Cn" for c in set(text))
 
 
 def words_of(text: str, special: re.Pattern | None) -> list[str]:
     """The words of a text in order; special tokens are words of their own."""
-    pattern, newer, library = splitters()
     found = []
     for k, piece in enumerate(special.split(text) if special else [text]):
         if k % 2:
             found.append(piece)
-        elif not piece.isascii() and newer.search(piece):
-            found += [word for word, _ in library.pre_tokenize_str(piece)]
+        elif not piece.isascii() and has_new_characters(piece):
+            found += [word for word, _ in LIBRARY_WORDS.pre_tokenize_str(piece)]
         else:
-            found += pattern.findall(piece)
+            found += WORDS.findall(piece)
     return found
 
 
