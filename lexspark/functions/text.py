@@ -27,9 +27,9 @@ def _tags_pattern(names: list[str]) -> str:
 
 
 # One tag inside a <text> element, with what precedes it there ($1: the start tag
-# or the end of the previous match, $2: characters and CDATA sections).
+# or the end of the previous match, $2: characters, comments and CDATA sections).
 _TAG_IN_TEXT = (
-    r"""(<text(?:\s[^>]*)?(?<!/)>|\G(?!\A))((?:[^<]++|<!\[CDATA\[(?s:.*?)\]\]>)*+)"""
+    r"""(<text(?:\s[^>]*)?(?<!/)>|\G(?!\A))((?:[^<]++|<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>)*+)"""
     rf"""</?(?!text[\s/>])[\w:.-]+{_TAG_BODY}>"""
 )
 # Unicode white space, as itself or as a numeric character reference.
@@ -76,18 +76,29 @@ def _decode_numeric(s: pd.Series) -> pd.Series:
 
     pat = re.compile(r"&#(x[0-9A-Fa-f]+|[0-9]+);")
 
-    def one(v):
-        if v is None:
-            return None
-        return pat.sub(lambda m: chr(int(m.group(1)[1:], 16) if m.group(1)[0] == "x" else int(m.group(1))), v)
+    def character(m):
+        code = int(m.group(1)[1:], 16) if m.group(1)[0] == "x" else int(m.group(1))
+        # References to no character stay as they are.
+        return chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else m.group()
 
-    return s.map(one)
+    return s.map(lambda v: None if v is None else pat.sub(character, v))
+
+
+def escape_cdata(c: Column) -> Column:
+    """XML text without comments, and with its CDATA sections written as ordinary escaped text."""
+    pieces = F.split(c, r"<!\[CDATA\[|\]\]>")
+
+    def escaped(piece, i):
+        literal = F.replace(F.replace(F.replace(piece, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+        return F.when(i % 2 == 1, literal).otherwise(F.regexp_replace(piece, "(?s)<!--.*?-->", ""))
+
+    return F.array_join(F.transform(pieces, escaped), "")
 
 
 def flatten_markup(c: Column | str) -> Column:
-    """Remove span, form, text, gloss and reversal tags, decode entities, trim the ends."""
+    """Remove span, form, text, gloss and reversal tags, decode entities, trim the ends; CDATA sections are literal text."""
     col = F.col(c) if isinstance(c, str) else c
-    return utrim(decode_entities(F.regexp_replace(col, _tags_pattern(MARKUP_TAGS), "")))
+    return utrim(decode_entities(F.regexp_replace(escape_cdata(col), _tags_pattern(MARKUP_TAGS), "")))
 
 
 def fold_punctuation(c: Column | str) -> Column:

@@ -88,13 +88,19 @@ def _plain(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def _in_order(pieces: Column, by: str, between: str) -> Column:
+    """The texts of a group's ``(by, value)`` rows in order, with ``between`` in the gaps."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(by, pieces.alias("value")))), lambda x: x["value"]), between)
+
+
 def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
     """Read whole ``.lift`` files into fragment rows: ``lexicon_id, source_file, ord, byte_offset, xml``.
 
-    A large file is read in parallel. Each ``<entry`` start begins a fragment; it
-    runs to its closing tag or, if it was cut off, to the next start or the end
-    of the file, so a damaged entry changes no neighbour. ``ord`` counts the
-    file's fragments from 0, ``byte_offset`` is where each begins.
+    Each ``<entry`` start tag begins a fragment; it runs to its closing tag or, if
+    it was cut off, to the next start or the end of the file, so a damaged entry
+    changes no neighbour. ``ord`` counts the file's fragments from 0,
+    ``byte_offset`` is where each begins. A large file is read in blocks, and only
+    counts per block are brought together to number its fragments.
     ``lexicon_id`` defaults to the ``lexicon_id=<id>`` folder of the file when
     there is one (as the XML export writes them), else the file path.
     """
@@ -103,22 +109,30 @@ def read_lift_files(spark, paths, lexicon_id: str | None = None) -> DataFrame:
         F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), "value", (F.octet_length("value") + len(start_tag)).cast("bigint").alias("n"),
     )
-    # A piece begins where the earlier pieces of its block and the earlier blocks of its file end.
-    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    ends = raw.groupBy("source_file", "block").agg(F.sum("n").alias("size"))
-    ends = ends.select("source_file", "block", F.coalesce(F.sum("size").over(before("source_file").orderBy("block")), F.lit(0)).alias("first"))
-    in_block = F.coalesce(F.sum("n").over(before("source_file", "block").orderBy("row")), F.lit(0))
-    placed = raw.withColumn("at", in_block).join(ends, ["source_file", "block"])
-    # What precedes the first start is the header.
-    found = placed.withColumn("at", F.col("at") + F.col("first")).where((F.col("at") > 0) & F.col("value").rlike(r"^[\s/>]"))
-    whole = F.concat(F.lit(start_tag), F.col("value"))
+    # Texts such as "<entry-kind" also cut the file; their pieces belong to the fragment before.
+    block = Window.partitionBy("source_file", "block").orderBy("row")
+    pieces = raw.withColumn("at", F.coalesce(F.sum("n").over(block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    starts = F.col("value").rlike(r"^[\s/>]") & (F.col("block") + F.col("at") > 0)
+    pieces = pieces.withColumn("starts", starts.cast("bigint"))
+    pieces = pieces.withColumn("nth", F.sum("starts").over(block.rowsBetween(Window.unboundedPreceding, 0)))
+    fragments = pieces.groupBy("source_file", "block", "nth").agg(F.min("at").alias("at"), _in_order(F.col("value"), "row", start_tag).alias("body"))
+
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = pieces.groupBy("source_file", "block").agg(F.sum("n").alias("n"), F.sum("starts").alias("starts"))
+    before = blocks.select("source_file", "block", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("n", "starts")))
+    placed = fragments.join(before, ["source_file", "block"]).select(
+        "source_file", "block", "nth", (F.col("starts_before") + F.col("nth") - 1).alias("ord"), (F.col("n_before") + F.col("at")).alias("at"), "body"
+    )
+    # What precedes the first start of a block is the header, or goes on from an earlier block.
+    rest = placed.where("nth = 0 and ord >= 0").groupBy("source_file", "ord").agg(_in_order(F.col("body"), "block", start_tag).alias("rest"))
+    found = placed.where("nth > 0").join(rest, ["source_file", "ord"], "left")
+    whole = F.concat(F.lit(start_tag), F.concat_ws(start_tag, "body", "rest"))
     closed = F.regexp_extract(whole, r"""(?s)^(<entry(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+(?:/>|>.*?</entry\s*>))""", 1)
     folder = F.regexp_extract("source_file", r"lexicon_id=([^/]+)/", 1)
     # Folder names are escaped once as names and once more as parts of a path.
     own = F.when(folder != "", _plain(_plain(folder))).otherwise(F.col("source_file"))
     return found.select(
-        (own if lexicon_id is None else F.lit(lexicon_id)).alias("lexicon_id"), "source_file",
-        (F.row_number().over(Window.partitionBy("source_file").orderBy("at")) - 1).alias("ord"),
+        (own if lexicon_id is None else F.lit(lexicon_id)).alias("lexicon_id"), "source_file", "ord",
         (F.col("at") - len(start_tag)).alias("byte_offset"), F.when(closed != "", closed).otherwise(whole).alias("xml"),
     )
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexspark.functions.dates import iso_instant
-from lexspark.functions.text import derive_guid, guard_formula, unguard_formula
+from lexspark.functions.text import derive_guid, flatten_markup, guard_formula, unguard_formula
 from lexspark.operators import extract as X
 from lexspark.operators import nest as NE
 from lexspark.operators import quality as Q
@@ -161,6 +161,36 @@ def test_damaged_entries_cost_only_themselves(spark, tmp_path):
     assert {r["entry_id"] for r in read_lift(spark, str(folder / "one.lift")).where("status = 'ok'").collect()} == {"a", "b", "s", "c"}
 
 
+def test_tags_that_begin_like_an_entry_do_not_cut_it(spark, tmp_path):
+    inner = '<entry-kind>x</entry-kind><entry2/>' * 5
+    fragments = [f'<entry id="a">{inner}</entry>', f'<entry id="b">{headword("b")}</entry>', f'<entry\tid="c">{inner}']
+    data = "<lift><entry-count>3</entry-count>\n" + "\n".join(fragments)
+    (tmp_path / "one.lift").write_text(data)
+    for block in ("134217728", "40"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        try:
+            rows = fragments_of(spark, str(tmp_path / "one.lift"))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [(r["ord"], r["entry_id"], r["status"], r["byte_offset"]) for r in rows] == [
+            (0, "a", "ok", data.index(fragments[0])), (1, "b", "ok", data.index(fragments[1])), (2, None, "corrupt", data.index(fragments[2]))
+        ]
+        assert [r["xml"].strip() for r in rows] == fragments
+
+
+def test_comments_and_literal_sections_in_texts(spark):
+    texts = {
+        "foo <!-- c --><b>bar</b> baz": "foo bar baz",
+        "<![CDATA[&#x110000; &lt; <span>x</span>]]>": "&#x110000; &lt; <span>x</span>",
+        " a<![CDATA[ <i> & ]]><span>b</span> &amp;lt; &#65;": "a <i> & b &lt; A",
+    }
+    definition = "".join(f'<form lang="l{i}"><text>{t}</text></form>' for i, t in enumerate(texts))
+    lex = current_lex(*tables(spark, f'<entry id="a">{headword("x")}<sense id="s"><definition>{definition}</definition></sense></entry>'))
+    assert [r["text"] for r in X.definitions(lex).orderBy("form_ord").collect()] == list(texts.values())
+    raw = spark.createDataFrame([*((t.replace("b>", "span>"),) for t in texts), ("&#x110000;&#55296;&#65;",), (None,)], "t string")
+    assert [r[0] for r in raw.select(flatten_markup("t")).collect()] == [*texts.values(), "&#x110000;&#55296;A", None]
+
+
 def fragments_of(spark, path):
     from lexspark.sources.lift import fragment_heads, read_lift_files
 
