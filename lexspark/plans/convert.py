@@ -21,11 +21,13 @@ from lexspark.operators import nest as NE
 from lexspark.operators import sheets as OS
 from lexspark.operators.quality import latest_files
 from lexspark.plans import corpus, sheets
-from lexspark.plans.workspace import job_dir
+from lexspark.plans.workspace import job_dir, stored
 from lexspark.sources import export as E
 from lexspark.sources import tables as T
-from lexspark.sources.lift import drop_bom
+from lexspark.sources.lift import drop_bom, fragment_heads, parse_entries
 
+# Raw XML that an ingest finishes at a time.
+COMMIT_BYTES = 64 << 30
 ENTRY_CSV_COLUMNS = [
     "lexicon_id", "headword", "entry_id", "morph_type", "pronunciation", "variant_of", "these_vars", "other_forms",
     "note", "sense", "date", "date_modified",
@@ -182,45 +184,44 @@ def flatten_markup_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_lift_corpus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def ingest_lift_corpus(spark: SparkSession, folder: str, out: str | None = None, commit_bytes: int = COMMIT_BYTES) -> DataFrame:
     """Parse every raw fragment, write the nested entry table and a quarantine, and return each row's status.
 
-    Work is tracked per export file: a file's output partitions are overwritten
-    as a whole and the file id is then added to a manifest, so a rerun after a
-    stop skips finished files and redoes an interrupted one exactly once.
+    Export files are finished in groups of about ``commit_bytes`` of text. A
+    group's output partitions are written as a whole and its file ids are then
+    added to a manifest. So a rerun after a stop redoes only the group that was
+    interrupted and those after it. The fragments' heads are parsed once, into a
+    table that is split by group.
     Outputs under ``out``: ``entries`` (well-formed fragments, parsed, with
     their source file), ``quarantine`` (malformed fragments with their raw
     text) and ``status`` (every fragment's status), each partitioned by
-    ``file_id``. The fragment heads are parsed once and kept for the three
-    writes (recomputed from the input if an executor is lost). Returns the
-    ``status`` table, which after a resumed run covers every file.
+    ``file_id``. Returns the ``status`` table, which after a resumed run covers
+    every file.
     """
-    from pyspark import StorageLevel
-    from pyspark.sql.utils import AnalysisException
-
-    from lexspark.sources.lift import fragment_heads, parse_entries
-
     out = job_dir(spark, "ingest_lift_corpus", out)
-    records = T.lift_records(spark, folder)
-    manifest = f"{out}/_done_files"
-    try:
-        todo = records.join(spark.read.parquet(manifest), "file_id", "left_anti")
-    except AnalysisException:
-        todo = records
-    heads = fragment_heads(
-        todo.select("record_id", "file_id", "lexicon_id", "source_file", "byte_offset", "xml", "ingested_at")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    ok = parse_entries(heads.where(F.col("status") == "ok")).select(
-        "file_id", "record_id", "lexicon_id", "source_file", "byte_offset", "ingested_at", F.col("entry").dropFields("_corrupt_record").alias("entry")
-    )
-    ok.write.mode("overwrite").options(**dynamic).partitionBy("file_id").parquet(f"{out}/entries")
-    heads.where(F.col("status") == "corrupt").select("record_id", "file_id", "lexicon_id", "source_file", "byte_offset", "xml").write.mode(
-        "overwrite"
-    ).options(**dynamic).partitionBy("file_id").parquet(f"{out}/quarantine")
-    heads.select("record_id", "file_id", "lexicon_id", "entry_id", "status").write.mode("overwrite").options(**dynamic).partitionBy(
-        "file_id"
-    ).parquet(f"{out}/status")
-    todo.select("file_id").distinct().write.mode("append").parquet(manifest)
-    heads.unpersist()
-    return spark.read.parquet(f"{out}/status").select("record_id", "lexicon_id", "entry_id", "status")
+    done = f"{out}/_done_files"
+    # Starts the manifest, so that it can be read before any file is finished.
+    spark.createDataFrame([], "file_id bigint").write.mode("append").parquet(done)
+    todo = T.lift_records(spark, folder).join(spark.read.schema("file_id bigint").parquet(done).distinct(), "file_id", "left_anti")
+    groups = 1 + (todo.agg(F.sum(F.octet_length("xml"))).first()[0] or 0) // commit_bytes
+    columns = ["record_id", "file_id", "lexicon_id", "source_file", "byte_offset", "xml", "ingested_at"]
+    grouped = todo.select(*columns, F.pmod(F.xxhash64("file_id"), F.lit(groups)).alias("file_group"))
+    heads = stored(fragment_heads(grouped), "fragment-heads", "file_group")
+    for group in range(groups):
+        commit_files(heads.where(F.col("file_group") == group), out)
+    status = "record_id bigint, lexicon_id string, entry_id string, status string, file_id bigint"
+    return spark.read.schema(status).parquet(f"{out}/status").select("record_id", "lexicon_id", "entry_id", "status")
+
+
+def commit_files(heads: DataFrame, out: str) -> None:
+    """Write all outputs of the export files in ``heads``, then record the files as finished."""
+    raw = ["record_id", "file_id", "lexicon_id", "source_file", "byte_offset"]
+    parsed = parse_entries(heads.where("status = 'ok'")).select(*raw, "ingested_at", F.col("entry").dropFields("_corrupt_record").alias("entry"))
+    tables = {
+        "entries": parsed,
+        "quarantine": heads.where("status = 'corrupt'").select(*raw, "xml"),
+        "status": heads.select("record_id", "file_id", "lexicon_id", "entry_id", "status"),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(f"{out}/{name}")
+    heads.select("file_id").distinct().write.mode("append").parquet(f"{out}/_done_files")

@@ -4,6 +4,7 @@ import glob
 import os
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexspark.operators import current as C
@@ -100,6 +101,30 @@ def test_ingest_writes_entries_and_quarantine_and_resumes(spark, small, scratch)
     assert {tuple(r) for r in again.collect()} == want
 
 
+def test_a_stopped_ingest_redoes_only_unfinished_files(spark, small, scratch, monkeypatch):
+    out, commits, commit = os.path.join(scratch, "stopped"), [], convert.commit_files
+
+    def stops(after):
+        def commit_or_stop(heads, folder):
+            if len(commits) == after:
+                raise KeyboardInterrupt
+            commit(heads, folder)
+            commits.append({r["file_id"] for r in heads.select("file_id").distinct().collect()})
+
+        return commit_or_stop
+
+    monkeypatch.setattr(convert, "commit_files", stops(2))
+    with pytest.raises(KeyboardInterrupt):
+        convert.ingest_lift_corpus(spark, small, out, commit_bytes=50_000)
+    finished = set.union(*commits)
+    monkeypatch.setattr(convert, "commit_files", stops(None))
+    status = convert.ingest_lift_corpus(spark, small, out, commit_bytes=50_000)
+    later = set.union(*commits[2:])
+    assert finished and later and not finished & later
+    assert sorted(map(tuple, status.collect())) == sorted(map(tuple, corpus.ingest_status(spark, small).collect()))
+    assert spark.read.parquet(os.path.join(out, "entries")).count() == status.where("status = 'ok'").count()
+
+
 def test_csv_rows_carry_the_entries_table_values(spark, odd, scratch):
     written = convert.lift_to_csv_tables(spark, odd, os.path.join(scratch, "csv2"))
     parsed = written.select(
