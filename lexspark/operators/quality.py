@@ -18,6 +18,7 @@ from lexspark.functions import nested as N
 from lexspark.functions.schema import FORMS, TYPED
 from lexspark.functions.xmlcheck import structure_findings_udf
 from lexspark.operators.extract import KEYS, senses
+from lexspark.plans.workspace import stored
 
 AUDIT_COLUMNS = ["lexicon_id", "entry_id", "sense_id", "rule", "detail"]
 FINDING = "struct<sense_id:string,rule:string,detail:string>"
@@ -359,25 +360,20 @@ def known_ids(lex: DataFrame) -> DataFrame:
 def check_references(lex: DataFrame, relations: DataFrame, listed_senses: DataFrame | None = None, sense_rows: DataFrame | None = None) -> DataFrame:
     """Self references, refs with no target, empty refs and listed senses with no sense row.
 
-    Each relation is classified in one left join against the known ids. An
-    empty ref joins on a key of its own (a NUL character and the relation's
-    position, which no id contains), so empty refs spread over the partitions
-    and never match. ``listed_senses`` (``lexicon_id, entry_id, sense_id``)
-    and ``sense_rows`` (``lexicon_id, sense_id``) come from the spreadsheet
-    tables, when given.
+    Each distinct ref is looked up once among the known ids, so a much-cited
+    entry is one row there. Only the refs that lead nowhere go back to their
+    relations. ``listed_senses`` (``lexicon_id, entry_id, sense_id``) and
+    ``sense_rows`` (``lexicon_id, sense_id``) come from the spreadsheet tables,
+    when given.
     """
-    rel = relations.select(*KEYS, "sense_id", "sense_ord", "ord", "ref")
-    own_key = F.concat_ws("\u0000", F.lit(""), F.col("entry_id"), F.coalesce(F.col("sense_ord").cast("string"), F.lit("")), F.col("ord").cast("string"))
-    keyed = rel.withColumn("_key", F.coalesce(F.col("ref"), own_key))
-    ids = known_ids(lex).select("lexicon_id", F.col("ref").alias("_key"), F.lit(True).alias("_hit"))
-    j = keyed.join(ids, ["lexicon_id", "_key"], "left")
-    rule = (
-        F.when(F.col("ref").isNull(), F.lit("empty_ref"))
-        .when(F.col("sense_ord").isNull() & (F.col("ref") == F.col("entry_id")), F.lit("self_reference"))
-        .when(F.col("_hit").isNull(), F.lit("missing_target"))
-    )
-    detail = F.when(F.col("ref").isNull(), F.lit("ref empty or absent")).otherwise(F.concat(F.lit("ref "), F.col("ref")))
-    out = j.select(*KEYS, "sense_id", rule.alias("rule"), detail.alias("detail")).where(F.col("rule").isNotNull())
+    rel = stored(relations.select(*KEYS, "sense_id", "sense_ord", "ref"), "relation-refs")
+    missing = rel.where("ref is not null").select("lexicon_id", "ref").distinct().join(known_ids(lex), ["lexicon_id", "ref"], "left_anti")
+    # An entry's reference to itself has a target, so no relation breaks two rules.
+    own = F.when(F.col("ref").isNull(), F.lit("empty_ref")).when(F.col("sense_ord").isNull() & (F.col("ref") == F.col("entry_id")), F.lit("self_reference"))
+    dangling = rel.join(missing, ["lexicon_id", "ref"]).withColumn("rule", F.lit("missing_target"))
+    detail = F.coalesce(F.concat(F.lit("ref "), F.col("ref")), F.lit("ref empty or absent"))
+    found = rel.withColumn("rule", own).where("rule is not null").unionByName(dangling)
+    out = found.select(*KEYS, "sense_id", "rule", detail.alias("detail"))
     if listed_senses is not None and sense_rows is not None:
         gone = listed_senses.join(sense_rows.select("lexicon_id", "sense_id").distinct(), ["lexicon_id", "sense_id"], "left_anti").select(
             *KEYS, "sense_id", F.lit("missing_sense").alias("rule"), F.concat(F.lit("listed sense "), F.col("sense_id"), F.lit(" has no row")).alias("detail")
@@ -386,8 +382,6 @@ def check_references(lex: DataFrame, relations: DataFrame, listed_senses: DataFr
     return out
 
 
-
-
 SYMMETRIC_TYPES = ["Compare", "synonym"]
 
 
