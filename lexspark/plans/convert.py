@@ -19,10 +19,12 @@ from lexspark.operators import extract as X
 from lexspark.operators import links as L
 from lexspark.operators import nest as NE
 from lexspark.operators import sheets as OS
+from lexspark.operators import writeback as W
 from lexspark.operators.quality import latest_files
 from lexspark.plans import corpus, sheets
 from lexspark.plans.workspace import job_dir, stored
 from lexspark.sources import export as E
+from lexspark.sources import sheets as SS
 from lexspark.sources import tables as T
 from lexspark.sources.lift import drop_bom, fragment_heads, parse_entries
 
@@ -160,6 +162,46 @@ def csv_sheets_to_lift(spark: SparkSession, folder: str, out: str | None = None)
     return rows
 
 
+def update_lift_from_sheets(spark: SparkSession, folder: str, out: str | None = None, entries_per_file: int = 50_000) -> DataFrame:
+    """Write spreadsheet edits into the full XML entries; return every entry with its source and XML.
+
+    ``source`` is that of ``merge_sheet_edits``. Where the sheet is newer, the
+    entry takes the values of its row and of its listed senses' rows, and
+    keeps what sheets can't hold: examples, citations, allomorphs, markup and
+    elements of other tools. An entry that only a sheet has is built from it.
+    Written under ``out``: ``files`` (standalone LIFT files with their
+    lexicon's header) and ``removed_senses`` (senses that a sheet no longer
+    lists, whole, as XML).
+    """
+    out = job_dir(spark, "update_lift_from_sheets", out)
+    files, keys = T.lift_files(spark, folder), ["lexicon_id", "entry_id"]
+    body = F.regexp_replace(drop_bom("xml"), r"^\s*<\?xml[^>]*\?>\s*", "")
+    current = stored(C.current_versions(T.lift_records(spark, folder), files).select(*keys, "date_created", "date_modified", body.alias("xml")), "current-xml")
+    rows = stored(SS.chosen_entries(SS.typed_entry_rows(T.entry_sheet(spark, folder))), "chosen-entry-rows")
+    sense_rows = stored(SS.chosen_senses(SS.typed_sense_rows(T.sense_sheet(spark, folder))), "chosen-sense-rows")
+    dates = current.select(*keys, F.lit(None).cast("string").alias("headword"), F.lit(None).cast("string").alias("morph_type"), F.col("date_created").alias("date"), "date_modified")
+    sources = stored(OS.merge_sheet_edits(T.entry_sheet(spark, folder), dates).select(*keys, "source"), "entry-sources")
+    newer = sources.where("source = 'sheet'")
+
+    edited = stored(W.edit_entries(current.join(newer, keys, "left_semi").select(*keys, "xml"), rows, sense_rows, NE.lexicon_languages(files)), "edited-entries")
+    only_sheet = rows.join(newer, keys, "left_semi").join(current, keys, "left_anti").drop("_bad")
+    built = NE.nest_entries(only_sheet, OS.attach_senses(only_sheet, sense_rows), files).select(*keys, E.entry_xml(F.col("entry")).alias("xml"))
+    kept = current.join(newer, keys, "left_anti").select(*keys, "xml")
+    every = stored(kept.unionByName(edited.drop("removed")).unionByName(built), "updated-entries")
+
+    edited.select(*keys, F.explode("removed").alias("xml")).write.mode("overwrite").parquet(f"{out}/removed_senses")
+    lexicons = latest_files(files).select("lexicon_id", "producer", "lift_version", "header_xml")
+    E.write_lift_files(E.lift_file_rows(_shards(every, entries_per_file), lexicons), f"{out}/files")
+
+    parsed = parse_entries(every, elements=("lexical-unit", "sense._id", "sense.example")).join(sources, keys)
+    senses = F.col("entry.sense")
+    n_examples = F.aggregate(senses, F.lit(0), lambda n, s: n + F.coalesce(F.size(s["example"]), F.lit(0)))
+    return parsed.select(
+        *keys, "source", N.nonempty(N.form_text(N.first_form(F.col("entry.lexical-unit")))).alias("headword"),
+        F.coalesce(F.size(senses), F.lit(0)).alias("n_senses"), F.coalesce(n_examples, F.lit(0)).alias("n_examples"), "xml",
+    )
+
+
 def flatten_markup_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text of each definition form as stored, and the same text with markup removed and trimmed.
 
