@@ -249,3 +249,22 @@ def edit_entry(xml: str, row: dict, senses: list[dict] | None, doc_lang: str, la
     for element in (entry, *gone):
         element.tail = None
     return ET.tostring(entry, "unicode"), [ET.tostring(s, "unicode") for s in gone]
+
+
+def merge_entries(entries: list[str], own_ids: list[str] | None, new_refs: dict[str, str]) -> str:
+    """The first entry with the senses, notes, fields, allomorphs and relations of the others after its own.
+
+    References follow ``new_refs``; those to the merged entries' ``own_ids`` go.
+    """
+    first, *others = (ET.fromstring(e, ET.XMLParser(target=ET.TreeBuilder(insert_comments=True))) for e in entries)
+    for other in others:
+        first.extend(child for child in other if child.tag in ("sense", "note", "field", "variant", "relation"))
+    for owner in (first, *first.findall("sense")):
+        for relation in owner.findall("relation"):
+            ref = relation.get("ref")
+            if ref in (own_ids or ()):
+                owner.remove(relation)
+            elif ref in new_refs:
+                relation.set("ref", new_refs[ref])
+    first.tail = None
+    return ET.tostring(first, "unicode")

@@ -15,6 +15,7 @@ from lexspark.functions import nested as N
 from lexspark.functions.schema import REL_MAP_DDL
 from lexspark.functions.text import flatten_markup
 from lexspark.operators import current as C
+from lexspark.operators import duplicates as D
 from lexspark.operators import extract as X
 from lexspark.operators import links as L
 from lexspark.operators import nest as NE
@@ -162,6 +163,47 @@ def csv_sheets_to_lift(spark: SparkSession, folder: str, out: str | None = None)
     return rows
 
 
+def _current_xml(spark: SparkSession, folder: str) -> DataFrame:
+    """``lexicon_id, entry_id, date_created, date_modified, xml``: the stored element of each current entry, written once."""
+    element = F.regexp_replace(drop_bom("xml"), r"^\s*<\?xml[^>]*\?>\s*", "")
+    current = C.current_versions(T.lift_records(spark, folder), T.lift_files(spark, folder))
+    return stored(current.select("lexicon_id", "entry_id", "date_created", "date_modified", element.alias("xml")), "current-xml")
+
+
+def _write_lexicons(entries: DataFrame, files: DataFrame, path: str, entries_per_file: int) -> None:
+    """Standalone LIFT files of the entries' XML, with the header of each lexicon's latest export."""
+    lexicons = latest_files(files).select("lexicon_id", "producer", "lift_version", "header_xml")
+    E.write_lift_files(E.lift_file_rows(_shards(entries, entries_per_file), lexicons), path)
+
+
+def merge_duplicate_entries(spark: SparkSession, folder: str, out: str | None = None, entries_per_file: int = 50_000) -> DataFrame:
+    """Merge entries that record the same word twice in one lexicon; return one row per merged group.
+
+    Duplicates share a guid, or a headword and a gloss. The oldest entry remains
+    with the senses, notes, fields, allomorphs and relations of all, and
+    relations to the others lead to it. Written under ``out``: ``files`` (the
+    merged lexicons), ``redirects`` (``lexicon_id, merged_id, entry_id``) and
+    ``merged_entries`` (the entries that went, whole, as XML).
+    """
+    out = job_dir(spark, "merge_duplicate_entries", out)
+    current = _current_xml(spark, folder)
+    facts = stored(D.comparable(parse_entries(current, elements=D.ELEMENTS)), "comparable-entries")
+    groups = stored(D.duplicate_groups(facts), "duplicate-groups")
+    refs = stored(D.redirected_refs(facts, groups), "redirected-refs")
+    gone = groups.where("entry_id <> kept_id")
+    gone.select("lexicon_id", F.col("entry_id").alias("merged_id"), F.col("kept_id").alias("entry_id")).write.mode("overwrite").parquet(f"{out}/redirects")
+    current.join(gone, ["lexicon_id", "entry_id"]).select("lexicon_id", "entry_id", "kept_id", "xml").write.mode("overwrite").parquet(f"{out}/merged_entries")
+    _write_lexicons(stored(D.merged_entries(current.select("lexicon_id", "entry_id", "xml"), groups, refs), "merged-lexicons"), T.lift_files(spark, folder), f"{out}/files", entries_per_file)
+
+    home = groups.withColumnRenamed("kept_id", "home")
+    outside = refs.join(home, ["lexicon_id", "entry_id"], "left").where("home is null or home <> kept_id")
+    redirected = outside.groupBy("lexicon_id", "kept_id").agg(F.count(F.lit(1)).alias("n_redirected"))
+    others = F.array_sort(F.collect_list(F.when(F.col("entry_id") != F.col("kept_id"), F.col("entry_id"))))
+    merged = groups.join(facts, ["lexicon_id", "entry_id"]).groupBy("lexicon_id", "kept_id").agg(others.alias("merged_ids"), F.sum("n_senses").alias("n_senses"))
+    found = merged.join(redirected, ["lexicon_id", "kept_id"], "left").fillna(0, ["n_redirected"])
+    return found.select("lexicon_id", F.col("kept_id").alias("entry_id"), "merged_ids", "n_senses", "n_redirected")
+
+
 def update_lift_from_sheets(spark: SparkSession, folder: str, out: str | None = None, entries_per_file: int = 50_000) -> DataFrame:
     """Write spreadsheet edits into the full XML entries; return every entry with its source and XML.
 
@@ -175,8 +217,7 @@ def update_lift_from_sheets(spark: SparkSession, folder: str, out: str | None =
     """
     out = job_dir(spark, "update_lift_from_sheets", out)
     files, keys = T.lift_files(spark, folder), ["lexicon_id", "entry_id"]
-    body = F.regexp_replace(drop_bom("xml"), r"^\s*<\?xml[^>]*\?>\s*", "")
-    current = stored(C.current_versions(T.lift_records(spark, folder), files).select(*keys, "date_created", "date_modified", body.alias("xml")), "current-xml")
+    current = _current_xml(spark, folder)
     rows = stored(SS.chosen_entries(SS.typed_entry_rows(T.entry_sheet(spark, folder))), "chosen-entry-rows")
     sense_rows = stored(SS.chosen_senses(SS.typed_sense_rows(T.sense_sheet(spark, folder))), "chosen-sense-rows")
     dates = current.select(*keys, F.lit(None).cast("string").alias("headword"), F.lit(None).cast("string").alias("morph_type"), F.col("date_created").alias("date"), "date_modified")
@@ -190,8 +231,7 @@ def update_lift_from_sheets(spark: SparkSession, folder: str, out: str | None =
     every = stored(kept.unionByName(edited.drop("removed")).unionByName(built), "updated-entries")
 
     edited.select(*keys, F.explode("removed").alias("xml")).write.mode("overwrite").parquet(f"{out}/removed_senses")
-    lexicons = latest_files(files).select("lexicon_id", "producer", "lift_version", "header_xml")
-    E.write_lift_files(E.lift_file_rows(_shards(every, entries_per_file), lexicons), f"{out}/files")
+    _write_lexicons(every, files, f"{out}/files", entries_per_file)
 
     parsed = parse_entries(every, elements=("lexical-unit", "sense._id", "sense.example")).join(sources, keys)
     senses = F.col("entry.sense")
