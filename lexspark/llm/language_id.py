@@ -14,7 +14,6 @@ a sample, of about ``FIT_ROWS`` different texts per language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +30,6 @@ CENTROIDS = 4
 FIT_ROWS = 400
 MAX_DISTANCE = 0.95
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are no letters become spaces; bytes beyond ASCII are parts of letters.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 # Vectors that are held in full at once.
@@ -133,7 +131,7 @@ def identify(text: Column, model: Centroids, max_distance: float = MAX_DISTANCE)
         spare_memory()
         rows = texts.to_pylist()
         nearest, cosine = model.nearest(rows)
-        letters = [LETTER.search(t or "") is not None for t in rows]
+        letters = [any(map(str.isalpha, t or "")) for t in rows]
         lang = [n if n and ok and 1 - c <= max_distance else UNDETERMINED for n, c, ok in zip(nearest, cosine, letters)]
         return pa.StructArray.from_arrays(
             [pa.array(nearest, pa.string()), pa.array(cosine), pa.array(letters, pa.bool_()), pa.array(lang, pa.string())],

@@ -2,7 +2,8 @@
 
 Whole licence files, the comment that opens a file and paragraphs that speak of
 licences or rights are compared with full licence texts and standard headers.
-Where none of them matches, single lines are compared with short notices. A
+Relatives share most of their words, so a text must also name the licence that
+it is taken for. Where none of them matches, single lines are compared with short notices. A
 comparison is the cosine of sparse TF-IDF vectors, one row per word, so it is a
 join on words. An SPDX-License-Identifier is taken at its word. Files named like
 licence files speak for their directory. A file without a notice of its own
@@ -21,6 +22,7 @@ from lexspark.plans.workspace import stored
 
 # Notices as files commonly carry them, by SPDX identifier. LicenseRef- marks the one without an own identifier.
 TEMPLATES = {
+    "AGPL-3.0-only": "This program is licensed under the GNU Affero General Public License, version 3",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License, CC BY 4.0",
@@ -44,7 +46,13 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.
 
 You should have received a copy of the GNU {name} along with this program. If not, see <https://www.gnu.org/licenses/>."""
-GNU = {"GPL-2.0": "General Public License", "GPL-3.0": "General Public License", "LGPL-2.1": "Lesser General Public License", "LGPL-3.0": "Lesser General Public License"}
+GNU = {
+    "AGPL-3.0": "Affero General Public License", "GPL-2.0": "General Public License", "GPL-3.0": "General Public License",
+    "LGPL-2.0": "Library General Public License", "LGPL-2.1": "Lesser General Public License", "LGPL-3.0": "Lesser General Public License",
+}
+# Licences whose text differs little from another one's.
+NEARLY = {"AGPL-3.0-only": "GPL-3.0-only", "BSD-4-Clause": "BSD-3-Clause", "LGPL-2.0-only": "LGPL-2.1-only"}
+ADVERTISING = "all advertising materials mentioning features or use"
 HEADERS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
@@ -69,15 +77,28 @@ MIN_SCORE = 0.5
 MIN_PASSAGE_SCORE = 0.85
 
 
-def passage_templates() -> list[tuple[str, str]]:
-    """``license, text`` of full licence texts, standard headers and the headers' first paragraphs."""
+def named_by(license: str, version: bool = False) -> str:
+    """A pattern for the words, in lower case, of a text that names ``license``; with ``version`` its number must follow the name."""
+    key = license.removesuffix("-only").removesuffix("-or-later")
+    if key in GNU:
+        number = key.split("-")[1].removesuffix(".0").replace(".", "[.]")
+        return rf"\bgnu {GNU[key].lower()}\b" + rf" (?:version )?v?{number}(?: |$)" * version
+    if license == "BSD-4-Clause":
+        return ADVERTISING
+    return f"^(?!.*{ADVERTISING})" if license.startswith("BSD-") else ""
+
+
+def passage_templates() -> list[tuple[str, str, str]]:
+    """``license, text, pattern`` of full licence texts, standard headers and the headers' first paragraphs (see ``named_by``)."""
     headers = list(HEADERS.items())
     for key, name in GNU.items():
         number = key.split("-")[1].removesuffix(".0")
         headers.append((f"{key}-only", GNU_HEADER.format(name=name, version=f"version {number} of the License")))
         headers.append((f"{key}-or-later", GNU_HEADER.format(name=name, version=f"either version {number} of the License, or (at your option) any later version")))
-    full = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(TEXTS.glob("*.txt"))]
-    return full + headers + [(key, text.split("\n\n")[0]) for key, text in headers if "\n\n" in text]
+    headers += [(key, text.split("\n\n")[0]) for key, text in headers if "\n\n" in text]
+    full = {p.stem: p.read_text(encoding="utf-8") for p in sorted(TEXTS.glob("*.txt"))}
+    full |= {key: full[other] for key, other in NEARLY.items()}
+    return [(key, text, named_by(key, True)) for key, text in full.items()] + [(key, text, named_by(key)) for key, text in headers]
 
 
 def words(text: Column) -> Column:
@@ -93,15 +114,16 @@ def weighted(notices: DataFrame, idf: DataFrame, unseen: float) -> DataFrame:
     return rows.join(norms, "notice").select("notice", "word", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def compare(notices: DataFrame, templates: list[tuple[str, str]], min_score: float, weigh_all: bool) -> DataFrame:
+def compare(notices: DataFrame, templates: list[tuple[str, str, str]], min_score: float, weigh_all: bool) -> DataFrame:
     """``notice, license, score`` of the best template for each of ``notices`` (``notice, line``, without repeats).
 
+    A template is a licence, its text, and a pattern that the notice's words must match.
     Word weights count the texts that have a word: the templates, and with
     ``weigh_all`` the notices too. Equal scores go to the licence first in the alphabet.
     """
-    rows = [(str(i), key, text) for i, (key, text) in enumerate(templates)]
-    known = notices.sparkSession.createDataFrame(rows, "notice string, license string, line string")
-    both = stored(notices.select("notice", F.lit(None).cast("string").alias("license"), "line").unionByName(known), "notices")
+    rows = [(str(i), *template) for i, template in enumerate(templates)]
+    known = notices.sparkSession.createDataFrame(rows, "notice string, license string, line string, pattern string")
+    both = stored(notices.select("notice", F.lit(None).cast("string").alias("license"), "line").unionByName(known.drop("pattern")), "notices")
     counted = both if weigh_all else both.where("license is not null")
     total = counted.count() + 1.0
     seen = counted.select(F.explode(F.array_distinct(words(F.col("line")))).alias("word")).groupBy("word").count()
@@ -112,6 +134,9 @@ def compare(notices: DataFrame, templates: list[tuple[str, str]], min_score: flo
     # As many rows as the templates have words.
     pairs = weighted(both.where("license is null"), idf, unseen).join(F.broadcast(wanted), "word")
     scores = pairs.groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("wanted")).alias("score")).where(F.col("score") >= min_score)
+    said = both.where("license is null").select("notice", F.array_join(words(F.col("line")), " ").alias("said"))
+    patterns = known.select(F.col("notice").alias("template"), "pattern")
+    scores = scores.join(F.broadcast(patterns), "template").join(said, "notice").where(F.regexp("said", F.col("pattern")))
     best = scores.groupBy("notice").agg(F.min(F.struct((-F.round("score", 9)).alias("worse"), "license", "score")).alias("best"))
     return best.select("notice", "best.license", F.least("best.score", F.lit(1.0)).alias("score"))
 
@@ -123,18 +148,21 @@ def match_notices(lines: DataFrame, templates: dict[str, str] | None = None, min
     Equal scores go to the licence first in the alphabet.
     """
     distinct = lines.select("line").distinct().select(F.col("line").alias("notice"), "line")
-    found = compare(distinct, sorted((TEMPLATES if templates is None else templates).items()), min_score, True)
+    known = [(key, text, named_by(key, True)) for key, text in sorted((TEMPLATES if templates is None else templates).items())]
+    found = compare(distinct, known, min_score, True)
     return found.withColumnRenamed("notice", "line")
 
 
 def match_passages(passages: DataFrame) -> DataFrame:
-    """``path, license, score`` for every one of ``passages`` (``path, line``) that is a licence text or standard header.
+    """``path, license, score`` for every path of ``passages`` (``path, line``) with a licence text or standard header; the longest counts.
 
     Only the templates set the word weights, so the names in many copies of one licence don't outweigh its text.
     """
     keyed = passages.withColumn("notice", F.md5("line"))
     found = compare(keyed.select("notice", "line").dropDuplicates(["notice"]), passage_templates(), MIN_PASSAGE_SCORE, False)
-    return keyed.select("path", "notice").join(found, "notice").select("path", "license", "score")
+    matched = keyed.select("path", "notice", (-F.length("line")).alias("shorter")).join(found, "notice")
+    best = F.min(F.struct("shorter", (-F.round("score", 9)).alias("worse"), "license", "score")).alias("best")
+    return matched.groupBy("path").agg(best).select("path", "best.license", "best.score")
 
 
 def directory(path: Column) -> Column:
@@ -155,8 +183,8 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     ``found_in`` is the file itself where its own text has a notice, else the
     directory the licence comes from; all three are null where there is none.
     An SPDX identifier goes before whole passages, those before single lines,
-    and a mere reservation of rights comes last. Among equals the best match
-    counts, then the licence first in the alphabet; the same holds for several
+    and a mere reservation of rights comes last. Of a file's passages the longest
+    that matches counts, else the best match, then the licence first in the alphabet; the same holds for several
     licence files in one directory. Null
     texts have no notice, null paths no directory. Repeated rows stay.
     """

@@ -36,7 +36,7 @@ def test_rejection_and_odd_texts(spark):
     rng = random.Random(7)
     rows = [(made_up_text(rng, "xa", 50), "xa") for _ in range(10)]
     model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"))
-    texts = [None, "", "12 34 !?", "qqqq wwww", "BAKO MIRU", "bako " * 50_000]
+    texts = [None, "", "12 34 !? ½ ² ①", "qqqq wwww", "BAKO MIRU", "bako " * 50_000]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
     found = [r["f"] for r in docs.select("id", language_id.identify(F.col("text"), model).alias("f")).orderBy("id").collect()]
     assert [f["lang"] for f in found] == ["und", "und", "und", "und", "xa", "xa"]

@@ -53,6 +53,23 @@ def test_whole_texts_headers_and_identifiers(spark):
     assert {r["path"]: r["license"] for r in found} == {p: key for p, (_, key) in files.items()}
 
 
+def test_relatives_of_a_licence_are_told_apart(spark):
+    # Made-up files: real licence texts, changed to what their relatives say.
+    full = {p.stem: p.read_text() for p in licenses.TEXTS.glob("*.txt")}
+    header = lambda name, number: "/* " + licenses.GNU_HEADER.format(name=name, version=f"either version {number} of the License, or (at your option) any later version") + " */"
+    renamed = lambda name: full["GPL-3.0-only"].replace("GNU GENERAL", f"GNU {name.upper()} GENERAL").replace("GNU General", f"GNU {name} General")
+    clause = "3. All advertising materials mentioning features or use of this software must display an acknowledgement.\n\n"
+    bsd = full["BSD-3-Clause"]
+    neither = bsd.index("Neither the name")
+    files = {
+        "a/LICENSE": (renamed("Affero"), "AGPL-3.0-only"), "b.c": (header("Affero General Public License", 3), "AGPL-3.0-or-later"),
+        "c.c": (header("Library General Public License", 2), "LGPL-2.0-or-later"), "d/LICENSE": (bsd[:neither] + clause + bsd[neither:], "BSD-4-Clause"),
+        "e/LICENSE": (renamed("Grand"), None), "f.c": (header("Grand General Public License", 3), None), "g/LICENSE": (full["GPL-3.0-only"], "GPL-3.0-only"),
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(p, t, "x") for p, (t, _) in files.items()], SCHEMA)).collect()
+    assert {r["path"]: r["license"] for r in found} == {p: key for p, (_, key) in files.items()}
+
+
 def test_scores_are_tf_idf_cosines(spark):
     lines = ["Licensed under the Apache License, Version 2.0", "license of the house", "All rights reserved, all of them"]
     templates = {"A": "Licensed under the Apache License, Version 2.0", "B": "All rights reserved"}
