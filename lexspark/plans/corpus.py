@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexspark.operators import current as C
+from lexspark.operators import dictionary as DI
 from lexspark.operators import extract as X
 from lexspark.operators import links as L
 from lexspark.operators import quality as Q
 from lexspark.operators import stats as S
+from lexspark.plans.workspace import job_dir, stored
 from lexspark.sources import tables as T
 
 
@@ -241,6 +243,24 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return S.file_inventory(T.lift_files(spark, folder), _heads(spark, folder))
 
 
+def words_without_entry(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a lexicon's own example sentences use but no entry covers, as candidates for new entries."""
+    return DI.words_without_entry(current_lex(spark, folder, "lexical-unit", "citation", "variant", "sense._id", "sense.example"))
+
+
+def publish_dictionary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every lexicon as a dictionary for readers; return one row per article.
+
+    The articles are written as text to ``<out>/articles``, one folder per
+    lexicon whose files follow each other in the order of the articles.
+    """
+    out = job_dir(spark, "publish_dictionary", out)
+    found = stored(DI.dictionary(written_current_lex(spark, folder, f"{out}/_current_entries")), "articles")
+    ordered = found.repartitionByRange("lexicon_id", "position").sortWithinPartitions("lexicon_id", "position")
+    ordered.select("lexicon_id", F.concat("article", F.lit("\n")).alias("article")).write.mode("overwrite").partitionBy("lexicon_id").text(f"{out}/articles")
+    return found
+
+
 def homograph_groups(spark: SparkSession, folder: str) -> DataFrame:
     return S.homograph_groups(headwords(spark, folder))
 
@@ -347,8 +367,6 @@ def corpus_audit(spark: SparkSession, folder: str, out: str | None = None, stric
     current entries are kept in ``<out>/current_entries`` for the checks. With
     ``strict=True`` it raises ``AuditFailed`` when the report has any row.
     """
-    from lexspark.plans.workspace import job_dir
-
     out = job_dir(spark, "corpus_audit", out)
     lex = written_current_lex(spark, folder, f"{out}/current_entries")
     heads = _heads(spark, folder)
@@ -401,8 +419,6 @@ def relation_cycles(spark: SparkSession, folder: str) -> DataFrame:
 def pos_suggestion(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Suggested part of speech for senses without one; held-out predictions and accuracy are written to ``out``."""
     from lexspark.operators import pos_model as PM
-    from lexspark.plans.workspace import job_dir
-
     out = job_dir(spark, "pos_suggestion", out)
     lex = current_lex(spark, folder)
     feats = PM.sense_features(X.senses_table(lex), X.entries_table(lex)).cache()
