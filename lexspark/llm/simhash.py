@@ -194,9 +194,8 @@ def one_of_each(
     their other values; of rows that are equal throughout, one stays.
     """
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
-    found = near_duplicates(docs.select(key.alias("_key"), text_col), "_key", text_col, shingle_words, max_distance)
-    names = [f"_{n}" for n in ("unnamed", "id", "row")]
-    chosen = found.where(F.col("id") == F.col("component")).select(*(F.col(f"id.{n[1:]}").alias(n) for n in names))
-    keyed = docs.withColumns({n: key.getField(n[1:]) for n in names})
-    same = [keyed[n].eqNullSafe(chosen[n]) for n in names]
-    return keyed.join(chosen, same, "left_semi").dropDuplicates(names).drop(*names)
+    # A name that no column has. One key column for both steps, so the texts are shuffled once.
+    name = "_key" + "_" * max(map(len, docs.columns))
+    found = near_duplicates(docs.select(key.alias(name), text_col), name, text_col, shingle_words, max_distance)
+    chosen = found.where(F.col("id") == F.col("component")).select(F.col("id").alias(name))
+    return docs.withColumn(name, key).join(chosen, name, "left_semi").dropDuplicates([name]).select(*(f"`{c}`" for c in docs.columns))

@@ -81,6 +81,12 @@ def test_one_row_of_each_group_stays(spark):
     assert kept == [(3, long, 2), (7, None, 4), (9, "not at all the same", 7), (9, "other text here", 6)]
 
 
+def test_columns_named_like_helpers_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5, 6, 7), (2, "a b c", 8, 9, 0)], "doc_id int, text string, _id int, _row int, _key int")
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a b c", 5, 6, 7)]
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], "doc_id int, text string")
     assert simhash.near_duplicates(none).collect() == []
