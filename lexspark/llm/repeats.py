@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from lexspark.llm.memory import spare_memory
-from lexspark.llm.parts import PART_BYTES, bucket_count, bucket_cuts, in_parts, unpacked
+from lexspark.llm.parts import BUCKET_BYTES, PART_BYTES, bucket_count, bucket_cuts, in_parts, unpacked
 from lexspark.plans.workspace import stored
 
 LENGTH = 200
@@ -228,19 +228,22 @@ def _removed(b: Block, got: dict[str, np.ndarray], length: int) -> np.ndarray |
     return np.cumsum(step[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, into: str = "repeats", part_bytes: int = PART_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text_col: str = "text", length: int = LENGTH, into: str = "repeats", part_bytes: int = PART_BYTES, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """``docs`` with the struct ``into``: ``n_bytes, n_removed, spans, kept``.
 
     ``spans`` lists the removed byte ranges (``start`` included, ``end`` not),
     ``kept`` holds the other bytes. All rows and columns stay as they are. A
     null text counts as empty; a text shorter than ``length`` bytes keeps all.
     Of a text that occurs twice and is long enough, nothing is kept in either
-    place. ``length`` is at least ``GRAM``.
+    place. ``length`` is at least ``GRAM``. Smaller parts and buckets need less
+    memory and more questions; they change no result.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
     parts = in_parts(docs, text_col, part_bytes)
-    buckets = bucket_count(parts)
+    buckets = bucket_count(parts, bucket_bytes)
 
     def ask_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -297,6 +300,7 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
         spare_memory()
         return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
-    found = remove_repeats(docs, text_col, length, "_repeats")
+    # Each text is held beside what is kept of it, and earlier steps may have filled the executors.
+    found = remove_repeats(docs, text_col, length, "_repeats", PART_BYTES // 2, BUCKET_BYTES // 4)
     text = F.when(F.col("_repeats.n_removed") > 0, whole_characters(F.col("_repeats.kept"))).otherwise(F.col(text_col))
     return found.withColumn(text_col, text).drop("_repeats")
