@@ -250,46 +250,53 @@ def variant_maps(lex: DataFrame) -> DataFrame:
     return lex.where(F.size(_e("relation")) > 0).select(*KEYS, N.variant_map(_e("relation")).alias("variant_of"))
 
 
-def entries_table(lex: DataFrame) -> DataFrame:
-    """The flat entries table: one row per entry; empty strings, arrays and maps are NULL."""
-    hw = N.form_text(N.first_form(_e("lexical-unit")))
-    mt = F.get(F.filter(_e("trait"), lambda t: t["_name"] == "morph-type"), 0)["_value"]
-    pr = N.form_text(N.first_form(_e("pronunciation")))
+def entry_values(e: Column) -> list[Column]:
+    """The values of a parsed entry in the flat entries table; empty strings, arrays and maps are NULL."""
+    hw = N.form_text(N.first_form(e["lexical-unit"]))
+    mt = F.get(F.filter(e["trait"], lambda t: t["_name"] == "morph-type"), 0)["_value"]
+    pr = N.form_text(N.first_form(e["pronunciation"]))
     other = N.last_wins_map(
-        F.transform(_e("field"), lambda fl: F.struct(fl["_type"].alias("key"), N.form_text(N.first_form_of(fl)).alias("value")))
+        F.transform(e["field"], lambda fl: F.struct(fl["_type"].alias("key"), N.form_text(N.first_form_of(fl)).alias("value")))
     )
-    sense_ids = N.null_if_empty(F.transform(_e("sense"), lambda s: s["_id"]))
-    return lex.select(
-        *KEYS,
+    sense_ids = N.null_if_empty(F.transform(e["sense"], lambda s: s["_id"]))
+    return [
         N.nonempty(hw).alias("headword"),
         N.nonempty(mt).alias("morph_type"),
         N.nonempty(pr).alias("pronunciation"),
-        N.variant_map(_e("relation")).alias("variant_of"),
+        N.variant_map(e["relation"]).alias("variant_of"),
         other.alias("other_forms"),
-        N.note_map(_e("note")).alias("note"),
+        N.note_map(e["note"]).alias("note"),
         sense_ids.alias("sense"),
-        N.nonempty(_e("_dateCreated")).alias("date"),
-        N.nonempty(_e("_dateModified")).alias("date_modified"),
-    )
+        N.nonempty(e["_dateCreated"]).alias("date"),
+        N.nonempty(e["_dateModified"]).alias("date_modified"),
+    ]
+
+
+def entries_table(lex: DataFrame) -> DataFrame:
+    """The flat entries table: one row per entry; empty strings, arrays and maps are NULL."""
+    return lex.select(*KEYS, *entry_values(F.col("entry")))
 
 
 def _lang_map(items: Column, lang, text) -> Column:
     return N.last_wins_map(F.transform(items, lambda x: F.struct(lang(x).alias("key"), text(x).alias("value"))))
 
 
-def senses_table(lex: DataFrame) -> DataFrame:
-    """The flat senses table: one row per sense element, with language- and type-keyed maps."""
-    s = F.col("s")
+def sense_values(s: Column) -> list[Column]:
+    """The values of a parsed sense in the flat senses table."""
     def_forms = F.flatten(F.transform(s["definition"], lambda d: F.coalesce(d["form"], F.array().cast(FORMS))))
     rev_forms = F.flatten(F.transform(s["reversal"], lambda r: F.coalesce(r["form"], F.array().cast(FORMS))))
-    return senses(lex).select(
-        *KEYS, "sense_ord", "sense_id",
+    return [
         F.get(s["grammatical-info"], 0)["_value"].alias("pos"),
         _lang_map(s["gloss"], lambda g: g["_lang"], N.gloss_text).alias("gloss"),
         _lang_map(def_forms, lambda f: f["_lang"], lambda f: F.coalesce(N.form_text(f), F.lit(""))).alias("def"),
         _lang_map(rev_forms, lambda f: f["_lang"], lambda f: F.coalesce(N.form_text(f), F.lit(""))).alias("reverse"),
         N.note_map(s["note"]).alias("note"),
-    )
+    ]
+
+
+def senses_table(lex: DataFrame) -> DataFrame:
+    """The flat senses table: one row per sense element, with language- and type-keyed maps."""
+    return senses(lex).select(*KEYS, "sense_ord", "sense_id", *sense_values(F.col("s")))
 
 
 FORM_ELEMENTS = [

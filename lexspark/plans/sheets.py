@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexspark.operators import conflicts as CO
+from lexspark.operators import current as C
 from lexspark.operators import nest as NE
 from lexspark.operators import sheets as OS
 from lexspark.plans.workspace import job_dir
@@ -129,6 +131,14 @@ def sheet_vs_xml_diff(spark: SparkSession, folder: str) -> DataFrame:
     return OS.sheet_vs_xml_diff(entries, entries_table(spark, folder))
 
 
+def sheet_edit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that the sheets or the lexicon changed since the sheets were made, and whether the changes conflict."""
+    entries = SS.chosen_entries(SS.typed_entry_rows(T.entry_sheet(spark, folder)))
+    senses = SS.chosen_senses(SS.typed_sense_rows(T.sense_sheet(spark, folder)))
+    versions = C.ok_versions(T.lift_records(spark, folder), T.lift_files(spark, folder))
+    return CO.sheet_edit_conflicts(entries, senses, versions, T.entry_revisions(spark, folder))
+
+
 def merge_sheet_edits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Sheet edits upserted into the current entries; the merged table is kept under ``out``.
 
