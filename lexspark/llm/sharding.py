@@ -5,7 +5,8 @@ from shards by hash and repeats one round: every group looks for the shard with
 room that holds most of its members, and the others ask to move there. Two shards always
 exchange as many documents as both sides ask for; beyond that, a shard admits
 newcomers only while it has room. Each move joins a document with more of its
-group, so fewer links are cut after every round.
+group, so fewer links are cut after every round. Rounds go on until hardly any
+document may still move.
 
 Documents without links take no part in this. They fill the shards at the end,
 together with the few documents by which a shard is over its even share.
@@ -13,13 +14,16 @@ together with the few documents by which a shard is over its even share.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexspark.plans.workspace import stored
 
 SHARDS = 24
-ROUNDS = 10
+# Gathering is settled when a round would move less than this share of the linked documents.
+SETTLED = 0.001
 # Room above the even share while groups gather. What a shard then has too much moves on, group by group.
 SLACK = 0.1
 # Rows that are numbered within one task, about. A group of more rows is numbered in several tasks.
@@ -40,17 +44,24 @@ def quotas(wanted: dict[tuple[int, int], int], rows: dict[int, int], room: int,
     return [(a, b, (swaps[a, b] + (n - swaps[a, b]) * free[b]) / n) for (a, b), n in wanted.items()]
 
 
-def propagate(linked: DataFrame, room: int, shards: int, rounds: int) -> DataFrame:
-    """``linked`` (with ``_group`` and ``_shard``) after rounds of moves; stops when no document asks or may move."""
+def propagate(linked: DataFrame, room: int, shards: int, settled: float = SETTLED) -> DataFrame:
+    """``linked`` (with ``_group`` and ``_shard``) after rounds of moves.
+
+    Members of a group that share a shard move together, to others of the group.
+    So every move leaves a group in fewer shards, and moves run out. The last round
+    is the one that expects to move under ``settled`` of the documents, or no group.
+    """
     rows = dict(linked.groupBy("_shard").count().collect())
-    for turn in range(rounds):
+    for turn in count():
         held = linked.groupBy("_group", "_shard").count()
         has_room = F.col("_shard").isin([s for s in range(shards) if rows.get(s, 0) < room])
         best = held.groupBy("_group").agg(F.max_by("_shard", F.struct(has_room, "count", F.xxhash64("_group", "_shard"))).alias("_best"))
         asked = stored(linked.join(best, "_group"), "asked-moves")
-        wanted = {(r[0], r[1]): r[2] for r in asked.where("_shard <> _best").groupBy("_shard", "_best").count().collect()}
-        shares = quotas(wanted, rows, room, shards)
-        if not any(share for _, _, share in shares):
+        moves = asked.where("_shard <> _best").groupBy("_shard", "_best", "_group").count().groupBy("_shard", "_best")
+        wanted = {(a, b): (n, groups) for a, b, n, groups in moves.agg(F.sum("count"), F.count(F.lit(1))).collect()}
+        shares = quotas({pair: n for pair, (n, _) in wanted.items()}, rows, room, shards)
+        documents, groups = (sum(share * wanted[a, b][i] for a, b, share in shares) for i in (0, 1))
+        if groups < 0.5 or documents < settled * sum(rows.values()):
             return asked.drop("_best")
         # One row for each pair of shards.
         admitted = F.broadcast(linked.sparkSession.createDataFrame(shares, "_shard int, _best int, _share double"))
@@ -60,7 +71,6 @@ def propagate(linked: DataFrame, room: int, shards: int, rounds: int) -> DataFra
             rows[r[0]] = rows.get(r[0], 0) - r[2]
             rows[r[1]] = rows.get(r[1], 0) + r[2]
         linked = moved.select(*(c for c in linked.columns if c != "_shard"), F.col("_to").alias("_shard"))
-    return linked
 
 
 def numbered(rows: DataFrame, within: str, order: list[str]) -> DataFrame:
@@ -78,18 +88,22 @@ def numbered(rows: DataFrame, within: str, order: list[str]) -> DataFrame:
     return dealt.withColumn("_number", number).join(first, [within, "_part"]).withColumn("_number", F.col("_number") + F.col("_before")).drop("_part", "_before")
 
 
-def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in it, gapless from 0.
 
     Shards differ by one row at most. Rows with equal ``group`` are linked; null
     is a group like any other. Repeated rows count one by one. A group that
     would take more than a quarter of a shard is kept together in pieces of
     that size. ``docs`` is stored, so pass only the columns that are needed;
-    columns of its own named ``shard`` or ``slot`` are replaced.
+    columns of its own named ``shard`` or ``slot`` are replaced, all others keep
+    their names, whatever these are.
     """
     docs = docs.drop("shard", "slot")
-    columns = docs.columns
-    rows = stored(docs.withColumn("_group", F.xxhash64(group)), "documents-to-shard")
+    # Numbered names can't clash with those of the helper columns.
+    names = {f"c{i}": name for i, name in enumerate(docs.columns)}
+    columns = list(names)
+    own_columns = [F.col(f"`{name.replace('`', '``')}`").alias(c) for c, name in names.items()]
+    rows = stored(docs.select(*own_columns, F.xxhash64(group).alias("_group")), "documents-to-shard")
     total = rows.count()
     limit = max(1, total // (4 * shards))
     sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
@@ -100,7 +114,7 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds
         *columns, piece.alias("_group"), lanes.alias("_lanes"), F.col("_size").isNotNull().alias("_linked"), F.pmod(F.xxhash64(own), F.lit(shards)).cast("int").alias("_shard")
     )
     started = stored(started, "first-shards")
-    linked = stored(propagate(started.where("_linked"), int((1 + SLACK) * total / shards), shards, rounds), "gathered-documents")
+    linked = stored(propagate(started.where("_linked"), int((1 + SLACK) * total / shards), shards), "gathered-documents")
 
     share = [total // shards + (s < total % shards) for s in range(shards)]
     held = dict(linked.groupBy("_shard").count().collect())
@@ -116,4 +130,5 @@ def balanced_shards(docs: DataFrame, group: Column, shards: int = SHARDS, rounds
     filling = filling.withColumn("shard", shard).select(
         *columns, "shard", (F.col("_number") - F.get(listed(free), F.col("shard")) + F.get(listed(stay), F.col("shard"))).alias("slot")
     )
-    return in_shard.where("_stays").select(*columns, F.col("_shard").alias("shard"), F.col("_number").alias("slot")).unionByName(filling)
+    placed = in_shard.where("_stays").select(*columns, F.col("_shard").alias("shard"), F.col("_number").alias("slot")).unionByName(filling)
+    return placed.withColumnsRenamed(names)

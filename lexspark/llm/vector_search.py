@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from lexspark.plans.workspace import stored
 
-# Vectors the centroids are fitted on, at most; every vector is indexed.
+# The centroids are fitted on about this many vectors, or this many a list if that is more; every vector is indexed.
 FIT_ROWS = 20_000
-MAX_LISTS = 1024
+FIT_ROWS_A_LIST = 8
+# Numbers in one matrix of products between vectors and centroids.
+PRODUCTS = 1 << 23
 # The share of true neighbours that the probed lists must hold, measured on the sample with this many queries.
 RECALL = 0.96
 RECALL_QUERIES = 500
@@ -53,11 +55,21 @@ def matrix(column: pa.Array, dims: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
 
 
+def in_blocks(x: np.ndarray, others: int) -> Iterator[np.ndarray]:
+    """``x`` in blocks of rows whose products with ``others`` vectors fit into one matrix."""
+    step = max(1, PRODUCTS // others)
+    return (x[i : i + step] for i in range(0, len(x), step))
+
+
+def nearest_list(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([(b @ centres.T).argmax(axis=1) for b in in_blocks(x, len(centres))])
+
+
 def centroids(x: np.ndarray, lists: int, rounds: int = 10, seed: int = 0) -> np.ndarray:
     """Unit centroids of unit vectors by k-means with cosines; empty ones are dropped."""
     centres = np.unique(x[np.random.default_rng(seed).choice(len(x), min(lists, len(x)), replace=False)], axis=0)
     for _ in range(rounds):
-        own = (x @ centres.T).argmax(axis=1)
+        own = nearest_list(x, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, own, x)
         centres = unit(sums[np.linalg.norm(sums, axis=1) > 1e-9])
@@ -70,12 +82,14 @@ def lists_to_probe(x: np.ndarray, centres: np.ndarray, k: int, recall: float = R
     The measuring queries are drawn from all of ``x``, as its first rows may all lie in tight groups.
     """
     at = np.random.default_rng(seed).choice(len(x), min(RECALL_QUERIES, len(x)), replace=False)
-    q = x[at]
-    near = q @ x.T
-    near[np.arange(len(q)), at] = -np.inf
-    best = np.argsort(-near, axis=1)[:, : min(k, max(1, len(x) - 1))]
-    place = np.argsort(np.argsort(-(q @ centres.T), axis=1), axis=1)
-    return 1 + int(np.quantile(np.take_along_axis(place, (x @ centres.T).argmax(axis=1)[best], axis=1), recall, method="higher"))
+    own_list, places = nearest_list(x, centres), []
+    for some in in_blocks(at, max(len(x), len(centres))):
+        near = x[some] @ x.T
+        near[np.arange(len(some)), some] = -np.inf
+        best = np.argsort(-near, axis=1)[:, : min(k, max(1, len(x) - 1))]
+        place = np.argsort(np.argsort(-(x[some] @ centres.T), axis=1), axis=1)
+        places.append(np.take_along_axis(place, own_list[best], axis=1))
+    return 1 + int(np.quantile(np.concatenate(places), recall, method="higher"))
 
 
 def scan(queries: np.ndarray, rows: np.ndarray, same: np.ndarray, ids: np.ndarray, k: int) -> Iterator[np.ndarray]:
@@ -114,17 +128,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score")).limit(0)
     dims = max(sizes, key=lambda d: (sizes[d], d))
     rows = rows.where(F.size("vector") == dims)
-    share = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.lit(int(min(1.0, FIT_ROWS / sizes[dims]) * (1 << 20)) + 1)
-    sample = rows.where(share).select("vector").limit(2 * FIT_ROWS).toArrow().column("vector").combine_chunks()
+    # As many lists as a list has vectors: both grow with the square root of the table.
+    lists = max(1, int(sizes[dims] ** 0.5))
+    fit_rows = max(FIT_ROWS, FIT_ROWS_A_LIST * lists)
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(int(min(1.0, fit_rows / sizes[dims]) * (1 << 30)) + 1)
+    sample = rows.where(share).select("vector").limit(2 * fit_rows).toArrow().column("vector").combine_chunks()
     sample = unit(matrix(sample, dims))
-    centres = centroids(sample, int(min(MAX_LISTS, max(1, sizes[dims] ** 0.5))))
+    centres = centroids(sample, lists)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dims, dims)))[0]
     probes = lists_to_probe(sample, centres, k, recall)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def deal(count: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
+            step = max(1, PRODUCTS // len(centres))
+            for b in (batch.slice(i, step) for batch in batches for i in range(0, len(batch), step)):
                 if len(b):
                     near = unit(matrix(b.column("vector"), dims)) @ centres.T
                     own = np.argpartition(-near, count - 1, axis=1)[:, :count] if count < len(centres) else np.tile(np.arange(len(centres)), (len(b), 1))

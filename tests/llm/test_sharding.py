@@ -52,4 +52,21 @@ def test_quotas_admit_swaps_and_free_room():
 def test_a_round_without_moves_does_not_end_the_gathering(spark):
     # Half of the asked moves are admitted. Group 2 is not drawn in the first round, but in the second.
     linked = spark.createDataFrame([(2, 0)] * 3 + [(2, 1)] * 2, "_group bigint, _shard int")
-    assert {r["_shard"] for r in sharding.propagate(linked, 4, 2, 10).collect()} == {0}
+    assert {r["_shard"] for r in sharding.propagate(linked, 4, 2).collect()} == {0}
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_group", "_shard", "c0", "a.b", "_lanes"]
+    rows = [(i, i // 2, -i, f"t{i}", "x") for i in range(40)]
+    found = sharding.balanced_shards(spark.createDataFrame(rows, names), F.col("_shard"), 4)
+    assert found.columns == [*names, "shard", "slot"]
+    assert sorted(tuple(r)[:5] for r in found.collect()) == rows
+
+
+def test_gathering_goes_on_until_every_group_is_together(spark):
+    # Each group starts in all of 12 shards, so it takes many rounds of swaps.
+    linked = spark.createDataFrame([(g, s) for g in range(60) for s in range(12)], "_group bigint, _shard int").repartition(2)
+    shards = {}
+    for r in sharding.propagate(linked, 80, 12).collect():
+        shards.setdefault(r["_group"], set()).add(r["_shard"])
+    assert sum(len(s) == 1 for s in shards.values()) >= 55
