@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lexspark.functions import nested as N
 from lexspark.functions.dates import iso_instant
+from lexspark.functions.schema import REL_MAP_DDL
 from lexspark.functions.text import nfc, utrim
 from lexspark.operators import extract as X
 from lexspark.operators.revisions import apply_revisions, winning_revisions
@@ -29,6 +30,12 @@ KEYS = ["lexicon_id", "entry_id"]
 VALUE = "struct<sense_id:string,field:string,item:string,value:string>"
 ENTRY_CELLS = ["headword", "morph_type", "pronunciation", "variant_of", "other_forms", "note"]
 SENSE_CELLS = ["pos", "gloss", "def", "reverse", "note"]
+# One side of an entry: its own cells, and those of its senses in order.
+TEXTS = "map<string,string>"
+CELLS = (
+    f"struct<row:struct<headword:string,morph_type:string,pronunciation:string,variant_of:{REL_MAP_DDL},other_forms:{TEXTS},note:{TEXTS}>,"
+    f"senses:array<struct<sense_id:string,row:struct<pos:string,gloss:{TEXTS},def:{TEXTS},reverse:{TEXTS},note:{TEXTS}>>>>"
+)
 
 
 def _value(sense_id: Column, field: Column | str, item: Column, value: Column) -> Column:
@@ -69,13 +76,15 @@ def sense_cell_values(sense_id: Column, row: Column) -> Column:
     return F.concat(pos, *(_of_map(sense_id, name, row[name]) for name in SENSE_CELLS[1:]))
 
 
-def xml_values(entry: Column) -> Column:
-    """The single values of a parsed entry and its senses; of senses with one id the first counts."""
+def _without_faults(sense: Column) -> Column:
+    return F.struct(sense["sense_id"].alias("sense_id"), sense["row"].dropFields("_bad").alias("row"))
+
+
+def cells(entry: Column) -> Column:
+    """The ``CELLS`` of a parsed entry and its senses."""
     senses = F.filter(entry["sense"], lambda s: F.coalesce(s["_id"], F.lit("")) != "")
-    ids = F.transform(senses, lambda s: s["_id"])
-    first = F.filter(senses, lambda s, i: F.array_position(ids, s["_id"]) == i + 1)
-    own = entry_cell_values(F.struct(*X.entry_values(entry)))
-    return F.concat(own, N.flat_each(first, lambda s, _: sense_cell_values(s["_id"], F.struct(*X.sense_values(s))), VALUE))
+    rows = F.transform(senses, lambda s: F.struct(s["_id"].alias("sense_id"), F.struct(*X.sense_values(s)).alias("row")))
+    return F.struct(F.struct(*X.entry_values(entry)[:6]).alias("row"), rows.alias("senses")).cast(CELLS)
 
 
 def edited_versions(versions: DataFrame, edits: DataFrame) -> DataFrame:
@@ -137,21 +146,19 @@ def sheet_edit_conflicts(entries: DataFrame, senses: DataFrame, versions: DataFr
     sides = heads.where("state is null or state = 'deleted' or status = 'ok'").drop("entry_id").withColumnRenamed("_entry_id", "entry_id")
     parsed = parse_entries(parse_entries(sides, "base_xml", "base"), "now_xml", "now")
 
-    found = F.filter("listed", lambda s: s["row"].isNotNull())
-    of_sheet = F.concat(entry_cell_values(F.col("sheet")), N.flat_each(found, lambda s, _: sense_cell_values(s["sense_id"], s["row"]), VALUE))
-
-    def comparable(v: Column) -> Column:
-        cell = F.substring_index(v["field"], ".", 1)
-        silent = F.exists("listed", lambda s: (s["sense_id"] == v["sense_id"]) & (s["row"].isNull() | F.array_contains(s["row"]["_bad"], cell)))
-        bad = F.when(v["sense_id"].isNull(), F.array_contains("_bad", cell)).otherwise(F.array_contains("_bad", F.lit("sense")) | F.coalesce(silent, F.lit(False)))
-        return ~F.coalesce(bad, F.lit(False))
-
-    sides = {"base": xml_values(F.col("base")), "sheet": of_sheet, "now": xml_values(F.col("now"))}
+    of_sheet = F.struct(F.col("sheet").alias("row"), F.transform(F.filter("listed", lambda s: s["row"].isNotNull()), _without_faults).alias("senses")).cast(CELLS)
 
-    def tagged(side: str) -> Column:
-        return F.transform(F.filter(sides[side], comparable), lambda v: F.struct(F.lit(side).alias("side"), v.alias("v")))
+    # One row for each side, so that all sides are taken apart by the same expressions.
+    sides = {"base": cells(F.col("base")), "sheet": of_sheet, "now": cells(F.col("now"))}
+    each_side = parsed.select(*KEYS, "_bad", "listed", F.inline(F.array(*(F.struct(F.lit(side).alias("side"), c.alias("cells")) for side, c in sides.items()))))
+    ids = F.transform("cells.senses", lambda s: s["sense_id"])
+    first = F.filter("cells.senses", lambda s, i: F.array_position(ids, s["sense_id"]) == i + 1)
+    values = F.concat(entry_cell_values(F.col("cells.row")), N.flat_each(first, lambda s, _: sense_cell_values(s["sense_id"], s["row"]), VALUE))
 
-    one = parsed.select(*KEYS, F.inline(F.concat(*map(tagged, sides)))).select(*KEYS, "side", "v.*")
+    cell = F.substring_index("field", ".", 1)
+    silent = F.exists("listed", lambda s: (s["sense_id"] == F.col("sense_id")) & (s["row"].isNull() | F.array_contains(s["row"]["_bad"], cell)))
+    unread = F.when(F.col("sense_id").isNull(), F.array_contains("_bad", cell)).otherwise(F.array_contains("_bad", F.lit("sense")) | F.coalesce(silent, F.lit(False)))
+    one = each_side.select(*KEYS, "_bad", "listed", "side", F.inline(values)).where(~F.coalesce(unread, F.lit(False)))
     three = one.groupBy(*KEYS, "sense_id", "field", "item").agg(*(F.max(F.when(F.col("side") == side, F.col("value"))).alias(side) for side in sides))
     # Most values are equal on all sides; only the others are normalised.
     unequal = three.where(~(F.col("base").eqNullSafe(F.col("sheet")) & F.col("base").eqNullSafe(F.col("now"))))
