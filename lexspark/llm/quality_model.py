@@ -4,7 +4,7 @@ A Bradley-Terry model holds that document a is preferred to document b with
 probability ``sigmoid(s(a) - s(b))``. The score ``s`` is linear in features of
 the text, so fitting it is a logistic regression on feature differences, with
 no constant. Pairs of one good and one bad labelled document are the
-preferences. The acceptance threshold is a quantile of the scores: the share of
+preferences, and every labelled document is in some of them. The acceptance threshold is a quantile of the scores: the share of
 bad documents among all labelled ones.
 """
 
@@ -14,18 +14,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexspark.llm.memory import spare_memory
+from lexspark.plans.workspace import stored
 
 FEATURES = ["log_words", "word_length", "capitals", "exclamations", "bars", "symbols", "digits", "repeated_next", "distinct_words", "repeated_lines"]
 # A document at the threshold quantile gets this score.
 THRESHOLD = 0.3
-# Labelled documents of each class that the model is fitted on, at most, and preference pairs drawn from them.
-FIT_ROWS = 5000
-PAIRS = 50_000
+# Documents that are paired with each other in one task, on average, and how many of the rarer class at least.
+GROUP_ROWS = 4096
+FEWEST = 64
+# Pairs for each document of a group's larger class.
+PAIRS = 4
 PENALTY = 1e-3
+# Quantiles are exact up to this many documents, and off by one in this many beyond.
+ACCURACY = 100_000
 
 
 def features(text: str | None) -> list[float]:
@@ -60,57 +67,79 @@ class Ranker:
     weights: np.ndarray
     threshold: float = 0.0
 
+    def scaled(self, x: np.ndarray) -> np.ndarray:
+        return (np.clip(x, self.low, self.high) - self.mean) / self.scale
+
     def raw(self, x: np.ndarray) -> np.ndarray:
-        return (np.clip(x, self.low, self.high) - self.mean) / self.scale @ self.weights
+        return self.scaled(x) @ self.weights
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; ``THRESHOLD`` at the threshold quantile."""
         return 1 / (1 + np.exp(-np.clip(self.raw(x) - self.threshold + np.log(THRESHOLD / (1 - THRESHOLD)), -500, 500)))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, pairs: int = PAIRS, seed: int = 0) -> Ranker:
-    """Fit the ranking on ``pairs`` random pairs of a good and a bad row of features, by Newton steps on the logistic loss."""
-    both = np.concatenate([good, bad])
-    low, high = np.quantile(both, [0.001, 0.999], axis=0)
-    clipped = np.clip(both, low, high)
-    ranker = Ranker(low, high, clipped.mean(axis=0), clipped.std(axis=0) + 1e-9, np.zeros(both.shape[1]))
-    x = (clipped - ranker.mean) / ranker.scale
-    rng = np.random.default_rng(seed)
-    d = x[rng.integers(0, len(good), pairs)] - x[len(good) + rng.integers(0, len(bad), pairs)]
-    w = ranker.weights
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(d @ w, -500, 500)))
-        gradient = d.T @ (1 - p) / pairs - PENALTY * w
-        curvature = (d * (p * (1 - p))[:, None]).T @ d / pairs + PENALTY * np.eye(len(w))
-        w = w + np.linalg.solve(curvature, gradient)
-    ranker.weights = w
-    # Weight the classes as in the whole labelled set before taking the quantile.
-    scores = np.concatenate([ranker.raw(good), ranker.raw(bad)])
-    share = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-    order = np.argsort(scores)
-    at = np.searchsorted(np.cumsum(share[order]), bad_share)
-    ranker.threshold = float(scores[order][max(0, at - 1) : at + 2].mean())
-    return ranker
-
-
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", fit_rows: int = FIT_ROWS) -> Ranker:
-    """Learn the ranking from documents whose label is 1 (good) or 0 (bad).
+def preferences(rows: DataFrame, ranker: Ranker, good: int, bad: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``features, label``: scaled feature differences of pairs of a good and a bad document, in random order (label 1: good first).
 
-    At most ``fit_rows`` labelled ids of each class, chosen by a hash of the
-    id, are looked up in ``docs``; rows without an id or a label are ignored.
-    Without labelled documents of both classes no ranking can be learned: every
-    weight is then 0 and every document is accepted.
+    All ``rows`` are dealt at random into groups of about ``group_rows``, and
+    every document of a group is in at least one pair there. The rarer class is
+    dealt several times if need be, so that each group has ``FEWEST`` of it on average.
+    """
+    groups = 1 + (good + bad) // group_rows
+    copies = 1 if groups == 1 else max(1, -(-FEWEST * groups // min(good, bad)))
+    times = F.when(F.col("label") == int(good < bad), copies).otherwise(1)
+    dealt = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).withColumn("_group", F.floor(F.rand(0) * groups))
+
+    def pairs(group: pa.Table) -> pa.Table:
+        x, label = ranker.scaled(matrix(group.column("x").combine_chunks())), group.column("label").to_numpy()
+        first, second = x[label == 1], x[label == 0]
+        i = np.arange(PAIRS * max(len(first), len(second)) if len(first) and len(second) else 0)
+        if not len(i):
+            return pa.table({"d": pa.array([], pa.list_(pa.float64())), "label": pa.array([], pa.float64())})
+        d = first[i % len(first)] - second[np.random.default_rng(0).permutation(i % len(second))]
+        return pa.table({"d": pa.array(list(np.where(i % 2, 1, -1)[:, None] * d), pa.list_(pa.float64())), "label": (i % 2).astype(float)})
+
+    found = dealt.select("_group", "label", "x").groupBy("_group").applyInArrow(pairs, "d array<double>, label double")
+    return stored(found, "preferences").select(array_to_vector("d").alias("features"), "label")
+
+
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Ranker:
+    """Learn the ranking from all documents whose label is 1 (good) or 0 (bad).
+
+    Rows without an id or a label are ignored. Without labelled documents of
+    both classes no ranking can be learned: every weight is then 0 and every
+    document is accepted.
     """
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("label"))
-    counts = dict(known.groupBy("label").count().collect())
-    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64(id_col), id_col).limit(fit_rows) for k in (0, 1)]
-    few = F.broadcast(chosen[0].unionByName(chosen[1]).withColumnRenamed(id_col, "_id"))
-    rows = docs.join(few, docs[id_col] == few["_id"]).select("label", text_features(docs[text_col]).alias("x")).collect()
-    x = {k: np.array([r["x"] for r in rows if r["label"] == k], float).reshape(-1, len(FEATURES)) for k in (0, 1)}
-    if not len(x[0]) or not len(x[1]):
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).alias("label"))
+    # Measured before the join, so that no text is shuffled.
+    measured = docs.select(F.col(id_col).alias("_id"), text_features(F.col(text_col)).alias("x"))
+    rows = stored(measured.join(known, "_id").select("label", "x"), "labelled-features")
+    columns = [F.get("x", F.lit(i)) for i in range(len(FEATURES))]
+    ends = [F.percentile_approx(c, [0.001, 0.999], ACCURACY) for c in columns]
+    good, bad, ends = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), F.array(*ends)).first()
+    if not good or not bad:
         none = np.zeros(len(FEATURES))
         return Ranker(none, none, none, none + 1, none)
-    return fit_pairs(x[1], x[0], counts[0] / (counts[0] + counts[1]))
+    low, high = np.array(ends, float).T
+    clipped = [F.least(F.greatest(c, F.lit(float(a))), F.lit(float(z))) for c, a, z in zip(columns, low, high)]
+    mean, scale = rows.agg(F.array(*map(F.avg, clipped)), F.array(*map(F.stddev_pop, clipped))).first()
+    ranker = Ranker(low, high, np.array(mean), np.array(scale) + 1e-9, np.zeros(len(FEATURES)))
+    regression = LogisticRegression(family="binomial", fitIntercept=False, standardization=False, regParam=PENALTY, tol=1e-8)
+    ranker.weights = regression.fit(preferences(rows, ranker, good, bad)).coefficients.toArray()
+
+    @F.arrow_udf("double")
+    def raw(x: pa.Array) -> pa.Array:
+        return pa.array(ranker.raw(matrix(x)), pa.float64())
+
+    # Halfway between the last score that the share of bad documents covers and the next one.
+    around = [(bad - 0.5) / (good + bad), (bad + 0.5) / (good + bad)]
+    ranker.threshold = float(np.mean(rows.select(raw("x").alias("raw")).agg(F.percentile_approx("raw", around, ACCURACY)).first()[0]))
+    return ranker
+
+
+def matrix(x: pa.Array) -> np.ndarray:
+    """One row of features for each list in ``x``."""
+    return x.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
 
 
 def text_features(text: Column) -> Column:

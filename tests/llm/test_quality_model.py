@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from lexspark.llm import quality_model
 
 
@@ -35,3 +37,25 @@ def test_odd_texts_get_a_score_and_no_labels_accept_all(spark):
     scores = [r[0] for r in docs.select(quality_model.quality(docs["text"], ranker)).collect()]
     assert all(quality_model.THRESHOLD <= s <= 1 for s in scores)
     assert docs.where("doc_id > 9").select(quality_model.quality(docs["text"], ranker)).collect() == []
+
+
+def test_every_labelled_document_counts(spark):
+    """More made-up documents of one class than of the other, by far; those with the last ids are the longest."""
+    rows = [(i, "ab " * (1 + i // 100) + "!" * (i % 60 == 0), int(i % 60 != 0)) for i in range(12_000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id int, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id int, quality int")
+    ranker = quality_model.fit(docs, labels)
+    x = np.array([quality_model.features(t) for _, t, _ in rows])
+    assert np.allclose(ranker.mean, np.clip(x, ranker.low, ranker.high).mean(axis=0), rtol=1e-9)
+    assert (ranker.raw(x) < ranker.threshold).sum() == 200
+
+
+def test_all_documents_are_paired_in_every_group(spark):
+    """Three bad documents among many good ones, in several groups; each first feature is the document's number."""
+    n = len(quality_model.FEATURES)
+    rows = spark.createDataFrame([(int(i > 2), [float(i)] + [0.0] * (n - 1)) for i in range(1000)], "label int, x array<double>")
+    plain = quality_model.Ranker(np.full(n, -1e9), np.full(n, 1e9), np.zeros(n), np.ones(n), np.zeros(n))
+    found = quality_model.preferences(rows, plain, 997, 3, group_rows=100).collect()
+    gaps = {int(abs(r["features"][0])) for r in found}
+    assert all({i, i - 1, i - 2} & gaps for i in range(3, 1000))
+    assert all((r["features"][0] > 0) == bool(r["label"]) for r in found)
