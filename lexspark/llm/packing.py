@@ -24,6 +24,8 @@ from lexspark.plans.workspace import stored
 
 MAX_TOKENS = 1024
 END_TOKEN = 2
+# Text that a task turns into token ids at a time, about.
+TEXT_BYTES = 1 << 20
 # Pieces of one length that are numbered within one task, about.
 NUMBERED_TOGETHER = 100_000
 RUN_SCHEMA = "_length bigint, _first bigint, _last bigint, _each bigint, _sequence bigint, _used bigint"
@@ -45,7 +47,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(path)
-        for b, _ in slices(batches, "text"):
+        for b, _ in slices(batches, "text", TEXT_BYTES):
             row, piece, start, length, ids = [], [], [], [], []
             for i, text in enumerate(b.column("text")):
                 own = np.concatenate([enc.encode_to_numpy(text.as_py() or "").astype("<u4", copy=False), end])

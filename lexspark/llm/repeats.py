@@ -170,6 +170,7 @@ def answer(asked: pa.Table) -> pa.Table:
     with the smallest number stands for all. ``mixed`` lists a part's grams
     with different runs.
     """
+    spare_memory()
     if not len(asked):
         return pa.table({"part": pa.array([], pa.int64()), "kind": pa.array([], pa.string()), "names": pa.array([], pa.binary())})
     column = lambda c, kind: np.concatenate([np.frombuffer(x, kind) for x in asked.column(c).to_pylist()])
@@ -250,8 +251,11 @@ def remove_repeats(
             for part, data in zip(batch.column("part").to_pylist(), batch.column("rows")):
                 found = [(b.gram, b.run) for b in blocks(_texts(data.as_py(), text_col)[1], length)]
                 grams, runs = (np.concatenate(x) for x in zip(*found))
+                del found
                 yield _ask_count(part, "repeated", runs, buckets)
                 yield _ask_mixed(part, grams, runs, buckets)
+        # The worker stays for the next stage.
+        spare_memory()
 
     asked = parts.select("part", "rows").mapInArrow(ask_runs, ASK)
     runs = stored(asked.groupBy("kind", "bucket").applyInArrow(answer, ANSWER), "repeated-runs")
