@@ -130,3 +130,15 @@ def test_decomposed_headwords_stay_decomposed_but_group_with_composed(spark, fol
 def test_a_repeated_trait_on_one_sense_counts_once_per_domain(spark, folder):
     rows = [tuple(r) for r in corpus.semantic_domain_counts(spark, folder).collect()]
     assert rows == [("L1", "1.1", 1, 1)]
+
+
+def test_only_texts_with_tags_or_outer_space_are_cleaned(spark):
+    from pyspark.sql import functions as F
+
+    from lexspark.functions import text
+
+    usual = ["<text>a b</text>", "<text>a &amp; b</text><text></text>", "<gloss lang='en'> <text>x</text> </gloss>"]
+    changed = {"<text> a</text>": "<text>a</text>", "<text>a&#160;</text>": "<text>a</text>", "<text>a <b>c</b></text>": "<text>a c</text>", "<text>a\u2003</text >": "<text>a</text >"}
+    rows = spark.createDataFrame([(x,) for x in [*usual, *changed]], "xml string")
+    found = rows.select("xml", text.plain_text_elements("xml"), F.col("xml").rlike(text._TEXT_TO_CLEAN)).collect()
+    assert {x: (clean, searched) for x, clean, searched in found} == {**{x: (x, False) for x in usual}, **{x: (y, True) for x, y in changed.items()}}
