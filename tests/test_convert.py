@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexspark.operators import current as C
 from lexspark.plans import convert, corpus
+from lexspark.sources import tables
 from lexspark.sources.lift import read_lift, read_lift_files
 
 
@@ -101,6 +102,20 @@ def test_ingest_writes_entries_and_quarantine_and_resumes(spark, small, scratch)
     assert {tuple(r) for r in again.collect()} == want
 
 
+def test_ingest_writes_small_export_files_together(spark, small, scratch, monkeypatch):
+    out, records = os.path.join(scratch, "batches"), tables.lift_records(spark, small)
+    later = records.agg(F.max("file_id")).first()[0]
+    monkeypatch.setattr(tables, "lift_records", lambda *_: records.where(F.col("file_id") < later))
+    convert.ingest_lift_corpus(spark, small, out)
+    assert records.select("file_id").distinct().count() > 2
+    assert len(glob.glob(os.path.join(out, "entries", "batch=*"))) == 1
+    # A file that arrives later is added, and what is there stays.
+    monkeypatch.setattr(tables, "lift_records", lambda *_: records)
+    status = convert.ingest_lift_corpus(spark, small, out)
+    assert len(glob.glob(os.path.join(out, "status", "batch=*"))) == 2
+    assert sorted(r["record_id"] for r in status.collect()) == sorted(r["record_id"] for r in records.select("record_id").collect())
+
+
 def test_a_stopped_ingest_redoes_only_unfinished_files(spark, small, scratch, monkeypatch):
     out, commits, commit = os.path.join(scratch, "stopped"), [], convert.commit_files
 
