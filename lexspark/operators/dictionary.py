@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from lexspark.functions import nested as N
 from lexspark.functions.text import nfc
-from lexspark.operators.extract import KEYS, headwords
+from lexspark.operators.extract import KEYS
 from lexspark.operators.numbering import numbered
 from lexspark.operators.stats import homograph_numbers
 from lexspark.plans.workspace import stored
@@ -52,22 +52,40 @@ def sort_key(headword: pd.Series) -> pd.Series:
     return headword.map(lambda s: None if s is None else bare(s))
 
 
-def articles_in_order(lex: DataFrame) -> DataFrame:
+# What a dictionary reads of an entry.
+ELEMENTS = (
+    "_dateCreated", "lexical-unit", "pronunciation.form", "relation._type", "relation._ref", "relation.trait",
+    "sense._id", "sense.grammatical-info", "sense.gloss", "sense.definition", "sense.example",
+)
+
+
+def article_parts(e: Column) -> list[Column]:
+    """What a dictionary takes from a parsed entry: ``date_created, headword, lines, sense_ids``, and as ``made_of`` the entries or senses that it is made of."""
+    has = lambda r, name: F.coalesce(F.exists(r["trait"], lambda t: t["_name"] == name), F.lit(False))
+    links = F.transform(
+        F.filter(e["relation"], lambda r: (r["_type"] == "_component-lexeme") & (r["_ref"] != "")),
+        lambda r: F.struct(r["_ref"].alias("ref"), has(r, "variant-type").alias("variant"), has(r, "complex-form-type").alias("complex")),
+    )
+    return [
+        e["_dateCreated"].alias("date_created"), N.form_text(N.first_form(e["lexical-unit"])).alias("headword"), _article(e).alias("lines"),
+        F.transform(e["sense"], lambda s: s["_id"]).alias("sense_ids"), F.filter(links, lambda r: r["variant"] | r["complex"]).alias("made_of"),
+    ]
+
+
+def articles_in_order(parts: DataFrame) -> DataFrame:
     """``lexicon_id, entry_id, headword, homograph_number, position`` of every entry with a headword."""
-    heads = headwords(lex)
-    numbers = homograph_numbers(heads, lex).select(*KEYS, "homograph_number")
-    own = heads.where("headword <> ''").select(*KEYS, nfc("headword").alias("headword")).join(numbers, KEYS, "left")
+    numbers = homograph_numbers(parts, parts).select(*KEYS, "homograph_number")
+    own = parts.where("headword <> ''").select(*KEYS, nfc("headword").alias("headword")).join(numbers, KEYS, "left")
     placed = numbered(own.withColumn("_key", sort_key("headword")), ["lexicon_id"], ["_key", "headword", "homograph_number", "entry_id"], "position")
     return placed.select(*KEYS, "headword", "homograph_number", F.col("position").cast("int").alias("position"))
 
 
-def derived_forms(lex: DataFrame, order: DataFrame) -> DataFrame:
+def derived_forms(parts: DataFrame, order: DataFrame) -> DataFrame:
     """``lexicon_id, entry_id, variants, complex_forms``: entries made of each entry or one of its senses, as ``(position, entry_id, headword)`` in order."""
-    rel = lex.select(*KEYS, F.explode("entry.relation").alias("r")).where("r._type = '_component-lexeme' and r._ref <> ''")
-    has = lambda name: F.coalesce(F.exists("r.trait", lambda t: t["_name"] == name), F.lit(False))
-    links = rel.select("lexicon_id", F.col("entry_id").alias("made"), F.col("r._ref").alias("ref"), has("variant-type").alias("variant"), has("complex-form-type").alias("complex"))
-    ids = lex.select(*KEYS, F.explode(F.concat(F.array("entry_id"), N.each(F.col("entry.sense"), lambda s, _: s["_id"], "string"))).alias("ref")).distinct()
-    pairs = links.where("variant or complex").join(ids, ["lexicon_id", "ref"]).where("made <> entry_id").groupBy(*KEYS, "made").agg(F.max("variant").alias("variant"), F.max("complex").alias("complex"))
+    links = parts.select("lexicon_id", F.col("entry_id").alias("made"), F.inline("made_of"))
+    own_ids = F.array_distinct(F.concat(F.array("entry_id"), F.coalesce("sense_ids", N.empty_str_array())))
+    ids = parts.select(*KEYS, F.explode(own_ids).alias("ref"))
+    pairs = links.join(ids, ["lexicon_id", "ref"]).where("made <> entry_id").groupBy(*KEYS, "made").agg(F.max("variant").alias("variant"), F.max("complex").alias("complex"))
     made = order.select("lexicon_id", F.col("entry_id").alias("made"), F.struct("position", F.col("entry_id").alias("entry_id"), "headword").alias("article"))
     listed = lambda kind: F.array_sort(F.collect_list(F.when(F.col(kind), F.col("article"))))
     return pairs.join(made, ["lexicon_id", "made"]).groupBy(*KEYS).agg(listed("variant").alias("variants"), listed("complex").alias("complex_forms"))
@@ -90,16 +108,16 @@ def _article(e: Column) -> Column:
     return F.concat(spoken, N.flat_each(e["sense"], sense, "string"))
 
 
-def dictionary(lex: DataFrame) -> DataFrame:
+def dictionary(parts: DataFrame) -> DataFrame:
     """Every entry with a headword as an article in its lexicon's alphabetical order.
 
     ``position`` counts from 1 in each lexicon, letters before accents and
     homographs by number. ``variants`` and ``complex_forms`` list the entries made
-    of this one. ``article`` is text to read. ``lex`` is read several times, so pass a
-    stored table, with ``date_created``.
+    of this one. ``article`` is text to read. ``parts`` has the ``article_parts`` of each
+    entry; it is read several times, so pass a stored table.
     """
-    order = stored(articles_in_order(lex), "dictionary-order")
-    joined = order.join(lex.select(*KEYS, _article(F.col("entry")).alias("lines")), KEYS).join(derived_forms(lex, order), KEYS, "left")
+    order = stored(articles_in_order(parts), "dictionary-order")
+    joined = order.join(parts.select(*KEYS, "lines"), KEYS).join(derived_forms(parts, order), KEYS, "left")
     made = lambda kind: F.coalesce(kind, F.array().cast("array<struct<position:int,entry_id:string,headword:string>>"))
     line = lambda kind, label: F.when(F.size(kind) > 0, F.concat(F.lit(label), F.array_join(F.transform(kind, lambda a: a["headword"]), ", ")))
     title = F.concat_ws(" ", "headword", F.col("homograph_number").cast("string"))
