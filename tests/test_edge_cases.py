@@ -142,3 +142,11 @@ def test_only_texts_with_tags_or_outer_space_are_cleaned(spark):
     rows = spark.createDataFrame([(x,) for x in [*usual, *changed]], "xml string")
     found = rows.select("xml", text.plain_text_elements("xml"), F.col("xml").rlike(text._TEXT_TO_CLEAN)).collect()
     assert {x: (clean, searched) for x, clean, searched in found} == {**{x: (x, False) for x in usual}, **{x: (y, True) for x, y in changed.items()}}
+
+
+def test_outer_space_that_tags_enclose_is_removed_too(spark):
+    from lexspark.functions import text
+
+    wanted = {"<text><b> a</b> c</text>": "<text>a c</text>", "<text>a<i>&#32;</i></text><text> d</text>": "<text>a</text><text>d</text>", "<text><b/></text>": "<text></text>"}
+    rows = spark.createDataFrame([(x,) for x in wanted], "xml string")
+    assert dict(rows.select("xml", text.plain_text_elements("xml")).collect()) == wanted
