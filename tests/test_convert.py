@@ -44,6 +44,19 @@ def test_json_lines_round_trip(spark, odd, scratch):
     assert _rows(back, cols) == _rows(want, cols)
 
 
+def test_dealing_entries_to_files_does_not_shuffle_their_texts(spark):
+    """A made-up lexicon that is larger than what Spark sends to every task."""
+    entries = spark.range(20_000).selectExpr("concat('L', id % 3) lexicon_id", "concat('e', id) entry_id", "'<entry/>' xml")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20KB")
+    try:
+        dealt = convert._shards(entries, 1_000)
+        assert "Exchange hashpartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+        assert dealt.count() == 20_000 and dealt.select("lexicon_id", "shard").distinct().count() == 21
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_exported_files_parse_and_read_back(spark, small, scratch):
     out = os.path.join(scratch, "xml")
     summary = convert.export_lexicon_files(spark, small, out, entries_per_file=7)
