@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexspark.operators import current as C
 from lexspark.plans import convert, corpus
-from lexspark.sources import tables
+from lexspark.sources import export, tables
 from lexspark.sources.lift import read_lift, read_lift_files
 
 
@@ -44,6 +44,37 @@ def test_json_lines_round_trip(spark, odd, scratch):
     assert _rows(back, cols) == _rows(want, cols)
 
 
+def test_json_records_are_not_kept_whole_and_bad_lines_are_set_aside(spark, scratch):
+    """Records made up for the test, some of them corrupted on purpose."""
+    good = '{"_id":"a","lexical-unit":[{"form":[{"_lang":"x","text":["w"]}]}],"sense":[{"_id":"s"},{"_id":"t"}]}'
+    bad = ['{"_id":"b"', '{"_id":"c","note":5}', "7"]
+    os.makedirs(os.path.join(scratch, "in", "lexicon_id=007"))
+    with open(os.path.join(scratch, "in", "lexicon_id=007", "part.txt"), "w") as f:
+        f.write("\n".join([good, "", *bad]) + "\n")
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    found = convert.json_lines_to_lex(spark, scratch, os.path.join(scratch, "in"), os.path.join(scratch, "bad"))
+    assert [tuple(r) for r in found.collect()] == [("007", "a", None, None, None, "w", 2, 0)]
+    assert sorted(r["text"] for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()) == sorted(bad)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    """Empty records made up for the test, in more folders than Spark lists without a job."""
+    for i in range(60):
+        os.makedirs(os.path.join(scratch, f"lexicon_id=L{i}"))
+        with open(os.path.join(scratch, f"lexicon_id=L{i}", "part.txt"), "w") as f:
+            f.write("{}\n")
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        records = export.read_json_lines(spark, scratch)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert records.select("lexicon_id").distinct().count() == 60
+
+
 def test_dealing_entries_to_files_does_not_shuffle_their_texts(spark):
     """A made-up lexicon that is larger than what Spark sends to every task."""
     entries = spark.range(20_000).selectExpr("concat('L', id % 3) lexicon_id", "concat('e', id) entry_id", "'<entry/>' xml")
